@@ -82,3 +82,45 @@ def inventory_from_listing(listing: DataFrame, root: str) -> DataFrame:
         F.col("length").alias("byte_size"),
         F.col("modificationTime").alias("modified_at"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over ``delivered_files`` and ``load_log``).
+# ---------------------------------------------------------------------------
+
+_REPORT_FILE_SQL = (
+    "(byte_size > 0 AND (regexp_full_match(file_name, 'report_[0-9]{8}_[0-9]+[.]txt') "
+    "OR regexp_full_match(file_name, 'visitas_[0-9]{8}_[0-9]+[.]csv')))"
+)
+_LATEST_SQL = (
+    "SELECT file_name, status AS ultimo_estado FROM (SELECT file_name, status, row_number() OVER "
+    "(PARTITION BY file_name ORDER BY started_at DESC, log_id DESC) AS rn FROM load_log) WHERE rn = 1"
+)
+
+FILE_INVENTORY_SQL = (
+    "SELECT folder, count(*) AS archivos, CAST(sum(byte_size) AS BIGINT) AS bytes, "
+    "count(*) FILTER (WHERE byte_size = 0) AS archivos_vacios, "
+    f"count(*) FILTER (WHERE {_REPORT_FILE_SQL}) AS archivos_reporte, max(modified_at) AS ultimo_cambio "
+    "FROM delivered_files GROUP BY folder"
+)
+
+PENDING_FILES_SQL = (
+    "SELECT f.file_id, f.folder, f.file_name, f.modified_at, l.ultimo_estado "
+    f"FROM (SELECT * FROM delivered_files WHERE {_REPORT_FILE_SQL}) f "
+    f"LEFT JOIN ({_LATEST_SQL}) l ON f.file_name = l.file_name "
+    "WHERE l.ultimo_estado IS NULL OR upper(trim(l.ultimo_estado)) <> 'OK'"
+)
+
+PURGE_CANDIDATES_SQL = (
+    f"SELECT file_id, folder, file_name, byte_size FROM delivered_files WHERE {_REPORT_FILE_SQL} "
+    "AND file_name IN (SELECT file_name FROM load_log WHERE upper(trim(status)) = 'OK')"
+)
+
+LOAD_LOG_REPORT_SQL = (
+    "SELECT g.file_name, intentos, intentos_fallidos, upper(trim(l.ultimo_estado)) AS ultimo_estado, "
+    "primer_inicio, ultimo_fin, cargado FROM (SELECT file_name, count(*) AS intentos, "
+    "count(*) FILTER (WHERE upper(trim(status)) = 'ERROR') AS intentos_fallidos, "
+    "min(started_at) AS primer_inicio, max(finished_at) AS ultimo_fin, "
+    "coalesce(bool_or(upper(trim(status)) = 'OK'), false) AS cargado FROM load_log GROUP BY file_name) g "
+    f"JOIN ({_LATEST_SQL}) l ON g.file_name = l.file_name"
+)

@@ -202,3 +202,18 @@ def rejection_messages(validated: DataFrame, run_at) -> DataFrame:
             F.array_join("motivos", ","),
         ).alias("mensaje_error"),
     )
+
+
+# Reference SQL (DuckDB dialect, over an ``error_log`` view) for the daily summary.
+ERROR_LOG_SUMMARY_SQL = (
+    "SELECT CASE "
+    "WHEN regexp_full_match(logged_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z') "
+    "AND try_strptime(substr(logged_at, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL THEN CAST(substr(logged_at, 1, 10) AS DATE) "
+    "WHEN regexp_full_match(logged_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "AND try_strptime(logged_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN CAST(substr(logged_at, 1, 10) AS DATE) "
+    "END AS dia, count(*) AS mensajes, count(DISTINCT mensaje_error) AS mensajes_distintos, "
+    "count(*) FILTER (WHERE contains(mensaje_error, chr(10)) OR contains(mensaje_error, chr(13))) AS con_traza, "
+    "count(*) FILTER (WHERE mensaje_error IS NULL) AS nulos FROM error_log "
+    "WHERE NOT (coalesce(logged_at = 'timestamp', false) AND coalesce(mensaje_error = 'mensaje_error', false)) "
+    "GROUP BY 1"
+)

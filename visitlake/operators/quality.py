@@ -116,3 +116,63 @@ def quality_summary(rows: DataFrame) -> DataFrame:
         F.count_if(sentinel_rule()).alias("centinela"),
         F.count_if(rejected).alias("rechazadas"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over a ``visit_rows`` view) for the rules.
+# ---------------------------------------------------------------------------
+
+_FIELDS = REPORT_COLUMNS
+
+_SENTINEL_SQL = " OR ".join(
+    [f"{c} = ''" for c in STATUS_COLUMNS + DATE_COLUMNS]
+    + [f"{c} = '0'" for c in COUNTER_COLUMNS]
+    + [f"{c} = '-'" for c in DETAIL_COLUMNS]
+)
+_INCOMPLETE_SQL = " OR ".join(f"({c} IS NULL OR {c} = '')" for c in _FIELDS[1:])
+_STATUS_SQL = " OR ".join(f"({c} IS NULL OR {c} = '')" for c in STATUS_COLUMNS) + " OR jk = 'HARD'"
+
+
+def _present_sql(c: str) -> str:
+    return f"({c} IS NOT NULL AND {c} NOT IN ('', '-'))"
+
+
+_BAD_EMAIL_SQL = (
+    "(email IS NULL OR NOT regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}'))"
+)
+_BAD_DATE_SQL = "(" + " OR ".join(
+    f"({_present_sql(c)} AND NOT coalesce(regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}') "
+    f"AND try_strptime({c}, '%d/%m/%Y %H:%M') IS NOT NULL, false))"
+    for c in DATE_COLUMNS
+) + ")"
+_BAD_NUMBER_SQL = "(" + " OR ".join(
+    f"({_present_sql(c)} AND NOT regexp_full_match({c}, '[0-9]{{1,9}}'))" for c in COUNTER_COLUMNS
+) + ")"
+_REASONS_SQL = (
+    f"list_filter([CASE WHEN {_BAD_EMAIL_SQL} THEN 'bad_email' END, CASE WHEN {_BAD_DATE_SQL} THEN 'bad_date' END, "
+    f"CASE WHEN {_BAD_NUMBER_SQL} THEN 'bad_number' END], x -> x IS NOT NULL)"
+)
+
+ERROR_TABLE_SQL = (
+    "SELECT email, " + ", ".join(f"{c} AS {c}_error" for c in _FIELDS[1:]) + f" FROM visit_rows WHERE {_SENTINEL_SQL}"
+)
+
+INCOMPLETE_ROWS_SQL = f"SELECT * FROM visit_rows WHERE {_INCOMPLETE_SQL}"
+
+STATUS_ERROR_ROWS_SQL = f"SELECT * FROM visit_rows WHERE {_STATUS_SQL}"
+
+VALIDATE_CSV_RECORDS_SQL = (
+    f"SELECT *, len(motivos) = 0 AS aceptada FROM (SELECT *, {_REASONS_SQL} AS motivos FROM visit_rows)"
+)
+VALIDATE_CSV_RECORDS_SQL = (
+    "SELECT " + ", ".join(_FIELDS) + ", source_file, aceptada, motivos FROM (" + VALIDATE_CSV_RECORDS_SQL + ")"
+)
+
+QUALITY_SUMMARY_SQL = (
+    "SELECT source_file, count(*) AS filas, "
+    f"count(*) FILTER (WHERE {_INCOMPLETE_SQL}) AS incompletas, "
+    f"count(*) FILTER (WHERE {_STATUS_SQL}) AS estado, "
+    f"count(*) FILTER (WHERE {_SENTINEL_SQL}) AS centinela, "
+    f"count(*) FILTER (WHERE len({_REASONS_SQL}) > 0) AS rechazadas "
+    "FROM visit_rows GROUP BY source_file"
+)

@@ -143,3 +143,78 @@ def approx_top_emails(rows: DataFrame, k: int = 10, support: float = 0.005) -> D
         .agg(F.count(F.lit(1)).cast("double").alias("frecuencia_aprox"))
     )
     return counted.orderBy(F.col("frecuencia_aprox").desc(), F.col("email")).limit(k)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over a ``visit_rows`` view) stating what each
+# statistic returns; the tests compare the Spark results with it.
+# ---------------------------------------------------------------------------
+
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+
+def _counter_sql(col: str) -> str:
+    t = f"trim({col}, {_WS})"
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END)"
+
+
+_SEGMENT_SQL = (
+    "CASE WHEN {c} >= 10 THEN 'Alto interés' WHEN {c} >= 5 THEN 'Interés medio' ELSE 'Bajo interés' END"
+)
+
+_MEASURES_SQL = f"""count(*) AS total_filas,
+  avg({_counter_sql('opens')}) AS promedio_opens,
+  avg({_counter_sql('clicks')}) AS promedio_clicks,
+  count(DISTINCT email) AS num_correos_unicos,
+  count(badmail) AS total_badmail,
+  CAST(100.0 * count(*) FILTER (WHERE {_counter_sql('opens')} = 0) AS DOUBLE) / nullif(count(*), 0) AS porcentaje_opens_0"""
+
+ROW_COUNT_SQL = "SELECT count(*) AS total_filas FROM visit_rows"
+
+AVERAGES_SQL = (
+    f"SELECT avg({_counter_sql('opens')}) AS promedio_opens, avg({_counter_sql('clicks')}) AS promedio_clicks "
+    "FROM visit_rows"
+)
+
+DISTINCT_EMAILS_SQL = "SELECT count(DISTINCT email) AS num_correos_unicos FROM visit_rows"
+
+BADMAIL_SQL = "SELECT count(badmail) AS total_badmail FROM visit_rows"
+
+EMAIL_FREQUENCY_SQL = "SELECT email, count(*) AS frecuencia FROM visit_rows GROUP BY email"
+
+ZERO_OPENS_PCT_SQL = (
+    f"SELECT CAST(100.0 * count(*) FILTER (WHERE {_counter_sql('opens')} = 0) AS DOUBLE) / nullif(count(*), 0) "
+    "AS porcentaje_opens_0 FROM visit_rows"
+)
+
+CLICK_SEGMENTS_SQL = (
+    f"SELECT {_SEGMENT_SQL.format(c='c')} AS segmento, count(*) AS cantidad_clientes "
+    f"FROM (SELECT {_counter_sql('clicks')} AS c FROM visit_rows) GROUP BY 1"
+)
+
+TOP_EMAIL_SQL = (
+    "SELECT email, count(*) AS frecuencia FROM visit_rows GROUP BY email "
+    "ORDER BY frecuencia DESC, email ASC NULLS LAST LIMIT 1"
+)
+
+TOP_EMAILS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY frecuencia DESC, email ASC NULLS LAST) AS INTEGER) AS rango, "
+    "email, frecuencia FROM (SELECT email, count(*) AS frecuencia FROM visit_rows GROUP BY email "
+    "ORDER BY frecuencia DESC, email ASC NULLS LAST LIMIT 10)"
+)
+
+SUMMARY_SQL = f"SELECT {_MEASURES_SQL} FROM visit_rows"
+
+BY_FILE_SQL = f"SELECT source_file, {_MEASURES_SQL} FROM visit_rows GROUP BY source_file"
+
+VISITOR_CLICK_SEGMENTS_SQL = (
+    f"SELECT email, clicks_totales, {_SEGMENT_SQL.format(c='clicks_totales')} AS segmento FROM ("
+    f"SELECT email, CAST(coalesce(sum({_counter_sql('clicks')}), 0) AS BIGINT) AS clicks_totales "
+    "FROM visit_rows WHERE email IS NOT NULL GROUP BY email)"
+)
+
+SUPPRESSION_LIST_SQL = (
+    "SELECT email, rebote, baja FROM (SELECT email, coalesce(bool_or(jk = 'HARD'), false) AS rebote, "
+    "coalesce(bool_or(baja = 'SI'), false) AS baja FROM visit_rows WHERE email IS NOT NULL GROUP BY email) "
+    "WHERE rebote OR baja"
+)

@@ -30,10 +30,13 @@ LAYOUT_COLUMNS = [
 ]
 
 
-def expected_header(layout_columns: DataFrame | None) -> list[str]:
-    """Header names in position order from the layout table (fifteen rows)."""
+def expected_header(layout_columns: DataFrame | list[str] | None) -> list[str]:
+    """Header names in position order from the layout table (fifteen rows of
+    configuration, read once on the driver), or a given list of names."""
     if layout_columns is None:
         return list(REPORT_HEADER)
+    if isinstance(layout_columns, (list, tuple)):
+        return list(layout_columns)
     rows = layout_columns.select("position", "header_name").orderBy("position").collect()
     return [r.header_name for r in rows]
 

@@ -81,16 +81,18 @@ def report_string_schema(names: list[str] | None = None) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in (names or REPORT_COLUMNS)])
 
 
-# Options that make a CSV round trip exact: no trimming, RFC 4180 quote
-# doubling, empty text quoted and NULL left as an empty field.
-CSV_EXACT_OPTIONS = {
+# Reader options for CSV written by this library or by any RFC 4180 writer:
+# no trimming, doubled quotes inside quoted fields, quoted line breaks kept.
+# An unquoted empty field is NULL and a quoted empty field is empty text (the
+# NUL null marker never matches a real field, so only empty fields are NULL).
+CSV_READ_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "multiLine": "true",
     "mode": "PERMISSIVE",
 }
@@ -111,8 +113,7 @@ def read_csv(
     come from the header (or ``_c0``...) and every column is text unless
     ``infer`` asks Spark to infer types from the data.
     """
-    opts = {k: v for k, v in CSV_EXACT_OPTIONS.items() if k != "emptyValue"}
-    opts["emptyValue"] = ""
+    opts = dict(CSV_READ_OPTIONS)
     opts.update({"header": str(header).lower(), "inferSchema": str(infer).lower()})
     opts.update(options)
     reader = spark.read.options(**opts)
@@ -136,7 +137,7 @@ def read_report_csv_typed(spark: SparkSession, path: str | list[str]) -> DataFra
     """
     from visitlake.functions.report import parse_counter, parse_report_timestamp
 
-    raw = read_csv(spark, path, report_string_schema(), header=True)
+    raw = read_csv(spark, path, report_string_schema(), header=True).select(*REPORT_COLUMNS)
     cols = []
     for name in REPORT_COLUMNS[:11]:
         if name in DATE_COLUMNS:
@@ -152,7 +153,7 @@ def read_report_csv_full(spark: SparkSession, path: str | list[str]) -> DataFram
     """Read all fifteen report fields; counters as integers, dates as text."""
     from visitlake.functions.report import parse_counter
 
-    raw = read_csv(spark, path, report_string_schema(), header=True)
+    raw = read_csv(spark, path, report_string_schema(), header=True).select(*REPORT_COLUMNS)
     return raw.select(
         *[parse_counter(c).alias(c) if c in COUNTER_COLUMNS else F.col(c) for c in REPORT_COLUMNS]
     )
@@ -169,8 +170,8 @@ def read_report_csv_inferred(spark: SparkSession, path: str | list[str]) -> Data
 def read_report_csv_headerless(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read report CSV files without header handling: columns ``_c0``.. ``_c14``
     and the header lines as ordinary rows."""
-    schema = report_string_schema([f"_c{i}" for i in range(len(REPORT_HEADER))])
-    return read_csv(spark, path, schema, header=False)
+    names = [f"_c{i}" for i in range(len(REPORT_HEADER))]
+    return read_csv(spark, path, report_string_schema(names), header=False).select(*names)
 
 
 def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:

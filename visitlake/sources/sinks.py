@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.functions.report import utc_text
+from visitlake.sources.readers import CSV_READ_OPTIONS, number_lines, scan_text
 
 # CSV writer options that keep every value exact: no trimming, RFC 4180 quote
 # doubling, empty text written as "" and NULL as an empty field.
@@ -25,20 +26,6 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
 }
 
-# Matching reader options: an unquoted empty field is NULL, a quoted one is
-# empty text, and quoted line breaks stay inside their field.
-CSV_READ_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0000",
-    "emptyValue": "",
-    "multiLine": "true",
-}
-
-
 def write_path(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", partition_by=None, **options):
     """Write a table to a path in any file format."""
     w = df.write.format(fmt).mode(mode).options(**options)
@@ -52,11 +39,15 @@ def write_partitions(df: DataFrame, path: str, partition_by, fmt: str = "parquet
     write_path(df, path, fmt, "overwrite", partition_by, partitionOverwriteMode="dynamic", **options)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", mode: str = "overwrite", **options):
+def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", mode: str = "overwrite",
+              partition_by=None, **options):
     """Write CSV that reads back exactly with :func:`read_csv_exact`."""
     opts = dict(CSV_WRITE_OPTIONS, sep=sep, header=str(header).lower())
     opts.update(options)
-    df.write.mode(mode).options(**opts).csv(path)
+    w = df.write.mode(mode).options(**opts)
+    if partition_by:
+        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+    w.csv(path)
 
 
 def read_csv_exact(spark: SparkSession, path: str, schema=None, header: bool = True, sep: str = ",") -> DataFrame:
@@ -160,8 +151,6 @@ def write_backup(lines: DataFrame, path: str, load_date) -> None:
 
 def read_backup(spark: SparkSession, path: str) -> DataFrame:
     """Read a backup written by :func:`write_backup` with line numbers."""
-    from visitlake.sources.readers import number_lines, scan_text
-
     raw = scan_text(spark, path, basePath=path)
     numbered = number_lines(raw.withColumn("_group", F.concat_ws("/", "load_date", "source_file")), "_group")
     return numbered.select(F.col("load_date").cast("date"), "source_file", "line_no", "value")
