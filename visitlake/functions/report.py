@@ -65,7 +65,7 @@ EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}\z"
 # characters other than comma and quote. Possessive quantifiers keep the Java
 # matcher from backtracking or recursing deeply on long URLs.
 _QUOTED = r'"(?:[^"]++|"")*+(?:"|\z)'
-_FIELD_PATTERN = r'(?:^|,)((?:' + _QUOTED + r'|[^",]++)*+)'
+_FIELD_PATTERN = r',((?:' + _QUOTED + r'|[^",]++)*+)'
 _QUOTED_CONTENT = r'"((?:[^"]++|"")*+)(?:"|\z)'
 
 _DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
@@ -95,9 +95,10 @@ def split_fields(line: Column | str) -> Column:
     """Split a line on commas that lie outside double quotes.
 
     The fields keep their quotes; :func:`unquote` removes them. An empty line
-    yields one empty field.
+    yields one empty field. The line is read with a leading comma so that
+    every match consumes its separator and no field is ever an empty match.
     """
-    return F.regexp_extract_all(_col(line), F.lit(_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_FIELD_PATTERN), 1)
 
 
 def unquote(raw_field: Column | str) -> Column:
