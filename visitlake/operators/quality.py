@@ -150,7 +150,7 @@ _BAD_NUMBER_SQL = "(" + " OR ".join(
 ) + ")"
 _REASONS_SQL = (
     f"list_filter([CASE WHEN {_BAD_EMAIL_SQL} THEN 'bad_email' END, CASE WHEN {_BAD_DATE_SQL} THEN 'bad_date' END, "
-    f"CASE WHEN {_BAD_NUMBER_SQL} THEN 'bad_number' END], x -> x IS NOT NULL)"
+    f"CASE WHEN {_BAD_NUMBER_SQL} THEN 'bad_number' END], lambda x: x IS NOT NULL)"
 )
 
 ERROR_TABLE_SQL = (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.functions.report import utc_text
-from visitlake.sources.readers import CSV_READ_OPTIONS, number_lines, scan_text
+from visitlake.sources.readers import CSV_READ_OPTIONS
 
 # CSV writer options that keep every value exact: no trimming, RFC 4180 quote
 # doubling, empty text written as "" and NULL as an empty field.
@@ -128,18 +128,20 @@ def read_error_log(spark: SparkSession, path: str) -> DataFrame:
 def write_backup(lines: DataFrame, path: str, load_date) -> None:
     """Gzip-compressed copy of report lines under ``load_date=/source_file=``.
 
-    Lines are range-partitioned by file and line number, so a large file is
-    written by several tasks, each as one part file holding a contiguous run
-    of lines in order. Rewriting a load date replaces only that date.
+    Each stored line is ``<line_no>\t<original line>``: the number keeps the
+    copy restorable whatever the file layout, and the original bytes (carriage
+    returns, byte-order marks, quotes, blank lines) follow untouched. Lines are
+    range-partitioned by file and number, so a large report file is written by
+    several tasks in order. Rewriting a load date replaces only that date.
     """
     dated = lines.select(F.lit(load_date).cast("date").alias("load_date"), "source_file", "line_no", "value")
-    spark = lines.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = dated.repartitionByRange(parts, "load_date", "source_file", "line_no").sortWithinPartitions(
         "load_date", "source_file", "line_no"
     )
+    stored = F.concat(F.col("line_no").cast("string"), F.lit("\t"), F.col("value")).alias("value")
     (
-        ordered.select("load_date", "source_file", "value")
+        ordered.select("load_date", "source_file", stored)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
@@ -150,10 +152,15 @@ def write_backup(lines: DataFrame, path: str, load_date) -> None:
 
 
 def read_backup(spark: SparkSession, path: str) -> DataFrame:
-    """Read a backup written by :func:`write_backup` with line numbers."""
-    raw = scan_text(spark, path, basePath=path)
-    numbered = number_lines(raw.withColumn("_group", F.concat_ws("/", "load_date", "source_file")), "_group")
-    return numbered.select(F.col("load_date").cast("date"), "source_file", "line_no", "value")
+    """Read a backup written by :func:`write_backup`."""
+    raw = spark.read.option("lineSep", "\n").option("basePath", path).text(path)
+    tab = F.instr(F.col("value"), "\t")
+    return raw.select(
+        F.col("load_date").cast("date").alias("load_date"),
+        F.col("source_file").cast("string").alias("source_file"),
+        F.substring(F.col("value"), F.lit(1), tab - 1).cast("bigint").alias("line_no"),
+        F.col("value").substr(tab + 1, F.length("value")).alias("value"),
+    )
 
 
 def write_snapshot(df: DataFrame, path: str, version_date) -> None:
