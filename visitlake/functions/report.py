@@ -74,6 +74,7 @@ _STRICT_NUMBER = r"^[0-9]{1,9}\z"
 # White space around a counter: the characters Java regular expressions call \s.
 _WHITE_SPACE = " \t\n\x0b\f\r"
 _HEADER_NOISE = r'^[\s"\x{FEFF}]+|[\s"\x{FEFF}]+\z'
+_HEADER_START = r'^[\s"\x{FEFF}]*(?i:email)'
 
 
 def _col(c: Column | str) -> Column:
@@ -118,10 +119,18 @@ def header_token(raw_field: Column | str) -> Column:
     return F.regexp_replace(_col(raw_field), _HEADER_NOISE, "")
 
 
-def is_header_fields(fields: Column | str) -> Column:
-    """True when the first field reads ``email`` once noise and case are ignored."""
+def is_header_fields(fields: Column | str, line: Column | str | None = None) -> Column:
+    """True when the first field reads ``email`` once noise and case are ignored.
+
+    With ``line`` given, only lines that start like a header (noise, then
+    ``email`` in any case) have their split fields examined, so the common data
+    line costs one anchored regular expression.
+    """
     first = F.get(_col(fields), 0)
-    return F.coalesce(F.lower(header_token(first)) == F.lit("email"), F.lit(False))
+    exact = F.coalesce(F.lower(header_token(first)) == F.lit("email"), F.lit(False))
+    if line is None:
+        return exact
+    return F.when(_col(line).rlike(_HEADER_START), exact).otherwise(F.lit(False))
 
 
 def parse_counter(text: Column | str) -> Column:

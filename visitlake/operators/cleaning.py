@@ -28,8 +28,13 @@ VISIT_COLUMNS = LINE_KEY + REPORT_COLUMNS
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(source_file, line_no)``; copies of a line carry equal text."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per ``(source_file, line_no)``.
+
+    Copies of a line carry equal text, so a plain ``distinct`` over the three
+    columns is exact; it runs as a hash aggregate that drops copies on each
+    task before the shuffle.
+    """
+    return lines.select(*LINE_KEY, "value").distinct()
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("text", text)
         .withColumn("fields", split_fields("text"))
         .withColumn("is_blank", is_blank("text"))
-        .withColumn("is_header", ~F.col("is_blank") & is_header_fields("fields"))
+        .withColumn("is_header", ~F.col("is_blank") & is_header_fields("fields", "text"))
     )
 
 

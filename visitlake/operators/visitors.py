@@ -45,34 +45,43 @@ def with_open_period(visits: DataFrame) -> DataFrame:
     return visits.withColumn("anio", F.year(wall)).withColumn("mes", F.month(wall))
 
 
+def _opened_flag() -> F.Column:
+    return F.col("email").isNotNull() & F.col("fecha_open").isNotNull()
+
+
 def visitor_summary(visits: DataFrame, as_of, compat: bool = False) -> DataFrame:
     """The visitor table over typed visits.
 
+    Only rows with an address and an open time count. That condition is
+    folded into the aggregates rather than applied as a filter, so the
+    optimizer has no filter to push below the parsing projection.
     Rows after ``as_of`` still count for first, last and total. With
     ``compat`` the original defects are kept: the last visit is the first visit
     as text, an empty year count is NULL and the month count ignores the year.
     """
     day = as_date(as_of)
-    v = with_open_period(opened(visits))
-    in_year = F.col("anio") == day.year
+    v = with_open_period(visits.withColumn("_ok", _opened_flag()))
+    ok = F.col("_ok")
+    in_year = ok & (F.col("anio") == day.year)
     in_month = F.col("mes") == day.month
-    first = F.min("fecha_open")
-    total = F.sum("opens").cast("bigint")
+    first = F.min(F.when(ok, F.col("fecha_open")))
+    total = F.sum(F.when(ok, F.col("opens"))).cast("bigint")
     if not compat:
-        return v.groupBy("email").agg(
+        agg = v.groupBy("email").agg(
             first.alias("fechaPrimeraVisita"),
-            F.max("fecha_open").alias("fechaUltimaVisita"),
+            F.max(F.when(ok, F.col("fecha_open"))).alias("fechaUltimaVisita"),
             total.alias("visitasTotales"),
             F.count_if(in_year).alias("visitasAnioActual"),
             F.count_if(in_year & in_month).alias("visitasMesActual"),
         )
+        return agg.where(F.col("fechaPrimeraVisita").isNotNull())
     agg = v.groupBy("email").agg(
         first.alias("fechaPrimeraVisita"),
         total.alias("visitasTotales"),
         F.count_if(in_year).alias("_year"),
-        F.count_if(in_month).alias("visitasMesActual"),
+        F.count_if(ok & in_month).alias("visitasMesActual"),
     )
-    return agg.select(
+    return agg.where(F.col("fechaPrimeraVisita").isNotNull()).select(
         "email",
         "fechaPrimeraVisita",
         utc_text("fechaPrimeraVisita").alias("fechaUltimaVisita"),
@@ -83,13 +92,19 @@ def visitor_summary(visits: DataFrame, as_of, compat: bool = False) -> DataFrame
 
 
 def monthly_visits(visits: DataFrame) -> DataFrame:
-    """Visits, distinct visitors and opens per calendar month of the open time."""
-    v = with_open_period(opened(visits))
-    return v.groupBy(F.col("anio").alias("anio"), F.col("mes").alias("mes")).agg(
-        F.count(F.lit(1)).alias("visitas"),
-        F.count_distinct("email").alias("visitantes"),
-        F.sum("opens").cast("bigint").alias("aperturas"),
+    """Visits, distinct visitors and opens per calendar month of the open time.
+
+    Rows without an address or open time are left out through the aggregates
+    (their month is NULL or they are not counted), not through a filter.
+    """
+    v = with_open_period(visits.withColumn("_ok", _opened_flag()))
+    ok = F.col("_ok")
+    agg = v.groupBy("anio", "mes").agg(
+        F.count_if(ok).alias("visitas"),
+        F.count_distinct(F.when(ok, F.col("email"))).alias("visitantes"),
+        F.sum(F.when(ok, F.col("opens"))).cast("bigint").alias("aperturas"),
     )
+    return agg.where(F.col("visitas") > 0)
 
 
 # ---------------------------------------------------------------------------
@@ -102,15 +117,18 @@ def monthly_visits(visits: DataFrame) -> DataFrame:
 PARTIAL_COLUMNS = ["email", "anio", "mes", "primera", "ultima", "aperturas", "filas"]
 
 
-def monthly_partials(visits: DataFrame) -> DataFrame:
-    """Per ``(email, anio, mes)``: min and max open, opens sum and rows."""
-    v = with_open_period(opened(visits))
-    return v.groupBy("email", "anio", "mes").agg(
-        F.min("fecha_open").alias("primera"),
-        F.max("fecha_open").alias("ultima"),
-        F.sum("opens").cast("bigint").alias("aperturas"),
-        F.count(F.lit(1)).alias("filas"),
+def monthly_partials(visits: DataFrame, *keys: str) -> DataFrame:
+    """Per ``(*keys, email, anio, mes)``: min and max open, opens sum and rows
+    of the opened visits."""
+    v = with_open_period(visits.withColumn("_ok", _opened_flag()))
+    ok = F.col("_ok")
+    agg = v.groupBy(*keys, "email", "anio", "mes").agg(
+        F.min(F.when(ok, F.col("fecha_open"))).alias("primera"),
+        F.max(F.when(ok, F.col("fecha_open"))).alias("ultima"),
+        F.sum(F.when(ok, F.col("opens"))).cast("bigint").alias("aperturas"),
+        F.count_if(ok).alias("filas"),
     )
+    return agg.where(F.col("filas") > 0)
 
 
 def roll_up(partials: DataFrame, as_of) -> DataFrame:
@@ -136,11 +154,12 @@ def history_by_load(visits: DataFrame, load_date_col: str = "fecha_carga") -> Da
     values are a window over that small table, partitioned by address, so a
     frequent address contributes one row per load rather than one per visit.
     """
-    per_load = opened(visits).groupBy(load_date_col, "email").agg(
-        F.min("fecha_open").alias("_min"),
-        F.max("fecha_open").alias("_max"),
-        F.sum("opens").cast("bigint").alias("_sum"),
-    )
+    ok = F.col("_ok")
+    per_load = visits.withColumn("_ok", _opened_flag()).groupBy(load_date_col, "email").agg(
+        F.min(F.when(ok, F.col("fecha_open"))).alias("_min"),
+        F.max(F.when(ok, F.col("fecha_open"))).alias("_max"),
+        F.sum(F.when(ok, F.col("opens"))).cast("bigint").alias("_sum"),
+    ).where(F.col("_min").isNotNull())
     upto = Window.partitionBy("email").orderBy(load_date_col).rowsBetween(Window.unboundedPreceding, 0)
     return per_load.select(
         load_date_col,

@@ -109,12 +109,7 @@ def partials_path(spark: SparkSession, root: str | None = None) -> str:
 def store_load_partials(spark: SparkSession, visits: DataFrame, root: str | None = None) -> None:
     """Store partials of visits that carry their load's ``fecha_carga``; each
     load date present replaces only its own partials."""
-    per = visitors.with_open_period(visitors.opened(visits)).groupBy("fecha_carga", "email", "anio", "mes").agg(
-        F.min("fecha_open").alias("primera"),
-        F.max("fecha_open").alias("ultima"),
-        F.sum("opens").cast("bigint").alias("aperturas"),
-        F.count(F.lit(1)).alias("filas"),
-    )
+    per = visitors.monthly_partials(visits, "fecha_carga")
     sinks.write_partitions(per, partials_path(spark, root), "fecha_carga")
 
 
