@@ -74,7 +74,8 @@ _STRICT_NUMBER = r"^[0-9]{1,9}\z"
 # White space around a counter: the characters Java regular expressions call \s.
 _WHITE_SPACE = " \t\n\x0b\f\r"
 _HEADER_NOISE = r'^[\s"\x{FEFF}]+|[\s"\x{FEFF}]+\z'
-_HEADER_START = r'^[\s"\x{FEFF}]*(?i:email)'
+# A line that may be a header starts with optional noise and then `email`.
+HEADER_START = r'^[\s"\x{FEFF}]*(?i:email)'
 
 
 def _col(c: Column | str) -> Column:
@@ -130,7 +131,7 @@ def is_header_fields(fields: Column | str, line: Column | str | None = None) ->
     exact = F.coalesce(F.lower(header_token(first)) == F.lit("email"), F.lit(False))
     if line is None:
         return exact
-    return F.when(_col(line).rlike(_HEADER_START), exact).otherwise(F.lit(False))
+    return F.when(_col(line).rlike(HEADER_START), exact).otherwise(F.lit(False))
 
 
 def parse_counter(text: Column | str) -> Column:

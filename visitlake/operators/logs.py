@@ -108,6 +108,7 @@ def parse_commit_lines(log: DataFrame) -> DataFrame:
     rec = F.from_json("value", COMMIT_SCHEMA, {"mode": "PERMISSIVE"})
     return log.select(
         "table_path",
+        "log_file",
         F.regexp_extract("log_file", r"^([0-9]+)", 1).try_cast("bigint").alias("version"),
         "line_no",
         F.when(F.size(keys) == 1, F.get(keys, 0)).alias("accion"),
@@ -137,7 +138,7 @@ def table_history(log: DataFrame) -> DataFrame:
     removed, and rows written."""
     p = parse_commit_lines(log)
     info = F.when(F.col("accion") == "commitInfo", F.col("rec.commitInfo"))
-    agg = p.groupBy("table_path", "version").agg(
+    agg = p.groupBy("table_path", "log_file", "version").agg(
         F.max_by(info, F.when(info.isNotNull(), F.col("line_no"))).alias("_ci"),
         F.count_if(F.col("accion") == "add").alias("archivos_agregados"),
         F.count_if(F.col("accion") == "remove").alias("archivos_eliminados"),

@@ -15,7 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlake.functions.report import REPORT_COLUMNS, REPORT_HEADER, header_token
+from visitlake.functions.report import (
+    HEADER_START,
+    REPORT_COLUMNS,
+    REPORT_HEADER,
+    header_token,
+    is_blank,
+    is_header_fields,
+    split_fields,
+    strip_line_end,
+)
 from visitlake.operators.cleaning import LINE_KEY, classify_lines, distinct_lines, typed_columns, with_field_strings
 from visitlake.operators.quality import record_reasons
 
@@ -41,12 +50,16 @@ def expected_header(layout_columns: DataFrame | list[str] | None) -> list[str]:
     return [r.header_name for r in rows]
 
 
-def _header_matches(fields: str, names: list[str]) -> F.Column:
-    stripped = F.transform(F.col(fields), lambda f: F.lower(header_token(f)))
+def _header_matches_expr(fields: F.Column, names: list[str]) -> F.Column:
+    stripped = F.transform(fields, lambda f: F.lower(header_token(f)))
     wanted = F.array(*[F.lit(n.lower()) for n in names])
     return F.coalesce(stripped == wanted, F.lit(False))
 
 
+def _header_matches(fields: str, names: list[str]) -> F.Column:
+    return _header_matches_expr(F.col(fields), names)
+
+
 def checked_lines(lines: DataFrame, header_names: list[str], dedupe: bool = True) -> DataFrame:
     """Distinct classified lines with ``header_ok`` and ``width_ok`` flags."""
     src = distinct_lines(lines) if dedupe else lines
@@ -57,6 +70,34 @@ def checked_lines(lines: DataFrame, header_names: list[str], dedupe: bool = True
     )
 
 
+def file_verdict(lines: DataFrame, header_names: list[str]) -> DataFrame:
+    """Per file, whether its layout is accepted: exactly one header, valid,
+    with no non-blank line before it.
+
+    Only header candidates are split, so this pass costs one anchored regular
+    expression per data line; bad widths are judged per line elsewhere.
+    """
+    text = strip_line_end("value")
+    light = lines.select("source_file", "line_no", text.alias("text")).withColumn("is_blank", is_blank("text"))
+    candidate = ~F.col("is_blank") & F.col("text").rlike(HEADER_START)
+    fields = split_fields("text")
+    is_header = candidate & is_header_fields(fields)
+    header_ok = is_header & _header_matches_expr(fields, header_names)
+    flagged = light.select("source_file", "line_no", "is_blank", is_header.alias("is_header"), header_ok.alias("header_ok"))
+    first_header = F.min(F.when(F.col("is_header"), F.struct("line_no", "header_ok")))
+    agg = flagged.groupBy("source_file").agg(
+        F.count_if("is_header").alias("_headers"),
+        first_header.alias("_first_header"),
+        F.min(F.when(~F.col("is_blank"), F.col("line_no"))).alias("_first_text"),
+    )
+    accepted = (
+        (F.col("_headers") == 1)
+        & F.coalesce(F.col("_first_header.header_ok"), F.lit(False))
+        & (F.col("_first_text") == F.col("_first_header.line_no"))
+    )
+    return agg.select("source_file", F.coalesce(accepted, F.lit(False)).alias("archivo_aceptado"))
+
+
 def file_layout(checked: DataFrame) -> DataFrame:
     """One layout verdict per file from checked lines."""
     data = ~F.col("is_blank") & ~F.col("is_header")
@@ -89,23 +130,32 @@ def validate_layout(lines: DataFrame, layout_columns: DataFrame | None = None) -
     return file_layout(checked_lines(lines, expected_header(layout_columns)))
 
 
-def validated_lines(lines: DataFrame, layout_columns: DataFrame | None = None, dedupe: bool = True) -> DataFrame:
+def validated_lines(lines: DataFrame, layout_columns: DataFrame | list[str] | None = None, dedupe: bool = True,
+                    keep_text: bool = False, verdict: DataFrame | None = None) -> DataFrame:
     """Every data line with its typed visit columns, raw text and reasons.
 
     Columns: ``source_file, line_no, value``, the fifteen typed visit columns,
-    ``aceptada`` and ``motivos``. Consumers that split accepted from rejected
-    lines should store this result once and filter the stored copy.
+    ``aceptada`` and ``motivos``; with ``keep_text`` also the fifteen fields
+    as text, named ``txt_<field>``. ``verdict`` may pass a precomputed
+    :func:`file_verdict`. Consumers that split accepted from rejected lines
+    should store this result once and filter the stored copy.
     """
-    checked = checked_lines(lines, expected_header(layout_columns), dedupe)
-    verdict = file_layout(checked).select("source_file", F.col("archivo_aceptado").alias("_file_ok"))
-    data = checked.where(~F.col("is_blank") & ~F.col("is_header")).join(verdict, "source_file", "left")
+    names = expected_header(layout_columns)
+    src = distinct_lines(lines) if dedupe else lines
+    checked = checked_lines(src, names, dedupe=False)
+    if verdict is None:
+        verdict = file_verdict(src, names)
+    ok = verdict.select("source_file", F.col("archivo_aceptado").alias("_file_ok"))
+    data = checked.where(~F.col("is_blank") & ~F.col("is_header")).join(ok, "source_file", "left")
     strings = with_field_strings(data)
     layout_ok = F.coalesce(F.col("_file_ok"), F.lit(False)) & F.col("width_ok")
-    reasons = record_reasons({name: F.col(name) for name in REPORT_COLUMNS}, layout_ok)
     text = {name: F.col(name) for name in REPORT_COLUMNS}
-    out = strings.select(*LINE_KEY, "value", *typed_columns(text), reasons.alias("motivos"))
+    reasons = record_reasons(text, layout_ok)
+    extra = [F.col(n).alias(f"txt_{n}") for n in REPORT_COLUMNS] if keep_text else []
+    out = strings.select(*LINE_KEY, "value", *typed_columns(text), reasons.alias("motivos"), *extra)
     return out.select(
-        *LINE_KEY, "value", *REPORT_COLUMNS, (F.size("motivos") == 0).alias("aceptada"), "motivos"
+        *LINE_KEY, "value", *REPORT_COLUMNS, (F.size("motivos") == 0).alias("aceptada"), "motivos",
+        *[f"txt_{n}" for n in REPORT_COLUMNS if keep_text],
     )
 
 

@@ -20,11 +20,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake import lake
-from visitlake.functions.report import COUNTER_COLUMNS, REPORT_COLUMNS
+from visitlake.functions.report import REPORT_COLUMNS
 from visitlake.operators import cleaning, quality, stats, validation, visitors
 from visitlake.sources import sinks
 from visitlake.sources.readers import read_table
@@ -118,27 +119,31 @@ def run_load(
     sinks.write_partitions(src.select(load_lit, "source_file", "line_no", "value"), p["bronze"], "load_id")
     bronze = _load(spark, p["bronze"], load_id).select("source_file", "line_no", "value")
 
-    checked = validation.validated_lines(bronze, layout_columns, dedupe=False)
-    sinks.write_partitions(checked.select(load_lit, *checked.columns), p["validated"], ["load_id", "aceptada"])
-    stored = _load(spark, p["validated"], load_id)
-    accepted = stored.where(F.col("aceptada")).select(*VISIT_COLUMNS)
-
-    partials = visitors.monthly_partials(accepted)
-    sinks.write_partitions(partials.select(load_lit, *partials.columns), p["partials"], "load_id")
-
-    text = accepted.select(
-        *[F.col(c).cast("string").alias(c) if c in COUNTER_COLUMNS else F.col(c) for c in ["source_file"] + REPORT_COLUMNS]
-    )
-    summary = stats.stats_summary(text)
-    sinks.write_partitions(summary.select(load_lit, *summary.columns), p["statistics"], "load_id")
-
-    parsed = cleaning.with_field_strings(cleaning.data_lines(bronze, dedupe=False))
-    errors = quality.error_table(parsed.select(*REPORT_COLUMNS))
-    sinks.write_partitions(errors.select(load_lit, *errors.columns), p["errors"], "load_id")
-
-    layout = validation.validate_layout(bronze, layout_columns)
-    entries = validation.load_audit(stored, layout, load_id, load_date)
-    sinks.write_partitions(entries, p["audit"], "load_id")
+    names = validation.expected_header(layout_columns)
+    verdict = validation.file_verdict(bronze, names)
+    checked = validation.validated_lines(bronze, names, dedupe=False, keep_text=True, verdict=verdict)
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        keep = [c for c in checked.columns if not c.startswith("txt_")]
+        sinks.write_partitions(checked.select(load_lit, *keep), p["validated"], ["load_id", "aceptada"])
+
+        errors = quality.error_table(checked.select(*[F.col(f"txt_{c}").alias(c) for c in REPORT_COLUMNS]))
+        sinks.write_partitions(errors.select(load_lit, *errors.columns), p["errors"], "load_id")
+
+        accepted = checked.where(F.col("aceptada")).select(*VISIT_COLUMNS)
+        partials = visitors.monthly_partials(accepted)
+        sinks.write_partitions(partials.select(load_lit, *partials.columns), p["partials"], "load_id")
+
+        text = checked.where(F.col("aceptada")).select(
+            "source_file", *[F.col(f"txt_{c}").alias(c) for c in REPORT_COLUMNS]
+        )
+        summary = stats.stats_summary(text)
+        sinks.write_partitions(summary.select(load_lit, *summary.columns), p["statistics"], "load_id")
+
+        entries = validation.load_audit(checked, verdict, load_id, load_date)
+        sinks.write_partitions(entries, p["audit"], "load_id")
+    finally:
+        checked.unpersist()
 
     sinks.write_backup(bronze, p["backup"], load_date)
 

@@ -99,10 +99,10 @@ def run_load_audit_stream(spark: SparkSession, landing: str, root: str | None =
 
     def audit(batch: DataFrame, batch_id: int) -> None:
         lines = numbered_batch(batch)
-        checked = validation.validated_lines(lines, names, dedupe=False)
-        layout = validation.validate_layout(lines, names)
+        verdict = validation.file_verdict(lines, names)
+        checked = validation.validated_lines(lines, names, dedupe=False, verdict=verdict)
         day = load_date if load_date is not None else F.current_date()
-        entries = validation.load_audit(checked, layout, batch_id, day)
+        entries = validation.load_audit(checked, verdict, batch_id, day)
         sinks.write_partitions(entries, out, "load_id")
 
     writer = (
