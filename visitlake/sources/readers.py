@@ -174,6 +174,25 @@ def read_report_csv_headerless(spark: SparkSession, path: str | list[str]) -> Da
     return read_csv(spark, path, report_string_schema(names), header=False).select(*names)
 
 
+def read_commit_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read commit-history JSON-lines files under one nested schema covering
+    every record kind, with the log file name, its table folder and the line.
+
+    ``value`` holds the raw line so a truncated line keeps its row.
+    """
+    from visitlake.operators.logs import COMMIT_SCHEMA
+
+    raw = scan_text(spark, path).withColumn("_file", F.col("_path"))
+    numbered = number_lines(raw, "_file")
+    return numbered.select(
+        F.regexp_replace(F.col("_file"), "(/_delta_log)?/[^/]*$", "").alias("table_path"),
+        F.col("file_name").alias("log_file"),
+        F.col("line_no").cast("int").alias("line_no"),
+        "value",
+        F.from_json("value", COMMIT_SCHEMA).alias("record"),
+    )
+
+
 def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """List files under ``path`` as a table of ``path, length, modificationTime``.
 
