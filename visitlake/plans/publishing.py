@@ -140,8 +140,3 @@ def describe_published(spark: SparkSession, tables_dir: str, database: str = PRE
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def error_log_path(spark: SparkSession, root: str | None = None) -> str:
-    """Where the job error log lives under the lake root."""
-    return lake.layer(spark, lake.GOLD, "log_errores", root)
