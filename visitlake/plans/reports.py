@@ -83,8 +83,10 @@ def visitor_table(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
 
 def visitor_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None,
                     view: str = "visitante") -> DataFrame:
-    """The visitor table, replaced in the gold layer and registered as a view."""
-    out = lake.layer(spark, lake.GOLD, "visitante", root)
+    """The visitor table over every report line (no validation), replaced in
+    the gold layer and registered as a view. The validated visitor table is
+    the one the medallion load publishes."""
+    out = lake.layer(spark, lake.GOLD, "visitante_reportes", root)
     sinks.write_path(visitor_table(spark, tables_dir, as_of), out, "parquet")
     stored = spark.read.parquet(out)
     stored.createOrReplaceTempView(view)
