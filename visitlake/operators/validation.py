@@ -26,6 +26,7 @@ from visitlake.functions.report import (
     strip_line_end,
 )
 from visitlake.operators.cleaning import LINE_KEY, classify_lines, distinct_lines, typed_columns, with_field_strings
+from visitlake.operators.joins import join_small
 from visitlake.operators.quality import record_reasons
 
 LAYOUT_COLUMNS = [
@@ -84,16 +85,17 @@ def file_verdict(lines: DataFrame, header_names: list[str]) -> DataFrame:
     is_header = candidate & is_header_fields(fields)
     header_ok = is_header & _header_matches_expr(fields, header_names)
     flagged = light.select("source_file", "line_no", "is_blank", is_header.alias("is_header"), header_ok.alias("header_ok"))
-    first_header = F.min(F.when(F.col("is_header"), F.struct("line_no", "header_ok")))
+    header_line = F.when(F.col("is_header"), F.col("line_no"))
     agg = flagged.groupBy("source_file").agg(
         F.count_if("is_header").alias("_headers"),
-        first_header.alias("_first_header"),
+        F.min(header_line).alias("_first_header_line"),
+        F.min_by("header_ok", header_line).alias("_first_header_ok"),
         F.min(F.when(~F.col("is_blank"), F.col("line_no"))).alias("_first_text"),
     )
     accepted = (
         (F.col("_headers") == 1)
-        & F.coalesce(F.col("_first_header.header_ok"), F.lit(False))
-        & (F.col("_first_text") == F.col("_first_header.line_no"))
+        & F.coalesce(F.col("_first_header_ok"), F.lit(False))
+        & (F.col("_first_text") == F.col("_first_header_line"))
     )
     return agg.select("source_file", F.coalesce(accepted, F.lit(False)).alias("archivo_aceptado"))
 
@@ -101,18 +103,19 @@ def file_verdict(lines: DataFrame, header_names: list[str]) -> DataFrame:
 def file_layout(checked: DataFrame) -> DataFrame:
     """One layout verdict per file from checked lines."""
     data = ~F.col("is_blank") & ~F.col("is_header")
-    first_header = F.min(F.when(F.col("is_header"), F.struct("line_no", "header_ok")))
+    header_line = F.when(F.col("is_header"), F.col("line_no"))
     agg = checked.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lineas"),
         F.count_if(F.col("is_header")).alias("encabezados"),
         F.count_if(data).alias("filas_datos"),
         F.count_if(data & ~F.col("width_ok")).alias("filas_ancho_invalido"),
-        first_header.alias("_first_header"),
+        F.min(header_line).alias("_first_header_line"),
+        F.min_by("header_ok", header_line).alias("_first_header_ok"),
         F.min(F.when(~F.col("is_blank"), F.col("line_no"))).alias("_first_text"),
     )
-    valid = F.coalesce(F.col("_first_header.header_ok"), F.lit(False))
+    valid = F.coalesce(F.col("_first_header_ok"), F.lit(False))
     accepted = (
-        (F.col("encabezados") == 1) & valid & (F.col("_first_text") == F.col("_first_header.line_no"))
+        (F.col("encabezados") == 1) & valid & (F.col("_first_text") == F.col("_first_header_line"))
     )
     return agg.select(
         "source_file",
@@ -146,7 +149,7 @@ def validated_lines(lines: DataFrame, layout_columns: DataFrame | list[str] | No
     if verdict is None:
         verdict = file_verdict(src, names)
     ok = verdict.select("source_file", F.col("archivo_aceptado").alias("_file_ok"))
-    data = checked.where(~F.col("is_blank") & ~F.col("is_header")).join(ok, "source_file", "left")
+    data = join_small(checked.where(~F.col("is_blank") & ~F.col("is_header")), ok, "source_file", "left")
     strings = with_field_strings(data)
     layout_ok = F.coalesce(F.col("_file_ok"), F.lit(False)) & F.col("width_ok")
     text = {name: F.col(name) for name in REPORT_COLUMNS}

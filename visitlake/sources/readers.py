@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitlake.functions.report import COUNTER_COLUMNS, DATE_COLUMNS, REPORT_COLUMNS, REPORT_HEADER
+from visitlake.operators.joins import join_small
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,8 +34,9 @@ def number_lines(raw: DataFrame, group_col: str) -> DataFrame:
     id taken right after the scan). Rows of one split are consecutive within
     one task, so their position is ``_row_id`` minus the split's first id; the
     lines of earlier splits and earlier files of the group are added as an
-    offset. Only one small row per split is aggregated and joined back, so a
-    large file is numbered by many tasks in parallel.
+    offset. Only one small row per split is aggregated and joined back (as a
+    broadcast while the split count is within bounds), so a large file is
+    numbered by many tasks in parallel.
     """
     splits = raw.groupBy(group_col, "_path", "_block").agg(
         F.count(F.lit(1)).alias("_lines"), F.min("_row_id").alias("_first_id")
@@ -45,7 +47,7 @@ def number_lines(raw: DataFrame, group_col: str) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    numbered = raw.join(splits.drop("_lines"), [group_col, "_path", "_block"])
+    numbered = join_small(raw, splits.drop("_lines"), [group_col, "_path", "_block"])
     return numbered.withColumn(
         "line_no", (F.col("_offset") + F.col("_row_id") - F.col("_first_id") + 1).cast("bigint")
     ).drop("_path", "_block", "_row_id", "_first_id", "_offset")
