@@ -240,23 +240,26 @@ def validated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Accepted or rejected per data line. Accepted typed visits go to the
-    silver layer and rejected lines, with raw text and reasons, to quarantine;
-    returns the verdicts read back from those two outputs."""
-    checked = validated(spark, tables_dir)
-    accepted_path = lake.layer(spark, lake.SILVER, "validacion_aceptadas", root)
-    rejected_path = lake.layer(spark, lake.SILVER, "validacion_cuarentena", root)
-    sinks.write_path(checked.where("aceptada").drop("value", "aceptada", "motivos"), accepted_path)
-    sinks.write_path(
-        checked.where(~F.col("aceptada")).select("source_file", "line_no", "value", "email", "motivos"), rejected_path
-    )
-    acc = spark.read.parquet(accepted_path).select(
-        "source_file", "line_no", "email", F.lit(True).alias("aceptada"), F.array().cast("array<string>").alias("motivos")
-    )
-    rej = spark.read.parquet(rejected_path).select(
-        "source_file", "line_no", "email", F.lit(False).alias("aceptada"), "motivos"
-    )
-    return acc.unionByName(rej)
+    """Accepted or rejected per data line. Lines are validated once and stored
+    in the silver layer partitioned by outcome: accepted typed visits on one
+    side, rejected lines with raw text and reasons (the quarantine) on the
+    other. Returns the verdicts read back from that store."""
+    out = lake.layer(spark, lake.SILVER, "validacion", root)
+    sinks.write_path(validated(spark, tables_dir), out, "parquet", partition_by="aceptada")
+    stored = spark.read.parquet(out).withColumn("aceptada", F.col("aceptada").cast("boolean"))
+    return stored.select("source_file", "line_no", "email", "aceptada", "motivos")
+
+
+def accepted_visits(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """Accepted typed visits stored by :func:`validate_records`."""
+    stored = spark.read.parquet(lake.layer(spark, lake.SILVER, "validacion", root))
+    return stored.where(F.col("aceptada").cast("boolean")).select(*cleaning.VISIT_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """Rejected lines stored by :func:`validate_records`, with raw text and reasons."""
+    stored = spark.read.parquet(lake.layer(spark, lake.SILVER, "validacion", root))
+    return stored.where(~F.col("aceptada").cast("boolean")).select("source_file", "line_no", "value", "motivos")
 
 
 def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
