@@ -68,3 +68,23 @@ def test_upsert_merges_base_and_new(spark):
     assert got["c@x.com"] == (dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2), None, 1, 0)
     again = {r.email: tuple(r)[1:] for r in visitors.upsert_visitors(base, new).collect()}
     assert again == got
+
+
+def test_join_small_broadcasts_under_bound_and_releases(spark):
+    from pyspark import StorageLevel
+
+    from visitlake.operators import joins
+
+    big = spark.range(5000).withColumn("k", F.col("id") % 50)
+    small = spark.range(50).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
+    with joins.released_after():
+        small_side = None
+        under = joins.join_small(big, small, "k", "left", max_rows=100)
+        plan = under._jdf.queryExecution().executedPlan().toString()
+        assert "Broadcast" in plan
+        over = joins.join_small(big, small, "k", "left", max_rows=10)
+        assert under.count() == over.count() == 5000
+        assert sorted(r.v for r in over.where("id < 3").collect()) == [0, 2, 4]
+        small_side = joins._scopes[-1][0]
+        assert small_side.storageLevel != StorageLevel.NONE
+    assert small_side.storageLevel == StorageLevel.NONE

@@ -8,6 +8,9 @@ execution splits skewed partitions.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +18,23 @@ from pyspark.sql import functions as F
 # Rows a small side may have to be broadcast (a few narrow columns each).
 BROADCAST_ROW_LIMIT = 2_000_000
 
+_scopes: list[list[DataFrame]] = []
+
+
+@contextmanager
+def released_after() -> Iterator[None]:
+    """Unpersist, on leaving the block, the small sides that :func:`join_small`
+    kept while inside it. Wrap work whose results are written in the block,
+    such as one load or one streaming micro-batch."""
+    kept: list[DataFrame] = []
+    _scopes.append(kept)
+    try:
+        yield
+    finally:
+        _scopes.pop()
+        for df in kept:
+            df.unpersist()
+
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -22,9 +42,11 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     count is proven to be at most ``max_rows``.
 
     ``small`` is persisted (memory, then disk) before it is counted so the
-    count and the join read it once.
+    count and the join compute it once.
     """
     kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if _scopes:
+        _scopes[-1].append(kept)
     if kept.count() <= max_rows:
         return big.join(F.broadcast(kept), on, how)
     return big.join(kept, on, how)

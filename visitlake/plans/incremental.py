@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from visitlake import lake
 from visitlake.operators import cleaning, validation, visitors
+from visitlake.operators.joins import released_after
 from visitlake.plans import medallion
 from visitlake.plans.reports import DEFAULT_AS_OF, delivery_date
 from visitlake.sources import sinks
@@ -74,11 +75,12 @@ def ingest_reports(
     layout = validation.expected_header(layout_columns)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = numbered_batch(batch)
-        seen = medallion.loaded_files(spark, root, except_load=batch_id)
-        if seen is not None:
-            lines = lines.join(seen, "source_file", "left_anti")
-        medallion.run_load(spark, lines, batch_id, load_date, as_of, layout, root, dedupe=False)
+        with released_after():
+            lines = numbered_batch(batch)
+            seen = medallion.loaded_files(spark, root, except_load=batch_id)
+            if seen is not None:
+                lines = lines.join(seen, "source_file", "left_anti")
+            medallion.run_load(spark, lines, batch_id, load_date, as_of, layout, root, dedupe=False)
 
     stream = _text_stream(spark, landing, clean_source, archive_dir, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", ckpt)

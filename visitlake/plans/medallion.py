@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from visitlake import lake
 from visitlake.functions.report import REPORT_COLUMNS
 from visitlake.operators import cleaning, quality, stats, validation, visitors
+from visitlake.operators.joins import released_after
 from visitlake.sources import sinks
 from visitlake.sources.readers import read_table
 
@@ -112,6 +113,11 @@ def run_load(
 ) -> DataFrame:
     """Run one load of report lines ``source_file, line_no, value`` through
     every layer and return the gold visitor table read back."""
+    with released_after():
+        return _run_load(spark, lines, load_id, load_date, as_of, layout_columns, root, dedupe)
+
+
+def _run_load(spark, lines, load_id, load_date, as_of, layout_columns, root, dedupe) -> DataFrame:
     p = paths(spark, root)
     load_lit = F.lit(load_id).cast("bigint").alias("load_id")
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from visitlake import lake
 from visitlake.functions.report import REPORT_COLUMNS
 from visitlake.operators import cleaning, quality, validation, visitors
+from visitlake.operators.joins import released_after
 from visitlake.plans.incremental import numbered_batch
 from visitlake.sources import sinks
 
@@ -98,12 +99,13 @@ def run_load_audit_stream(spark: SparkSession, landing: str, root: str | None =
     names = validation.expected_header(layout_columns)
 
     def audit(batch: DataFrame, batch_id: int) -> None:
-        lines = numbered_batch(batch)
-        verdict = validation.file_verdict(lines, names)
-        checked = validation.validated_lines(lines, names, dedupe=False, verdict=verdict)
-        day = load_date if load_date is not None else F.current_date()
-        entries = validation.load_audit(checked, verdict, batch_id, day)
-        sinks.write_partitions(entries, out, "load_id")
+        with released_after():
+            lines = numbered_batch(batch)
+            verdict = validation.file_verdict(lines, names)
+            checked = validation.validated_lines(lines, names, dedupe=False, verdict=verdict)
+            day = load_date if load_date is not None else F.current_date()
+            entries = validation.load_audit(checked, verdict, batch_id, day)
+            sinks.write_partitions(entries, out, "load_id")
 
     writer = (
         report_line_stream(spark, landing, max_files_per_trigger)
