@@ -49,7 +49,7 @@ def test_visitor_summary_matches_rules(spark, data_root, name):
         assert r.fechaPrimeraVisita <= r.fechaUltimaVisita and r.visitasMesActual <= r.visitasAnioActual
 
 
-def test_visitor_summary_compat_keeps_original_defects(spark, data_root):
+def test_visitor_summary_compat_keeps_first_version_defects(spark, data_root):
     d = f"{data_root}/odd"
     good = {r.email: r for r in reports.visitor_table(spark, d, AS_OF).collect()}
     compat = reports.visitor_summary_compat(spark, d, AS_OF).collect()

@@ -1,4 +1,4 @@
-"""Error rules over CSV report rows, as the original notebooks defined them,
+"""Error rules over CSV report rows, as the published error reports define them,
 and the per-row validation that decides what is loaded.
 
 All rules are row-local filters and projections: no shuffle.

@@ -22,7 +22,7 @@ def _clicks() -> F.Column:
 
 
 def summary_measures() -> list[F.Column]:
-    """The statistics shown by the statistics notebook, as aggregate columns."""
+    """The report statistics, as aggregate columns."""
     n = F.count(F.lit(1))
     zero = F.count_if(_opens() == 0)
     return [

@@ -56,7 +56,7 @@ def visitor_summary(visits: DataFrame, as_of, compat: bool = False) -> DataFrame
     folded into the aggregates rather than applied as a filter, so the
     optimizer has no filter to push below the parsing projection.
     Rows after ``as_of`` still count for first, last and total. With
-    ``compat`` the original defects are kept: the last visit is the first visit
+    ``compat`` the first version of the table is reproduced, defects included: the last visit is the first visit
     as text, an empty year count is NULL and the month count ignores the year.
     """
     day = as_date(as_of)
