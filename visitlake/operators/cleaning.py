@@ -97,8 +97,7 @@ def clean_visits(lines: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def clean_visits_compat(lines: DataFrame) -> DataFrame:
     """Compatibility cleaning, as the first version of the load did it: drop
-    any line containing ``email`` and split on
-    every comma, ignoring quotes.
+    any line containing ``email`` and split on every comma, ignoring quotes.
 
     Lines keep their carriage returns and quotes, empty pieces stay empty
     strings, and missing pieces are NULL. Dates and counters use the normal
