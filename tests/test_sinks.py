@@ -143,3 +143,12 @@ def test_statistics_and_promotion_tables(spark, tmp_path):
     stats_tbl = publishing.load_statistics(spark, csv, "t_stats", "estadistica", str(tmp_path / "st"), str(tmp_path))
     assert sorted(stats_tbl.collect(), key=str) == sorted(rows.collect(), key=str)
     assert spark.read.parquet(str(tmp_path / "st")).count() == 3
+
+
+def test_same_report_name_in_two_folders_is_numbered_per_file(spark, tmp_path):
+    lines = ["email,jk", "a@x.com,ok", "b@x.com,ok"]
+    for folder in ("raw", "raw/reenvios"):
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / folder / "report_20250101_000001.txt").write_text("\n".join(lines) + "\n")
+    got = readers.read_report_lines(spark, [str(tmp_path / "raw"), str(tmp_path / "raw" / "reenvios")]).collect()
+    assert sorted((r.line_no, r.value) for r in got) == sorted([(i + 1, v) for i, v in enumerate(lines)] * 2)

@@ -5,7 +5,8 @@ source run as one bounded ``availableNow`` trigger: the checkpoint remembers
 which files were taken, a restarted run resumes where it stopped, and each
 micro-batch is one load whose outputs are replaced as a unit if the batch is
 replayed. A file whose name an earlier load already took (a re-delivery in
-another folder) is skipped.
+another folder) is skipped, and copies of one file in the same batch collapse
+into one, since a name and line number always carry the same text.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def _text_stream(spark: SparkSession, landing: str, clean_source: str = "off", a
 def numbered_batch(batch: DataFrame) -> DataFrame:
     """Lines of one micro-batch of the text stream with line numbers."""
     raw = batch.withColumn("_row_id", F.monotonically_increasing_id())
-    return number_lines(raw, "source_file").select("source_file", "line_no", "value")
+    return number_lines(raw).select("source_file", "line_no", "value")
 
 
 def ingest_reports(
@@ -80,7 +81,7 @@ def ingest_reports(
             seen = medallion.loaded_files(spark, root, except_load=batch_id)
             if seen is not None:
                 lines = lines.join(seen, "source_file", "left_anti")
-            medallion.run_load(spark, lines, batch_id, load_date, as_of, layout, root, dedupe=False)
+            medallion.run_load(spark, lines, batch_id, load_date, as_of, layout, root)
 
     stream = _text_stream(spark, landing, clean_source, archive_dir, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", ckpt)

@@ -26,8 +26,10 @@ def read_path(spark: SparkSession, path: str, fmt: str = "parquet", **options: s
     return spark.read.format(fmt).options(**options).load(path)
 
 
-def number_lines(raw: DataFrame, group_col: str) -> DataFrame:
-    """Give each text row its 1-based line number within ``group_col``.
+def number_lines(raw: DataFrame, group_col: str | None = None) -> DataFrame:
+    """Give each text row its 1-based line number within its file, or within
+    ``group_col`` when the lines of several files form one sequence (files
+    of a group are taken in path order).
 
     ``raw`` must come straight from a text scan carrying ``_path`` (file path),
     ``_block`` (split start offset) and ``_row_id`` (a monotonically increasing
@@ -38,16 +40,17 @@ def number_lines(raw: DataFrame, group_col: str) -> DataFrame:
     broadcast while the split count is within bounds), so a large file is
     numbered by many tasks in parallel.
     """
-    splits = raw.groupBy(group_col, "_path", "_block").agg(
+    keys = [group_col] if group_col else []
+    splits = raw.groupBy(*keys, "_path", "_block").agg(
         F.count(F.lit(1)).alias("_lines"), F.min("_row_id").alias("_first_id")
     )
     earlier = (
-        Window.partitionBy(group_col)
+        Window.partitionBy(*(keys or ["_path"]))
         .orderBy("_path", "_block")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    numbered = join_small(raw, splits.drop("_lines"), [group_col, "_path", "_block"])
+    numbered = join_small(raw, splits.drop("_lines"), [*keys, "_path", "_block"])
     return numbered.withColumn(
         "line_no", (F.col("_offset") + F.col("_row_id") - F.col("_first_id") + 1).cast("bigint")
     ).drop("_path", "_block", "_row_id", "_first_id", "_offset")
@@ -75,7 +78,7 @@ def read_report_lines(spark: SparkSession, path: str | list[str], **options: str
     file and ``value`` the line without its ``\\n`` (a CR of a CRLF file stays).
     """
     raw = scan_text(spark, path, **options).withColumnRenamed("file_name", "source_file")
-    return number_lines(raw, "source_file").select("source_file", "line_no", "value")
+    return number_lines(raw).select("source_file", "line_no", "value")
 
 
 def report_string_schema(names: list[str] | None = None) -> T.StructType:
@@ -185,7 +188,7 @@ def read_commit_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
     from visitlake.operators.logs import COMMIT_SCHEMA
 
     raw = scan_text(spark, path).withColumn("_file", F.col("_path"))
-    numbered = number_lines(raw, "_file")
+    numbered = number_lines(raw)
     return numbered.select(
         F.regexp_replace(F.col("_file"), "(/_delta_log)?/[^/]*$", "").alias("table_path"),
         F.col("file_name").alias("log_file"),
