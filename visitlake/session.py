@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC wall clock, adaptive execution with skew
-# splitting and partition coalescing, and no web UI.
+# splitting and partition coalescing, streaming state kept in RocksDB (off the
+# JVM heap, since the visitor stream holds one state row per address), and no
+# web UI.
 JOB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
