@@ -122,3 +122,24 @@ def test_commit_history(spark, data_root, scale):
         assert h.filas_escritas == (int(rows) if rows is not None else None)
         if "timestamp" in info:
             assert h.fecha == dt.datetime.fromtimestamp(info["timestamp"] / 1000, dt.timezone.utc).replace(tzinfo=None)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_late_rows_and_opens_before_send(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    visits = rules.clean_visits(_lines(data_root, scale))
+    late = collections.Counter()
+    early = {}
+    for v in visits:
+        digits = v["source_file"].split("_")[1] if v["source_file"].count("_") >= 2 else ""
+        sent = v["fecha_envio"]
+        if sent is not None and len(digits) == 8 and digits.isdigit():
+            months = (int(digits[:4]) * 12 + int(digits[4:6])) - (sent.year * 12 + sent.month)
+            if months >= 1:
+                late[(v["source_file"], months)] += 1
+        if sent is not None and v["fecha_open"] is not None and v["fecha_open"] < sent:
+            early[(v["source_file"], v["line_no"])] = int((sent - v["fecha_open"]).total_seconds() // 60)
+    got = {(r.source_file, r.meses_retraso): r.filas for r in reports.late_rows(spark, d).collect()}
+    assert got == dict(late)
+    got = {(r.source_file, r.line_no): r.minutos_antes for r in reports.opens_before_send(spark, d).collect()}
+    assert got == early

@@ -19,6 +19,7 @@ from visitlake.functions.report import (
     is_strict_number,
     is_valid_email,
     parse_report_timestamp,
+    utc_wall_clock,
 )
 
 REASONS = ["bad_layout", "bad_email", "bad_date", "bad_number"]
@@ -176,3 +177,20 @@ QUALITY_SUMMARY_SQL = (
     f"count(*) FILTER (WHERE len({_REASONS_SQL}) > 0) AS rechazadas "
     "FROM visit_rows GROUP BY source_file"
 )
+
+
+def late_rows(visits: DataFrame, delivered: F.Column) -> DataFrame:
+    """Rows sent in a calendar month before their file's delivery month, per
+    file and months of delay (``meses_retraso`` >= 1)."""
+    sent = utc_wall_clock("fecha_envio")
+    months = (F.year(delivered) * 12 + F.month(delivered)) - (F.year(sent) * 12 + F.month(sent))
+    late = visits.select("source_file", months.alias("meses_retraso")).where(F.col("meses_retraso") >= 1)
+    return late.groupBy("source_file", "meses_retraso").agg(F.count(F.lit(1)).alias("filas"))
+
+
+def opens_before_send(visits: DataFrame) -> DataFrame:
+    """Visits whose open time precedes their send time, with the gap in minutes."""
+    gap = (F.unix_seconds(F.col("fecha_envio")) - F.unix_seconds(F.col("fecha_open"))) / 60
+    return visits.where(F.col("fecha_open") < F.col("fecha_envio")).select(
+        "source_file", "line_no", "email", "fecha_envio", "fecha_open", gap.cast("bigint").alias("minutos_antes")
+    )

@@ -136,6 +136,17 @@ def export_visitors_json(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     return sinks.json_lines(table, key="email")
 
 
+def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows sent one or more calendar months before their file's delivery
+    month, per file and months of delay."""
+    return quality.late_rows(visits(spark, tables_dir), delivery_date())
+
+
+def opens_before_send(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits whose open time precedes the send time."""
+    return quality.opens_before_send(visits(spark, tables_dir))
+
+
 # --- error rules over CSV rows ---------------------------------------------
 
 
