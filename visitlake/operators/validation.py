@@ -76,7 +76,10 @@ def file_verdict(lines: DataFrame, header_names: list[str]) -> DataFrame:
     with no non-blank line before it.
 
     Only header candidates are split, so this pass costs one anchored regular
-    expression per data line; bad widths are judged per line elsewhere.
+    expression per data line; bad widths are judged per line elsewhere. Copies
+    of a line carry equal text and every aggregate here ignores repeats, so the
+    lines need no de-duplication first and only small per-file partial results
+    are shuffled.
     """
     text = strip_line_end("value")
     light = lines.select("source_file", "line_no", text.alias("text")).withColumn("is_blank", is_blank("text"))
@@ -87,7 +90,7 @@ def file_verdict(lines: DataFrame, header_names: list[str]) -> DataFrame:
     flagged = light.select("source_file", "line_no", "is_blank", is_header.alias("is_header"), header_ok.alias("header_ok"))
     header_line = F.when(F.col("is_header"), F.col("line_no"))
     agg = flagged.groupBy("source_file").agg(
-        F.count_if("is_header").alias("_headers"),
+        F.count_distinct(header_line).alias("_headers"),
         F.min(header_line).alias("_first_header_line"),
         F.min_by("header_ok", header_line).alias("_first_header_ok"),
         F.min(F.when(~F.col("is_blank"), F.col("line_no"))).alias("_first_text"),
@@ -147,7 +150,7 @@ def validated_lines(lines: DataFrame, layout_columns: DataFrame | list[str] | No
     src = distinct_lines(lines) if dedupe else lines
     checked = checked_lines(src, names, dedupe=False)
     if verdict is None:
-        verdict = file_verdict(src, names)
+        verdict = file_verdict(lines, names)
     ok = verdict.select("source_file", F.col("archivo_aceptado").alias("_file_ok"))
     data = join_small(checked.where(~F.col("is_blank") & ~F.col("is_header")), ok, "source_file", "left")
     strings = with_field_strings(data)

@@ -281,10 +281,10 @@ def load_audit(spark: SparkSession, tables_dir: str, load_id: int = DEFAULT_LOAD
                load_date=DEFAULT_LOAD_DATE, root: str | None = None) -> DataFrame:
     """The load's log entries, appended to the load log; rerunning a load
     replaces its own entries. Returns this load's entries read back."""
-    lines = cleaning.distinct_lines(report_lines(spark, tables_dir))
+    raw = report_lines(spark, tables_dir)
     names = validation.expected_header(layout_columns(spark, tables_dir))
-    verdict = validation.file_verdict(lines, names)
-    checked = validation.validated_lines(lines, names, dedupe=False, verdict=verdict)
+    verdict = validation.file_verdict(raw, names)
+    checked = validation.validated_lines(raw, names, verdict=verdict)
     entries = validation.load_audit(checked, verdict, load_id, load_date)
     out = lake.layer(spark, lake.GOLD, "bitacora_cargas", root)
     sinks.write_partitions(entries, out, "load_id")
