@@ -104,12 +104,20 @@ def file_verdict(lines: DataFrame, header_names: list[str]) -> DataFrame:
 
 
 def file_layout(checked: DataFrame) -> DataFrame:
-    """One layout verdict per file from checked lines."""
+    """One layout verdict per file from checked lines.
+
+    Repeated copies of a line carry equal text, so the lines are reduced to
+    distinct narrow per-line flags (no text) before counting: only those flags
+    are shuffled, never the line text.
+    """
+    flags = checked.select(
+        "source_file", "line_no", "is_blank", "is_header", "header_ok", "width_ok"
+    ).distinct()
     data = ~F.col("is_blank") & ~F.col("is_header")
     header_line = F.when(F.col("is_header"), F.col("line_no"))
-    agg = checked.groupBy("source_file").agg(
+    agg = flags.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lineas"),
-        F.count_if(F.col("is_header")).alias("encabezados"),
+        F.count_if("is_header").alias("encabezados"),
         F.count_if(data).alias("filas_datos"),
         F.count_if(data & ~F.col("width_ok")).alias("filas_ancho_invalido"),
         F.min(header_line).alias("_first_header_line"),
@@ -133,7 +141,7 @@ def file_layout(checked: DataFrame) -> DataFrame:
 
 def validate_layout(lines: DataFrame, layout_columns: DataFrame | None = None) -> DataFrame:
     """Per file: line, header and data counts, bad widths and the verdict."""
-    return file_layout(checked_lines(lines, expected_header(layout_columns)))
+    return file_layout(checked_lines(lines, expected_header(layout_columns), dedupe=False))
 
 
 def validated_lines(lines: DataFrame, layout_columns: DataFrame | list[str] | None = None, dedupe: bool = True,
