@@ -86,7 +86,7 @@ def test_streams_match_batch_results(spark, data_root, root, tmp_path):
     files = _render(data_root, "sf0.001", str(tmp_path / "rendered"))
     landing = str(tmp_path / "landing")
     _move(files[-1:], landing)
-    streams.run_visitor_stream(spark, landing, AS_OF, root, max_files_per_trigger=1, max_batches=1)
+    streams.run_visitor_stream(spark, landing, AS_OF, root, max_files_per_trigger=1, max_batches=1, state_partitions=3)
     _move(files[:-1], landing)
     table = streams.run_visitor_stream(spark, landing, AS_OF, root)
     want = reports.visitor_table(spark, d, AS_OF)

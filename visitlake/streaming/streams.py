@@ -66,11 +66,15 @@ def _run(writer, max_batches: int | None) -> None:
 
 
 def run_visitor_stream(spark: SparkSession, landing: str, as_of, root: str | None = None,
-                       max_files_per_trigger: int | None = None, max_batches: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, max_batches: int | None = None,
+                       state_partitions: int | None = None) -> DataFrame:
     """Keep the visitor table current while report files arrive.
 
     Lines are classified and typed row by row; the visitor aggregate is
     Spark's streaming state, partially aggregated on every task.
+    ``state_partitions`` sets how many partitions hold that state; it is fixed
+    in the checkpoint when the stream first starts, so size it to the number
+    of addresses (the session's shuffle partitions are used otherwise).
     """
     out = lake.layer(spark, lake.GOLD, "visitante_stream", root)
     lines = report_line_stream(spark, landing, max_files_per_trigger).select("source_file", "value")
@@ -86,7 +90,13 @@ def run_visitor_stream(spark: SparkSession, landing: str, as_of, root: str | Non
         .foreachBatch(publish)
         .option("checkpointLocation", _checkpoint(spark, "visitante_stream", root))
     )
-    _run(writer, max_batches)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        _run(writer, max_batches)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     return spark.read.parquet(out)
 
 
