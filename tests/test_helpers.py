@@ -88,3 +88,22 @@ def test_join_small_broadcasts_under_bound_and_releases(spark):
         small_side = joins._scopes[-1][0]
         assert small_side.storageLevel != StorageLevel.NONE
     assert small_side.storageLevel == StorageLevel.NONE
+
+
+def test_published_visitor_table_merges_without_shuffling_it(spark, data_root, root):
+    from visitlake.plans import reports
+
+    d = f"{data_root}/sf0.001"
+    first = reports.visitor_upsert(spark, d, root=root, database="t_pub", buckets=4)
+    before = {r.email: tuple(r)[1:] for r in first.collect()}
+    published = spark.table("t_pub.visitante_publicado")
+    new = reports.visitor_table(spark, d)
+    merged = visitors.upsert_visitors(published, new)
+    merged.write.format("noop").mode("overwrite").save()
+    lines = merged._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "visitante_publicado" in line)
+    assert "Exchange" not in lines[scan - 1]
+    again = reports.merge_into_published(spark, published, new.limit(0), root, "t_pub", "visitante_publicado", 4)
+    after = {r.email: tuple(r)[1:] for r in again.collect()}
+    assert set(after) == set(before)
+    assert all(after[e][:3] == before[e][:3] for e in before)

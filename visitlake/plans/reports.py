@@ -111,13 +111,38 @@ def visitor_history_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.history_by_load(v, "fecha_carga")
 
 
-def visitor_upsert(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
-    """Merge the new reports into the published visitor table and replace it."""
+def visitor_upsert(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None,
+                   database: str = "gold", table: str = "visitante_publicado",
+                   buckets: int = 64) -> DataFrame:
+    """Merge the new reports into the previously published visitor table and
+    replace the published table with the result.
+
+    The published table is stored bucketed by address, so the next merge
+    reads it co-located with the join key and only the new summary is
+    shuffled. The first merge starts from the ``visitor_base`` table.
+    """
     base = read_table(spark, tables_dir, "visitor_base")
-    merged = visitors.upsert_visitors(base, visitor_table(spark, tables_dir, as_of))
-    out = lake.layer(spark, lake.GOLD, "visitante_publicado", root)
-    sinks.write_path(merged, out, "parquet")
-    return spark.read.parquet(out)
+    merged = merge_into_published(spark, base, visitor_table(spark, tables_dir, as_of), root, database, table, buckets)
+    return merged
+
+
+def merge_into_published(spark: SparkSession, base: DataFrame, new: DataFrame, root: str | None = None,
+                         database: str = "gold", table: str = "visitante_publicado",
+                         buckets: int = 64) -> DataFrame:
+    """Merge ``new`` into ``base`` and publish the result as a bucketed table.
+
+    The merge is written to a staging table first, because a table cannot be
+    replaced while it is being read; the staged result then replaces the
+    published table. Returns the published table.
+    """
+    from visitlake.sources import catalog
+
+    catalog.ensure_database(spark, database, lake.lake_root(spark, root) + "/databases")
+    merged = visitors.upsert_visitors(base, new)
+    staging = f"{table}_nuevo"
+    catalog.publish_bucketed(merged, database, staging, "email", buckets)
+    catalog.publish_bucketed(spark.table(f"{database}.{staging}"), database, table, "email", buckets)
+    return spark.table(f"{database}.{table}")
 
 
 def sql_insert_export(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:

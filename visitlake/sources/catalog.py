@@ -33,6 +33,22 @@ def publish(df: DataFrame, database: str, table: str, fmt: str = "parquet") -> N
     df.write.format(fmt).mode("overwrite").saveAsTable(f"{_quote(database)}.{_quote(table)}")
 
 
+def publish_bucketed(df: DataFrame, database: str, table: str, key: str, buckets: int,
+                     fmt: str = "parquet") -> None:
+    """Replace ``database.table`` with ``df`` bucketed and sorted by ``key``.
+
+    Later joins and aggregations on ``key`` read the table already
+    partitioned, so only the other side of a join is shuffled.
+    """
+    (
+        df.write.format(fmt)
+        .mode("overwrite")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .saveAsTable(f"{_quote(database)}.{_quote(table)}")
+    )
+
+
 def in_database(spark: SparkSession, database: str, sql: str) -> DataFrame:
     """Run ``sql`` with ``database`` as current database, then restore the old one.
 
