@@ -135,3 +135,12 @@ def test_incremental_visitor_table_and_snapshots(spark, data_root, root):
     want = visitors.visitor_summary(v, chosen)
     assert {r.fecha_version for r in snap} == {chosen}
     assert sorted(tuple(r)[1:] for r in snap) == sorted(map(tuple, want.collect()))
+
+
+def test_bounded_run_stops_when_nothing_is_left(spark, data_root, root, tmp_path):
+    files = _render(data_root, "sf0.001", str(tmp_path / "rendered"))
+    landing = str(tmp_path / "landing")
+    _move(files, landing)
+    table = streams.run_visitor_stream(spark, landing, AS_OF, root, max_files_per_trigger=1, max_batches=50)
+    want = reports.visitor_table(spark, f"{data_root}/sf0.001", AS_OF)
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, want.collect()))

@@ -23,6 +23,7 @@ from visitlake.plans import medallion
 from visitlake.plans.reports import DEFAULT_AS_OF, delivery_date
 from visitlake.sources import sinks
 from visitlake.sources.readers import number_lines, read_table
+from visitlake.streaming.triggers import run_available
 
 
 def _text_stream(spark: SparkSession, landing: str, clean_source: str = "off", archive_dir: str | None = None,
@@ -85,18 +86,7 @@ def ingest_reports(
 
     stream = _text_stream(spark, landing, clean_source, archive_dir, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", ckpt)
-    if max_batches:
-        query = writer.trigger(processingTime="0 seconds").start()
-        done = 0
-        while query.isActive and done < max_batches:
-            query.awaitTermination(0.2)
-            progress = query.lastProgress
-            done = progress["batchId"] + 1 if progress else 0
-        if query.exception() is not None:
-            raise query.exception()
-        query.stop()
-    else:
-        writer.trigger(availableNow=True).start().awaitTermination()
+    run_available(writer, max_batches)
     return medallion.silver_visits(spark, root)
 
 

@@ -26,6 +26,7 @@ from visitlake.operators import cleaning, quality, validation, visitors
 from visitlake.operators.joins import released_after
 from visitlake.plans.incremental import numbered_batch
 from visitlake.sources import sinks
+from visitlake.streaming.triggers import run_available
 
 VISIT_ROW_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in REPORT_COLUMNS + ["source_file"]]
@@ -50,21 +51,6 @@ def report_line_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     )
 
 
-def _run(writer, max_batches: int | None) -> None:
-    if not max_batches:
-        writer.trigger(availableNow=True).start().awaitTermination()
-        return
-    query = writer.trigger(processingTime="0 seconds").start()
-    done = 0
-    while query.isActive and done < max_batches:
-        query.awaitTermination(0.2)
-        progress = query.lastProgress
-        done = progress["batchId"] + 1 if progress else 0
-    if query.exception() is not None:
-        raise query.exception()
-    query.stop()
-
-
 def run_visitor_stream(spark: SparkSession, landing: str, as_of, root: str | None = None,
                        max_files_per_trigger: int | None = None, max_batches: int | None = None,
                        state_partitions: int | None = None) -> DataFrame:
@@ -94,7 +80,7 @@ def run_visitor_stream(spark: SparkSession, landing: str, as_of, root: str | Non
     if state_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
-        _run(writer, max_batches)
+        run_available(writer, max_batches)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     return spark.read.parquet(out)
@@ -122,7 +108,7 @@ def run_load_audit_stream(spark: SparkSession, landing: str, root: str | None =
         .writeStream.foreachBatch(audit)
         .option("checkpointLocation", _checkpoint(spark, "bitacora_stream", root))
     )
-    _run(writer, max_batches)
+    run_available(writer, max_batches)
     stored = spark.read.parquet(out)
     return stored.select(
         F.col("load_id").cast("bigint"), "load_date", "source_file", "filas_leidas", "filas_aceptadas",
@@ -149,5 +135,5 @@ def run_error_table_stream(spark: SparkSession, landing: str, root: str | None =
         .option("path", out)
         .option("checkpointLocation", _checkpoint(spark, "errores_stream", root))
     )
-    _run(writer, max_batches)
+    run_available(writer, max_batches)
     return spark.read.parquet(out)
