@@ -144,3 +144,20 @@ def test_bounded_run_stops_when_nothing_is_left(spark, data_root, root, tmp_path
     table = streams.run_visitor_stream(spark, landing, AS_OF, root, max_files_per_trigger=1, max_batches=50)
     want = reports.visitor_table(spark, f"{data_root}/sf0.001", AS_OF)
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_ingest_can_archive_loaded_files(spark, data_root, root, tmp_path):
+    files = _render(data_root, "sf0.001", str(tmp_path / "rendered"))
+    landing = str(tmp_path / "landing")
+    archive = str(tmp_path / "archivo")
+    layout = reports.layout_columns(spark, f"{data_root}/sf0.001")
+    kw = dict(layout_columns=layout, as_of=AS_OF, load_date=AS_OF, clean_source="archive", archive_dir=archive)
+    _move(files[:1], landing)
+    incremental.ingest_reports(spark, landing, root, **kw)
+    _move(files[1:], landing)
+    incremental.ingest_reports(spark, landing, root, **kw)
+    incremental.ingest_reports(spark, landing, root, **kw)
+    archived = [f for _, _, fs in os.walk(archive) for f in fs]
+    assert os.path.basename(files[0]) in archived
+    audit = medallion.audit_log(spark, root)
+    assert audit.select("source_file").distinct().count() == len(files) == audit.count()
