@@ -161,3 +161,10 @@ def test_ingest_can_archive_loaded_files(spark, data_root, root, tmp_path):
     assert os.path.basename(files[0]) in archived
     audit = medallion.audit_log(spark, root)
     assert audit.select("source_file").distinct().count() == len(files) == audit.count()
+
+
+def test_clean_report_files_equals_clean_visits_of_the_table(spark, data_root, root, tmp_path):
+    _render(data_root, "sf0.001", str(tmp_path / "rendered"))
+    got = reports.clean_report_files(spark, str(tmp_path / "rendered"), root).collect()
+    want = reports.visits(spark, f"{data_root}/sf0.001").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from visitlake import lake
 from visitlake.operators import cleaning, control, logs, quality, stats, validation, visitors
 from visitlake.sources import sinks
-from visitlake.sources.readers import read_table
+from visitlake.sources.readers import read_report_lines, read_table
 
 # Reference date used when a run passes none: the close of the February 2025
 # reporting period.
@@ -61,6 +61,18 @@ def clean_visits(spark: SparkSession, tables_dir: str, root: str | None = None)
     return stored
 
 
+def clean_report_files(spark: SparkSession, landing: str | list[str], root: str | None = None) -> DataFrame:
+    """Typed visits of report text files read line by line with their file
+    names, stored in the silver layer as Parquet with a CSV copy; returns the
+    stored Parquet read back."""
+    out = lake.layer(spark, lake.SILVER, "visitas_archivos", root)
+    typed = cleaning.clean_visits(read_report_lines(spark, landing))
+    sinks.write_path(typed, out, "parquet")
+    stored = spark.read.parquet(out)
+    sinks.write_csv(stored, out + "_csv", header=True)
+    return stored
+
+
 def clean_visits_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_visits_compat(report_lines(spark, tables_dir))
 
