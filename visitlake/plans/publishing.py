@@ -140,3 +140,17 @@ def describe_published(spark: SparkSession, tables_dir: str, database: str = PRE
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def publish_jdbc(spark: SparkSession, tables_dir: str, url: str, table: str = "visitante",
+                 properties: dict[str, str] | None = None, as_of=reports.DEFAULT_AS_OF,
+                 partitions: int = 8) -> DataFrame:
+    """Replace the database table ``table`` at the JDBC ``url`` with the
+    visitor table and return the database table read back.
+
+    The write truncates and refills the table, so running it twice leaves one
+    copy of each row; ``partitions`` caps the concurrent connections.
+    """
+    visitors = reports.visitor_table(spark, tables_dir, as_of)
+    sinks.write_jdbc(visitors, url, table, "overwrite", properties, partitions=partitions)
+    return spark.read.jdbc(url, table, properties=properties or {})
