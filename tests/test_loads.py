@@ -168,3 +168,19 @@ def test_clean_report_files_equals_clean_visits_of_the_table(spark, data_root, r
     got = reports.clean_report_files(spark, str(tmp_path / "rendered"), root).collect()
     want = reports.visits(spark, f"{data_root}/sf0.001").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_compacted_partials_give_the_same_visitor_table(spark, data_root, root):
+    d = f"{data_root}/sf0.01"
+    lines = reports.report_lines(spark, d).withColumn("d", reports.delivery_date())
+    days = sorted(r.d for r in lines.select("d").distinct().collect())
+    layout = reports.layout_columns(spark, d)
+    for i, day in enumerate(days):
+        if i == 1:
+            medallion.compact_partials(spark, 0, root)
+        medallion.run_load(spark, lines.where(F.col("d") == day).drop("d"), i, AS_OF, AS_OF, layout, root)
+    later = spark.read.parquet(medallion.paths(spark, root)["partials"]).where("load_id > 0").count()
+    assert later > 0
+    got = medallion.visitor_table_from_partials(spark, AS_OF, root)
+    full = medallion.run_load(spark, lines.drop("d"), 99, AS_OF, AS_OF, layout, root + "_full")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))

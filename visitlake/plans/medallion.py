@@ -41,6 +41,7 @@ def paths(spark: SparkSession, root: str | None = None) -> dict[str, str]:
         "bronze": f"{base}/bronze/lineas",
         "validated": f"{base}/silver/lineas_validadas",
         "partials": f"{base}/silver/parciales",
+        "compacted": f"{base}/silver/parciales_compactados",
         "visitors": f"{base}/gold/visitante",
         "statistics": f"{base}/gold/estadistica",
         "errors": f"{base}/gold/errores",
@@ -153,11 +154,55 @@ def _run_load(spark, lines, load_id, load_date, as_of, layout_columns, root, ded
 
     sinks.write_backup(bronze, p["backup"], load_date)
 
-    table = visitors.roll_up(spark.read.parquet(p["partials"]), as_of)
-    sinks.write_path(table, p["visitors"], "parquet")
+    sinks.write_path(visitor_table_from_partials(spark, as_of, root), p["visitors"], "parquet")
     return spark.read.parquet(p["visitors"])
 
 
+def _partials_after(spark: SparkSession, root: str | None) -> tuple[DataFrame, DataFrame | None]:
+    """Partials still to roll up one by one, and the compacted ones if any."""
+    p = paths(spark, root)
+    partials = _typed_partitions(spark.read.parquet(p["partials"]))
+    if not _exists(spark, p["compacted"]):
+        return partials, None
+    compacted = spark.read.parquet(p["compacted"])
+    through = compacted.agg(F.max("hasta_carga")).first()[0]
+    return partials.where(F.col("load_id") > through), compacted.drop("hasta_carga")
+
+
+def visitor_table_from_partials(spark: SparkSession, as_of, root: str | None = None) -> DataFrame:
+    """The visitor table rolled up from the compacted partials (if any) and
+    the partials of every later load."""
+    partials, compacted = _partials_after(spark, root)
+    cols = visitors.PARTIAL_COLUMNS
+    rows = partials.select(*cols)
+    if compacted is not None:
+        rows = rows.unionByName(compacted.select(*cols))
+    return visitors.roll_up(rows, as_of)
+
+
+def compact_partials(spark: SparkSession, through_load: int, root: str | None = None) -> None:
+    """Fold the per-load partials of loads up to ``through_load`` into one
+    compacted table, so a refresh reads one row per address and month for
+    that history plus the partials of later loads only.
+
+    Older per-load partitions stay where they are but are no longer read.
+    Rerunning a load at or before ``through_load`` needs a new compaction.
+    """
+    partials, compacted = _partials_after(spark, root)
+    rows = partials.where(F.col("load_id") <= through_load).select(*visitors.PARTIAL_COLUMNS)
+    if compacted is not None:
+        rows = rows.unionByName(compacted.select(*visitors.PARTIAL_COLUMNS))
+    folded = rows.groupBy("email", "anio", "mes").agg(
+        F.min("primera").alias("primera"),
+        F.max("ultima").alias("ultima"),
+        F.sum("aperturas").cast("bigint").alias("aperturas"),
+        F.sum("filas").cast("bigint").alias("filas"),
+    )
+    staged = paths(spark, root)["compacted"] + "_nuevo"
+    sinks.write_path(folded.withColumn("hasta_carga", F.lit(through_load).cast("bigint")), staged)
+    sinks.write_path(spark.read.parquet(staged), paths(spark, root)["compacted"])
+
+
 def medallion_load(
     spark: SparkSession,
     tables_dir: str,
