@@ -107,3 +107,23 @@ def test_published_visitor_table_merges_without_shuffling_it(spark, data_root, r
     after = {r.email: tuple(r)[1:] for r in again.collect()}
     assert set(after) == set(before)
     assert all(after[e][:3] == before[e][:3] for e in before)
+
+
+def test_folder_listing_feeds_the_inventory(spark, tmp_path):
+    from visitlake.operators import control
+
+    # Made-up landing folders: report files, an empty file and a leftover.
+    (tmp_path / "raw" / "reenvios").mkdir(parents=True)
+    (tmp_path / "raw" / "report_20250101_000001.txt").write_text("email,jk\n")
+    (tmp_path / "raw" / "reenvios" / "report_20250101_000001.txt").write_text("email,jk\n")
+    (tmp_path / "raw" / "visitas_20250102_000002.csv").write_text("")
+    (tmp_path / "demo").mkdir()
+    (tmp_path / "demo" / "report_20250103_000003.txt.tmp").write_text("x\n")
+    listing = readers.list_files(spark, str(tmp_path))
+    delivered = control.inventory_from_listing(listing, str(tmp_path))
+    names = sorted((r.folder, r.file_name, r.byte_size) for r in delivered.collect())
+    assert ("raw", "report_20250101_000001.txt", 9) in names
+    assert ("raw/reenvios", "report_20250101_000001.txt", 9) in names
+    assert ("demo", "report_20250103_000003.txt.tmp", 2) in names
+    inv = {r.folder: (r.archivos, r.archivos_reporte) for r in control.file_inventory(delivered).collect()}
+    assert inv["raw"] == (1, 1) and inv["raw/reenvios"] == (1, 1) and inv["demo"] == (1, 0)

@@ -201,7 +201,9 @@ def read_commit_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """List files under ``path`` as a table of ``path, length, modificationTime``.
 
-    The listing runs as a Spark scan and never loads file contents.
+    The listing runs as a Spark scan and never loads file contents. The
+    binary-file source skips empty files and names starting with ``_`` or
+    ``.``, so those do not appear.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
