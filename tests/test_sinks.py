@@ -152,3 +152,21 @@ def test_same_report_name_in_two_folders_is_numbered_per_file(spark, tmp_path):
         (tmp_path / folder / "report_20250101_000001.txt").write_text("\n".join(lines) + "\n")
     got = readers.read_report_lines(spark, [str(tmp_path / "raw"), str(tmp_path / "raw" / "reenvios")]).collect()
     assert sorted((r.line_no, r.value) for r in got) == sorted([(i + 1, v) for i, v in enumerate(lines)] * 2)
+
+
+def test_csv_strings_reader_and_table_append(spark, tmp_path):
+    from visitlake.functions.report import REPORT_HEADER
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    # Made-up report file with a quoted comma and an empty field.
+    line = 'a@x.com,ok,,NO,01/02/2025 08:00,-,0,0,-,0,0,-,"1.2.3.4,5.6.7.8",Chrome,Linux'
+    (folder / "visitas_20250201_000001.csv").write_text(",".join(REPORT_HEADER) + "\n" + line + "\n")
+    rows = readers.read_report_csv_strings(spark, str(folder)).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.email, r.badmail, r.ips, r.source_file) == ("a@x.com", None, "1.2.3.4,5.6.7.8", "visitas_20250201_000001.csv")
+    df = spark.createDataFrame([(1, "x")], "k int, v string")
+    sinks.write_table(df, "default.t_append", mode="overwrite")
+    sinks.write_table(df, "default.t_append", mode="append")
+    assert spark.table("default.t_append").count() == 2
