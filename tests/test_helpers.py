@@ -127,3 +127,18 @@ def test_folder_listing_feeds_the_inventory(spark, tmp_path):
     assert ("demo", "report_20250103_000003.txt.tmp", 2) in names
     inv = {r.folder: (r.archivos, r.archivos_reporte) for r in control.file_inventory(delivered).collect()}
     assert inv["raw"] == (1, 1) and inv["raw/reenvios"] == (1, 1) and inv["demo"] == (1, 0)
+
+
+def test_in_database_resolves_names_and_restores_current(spark, tmp_path):
+    from visitlake.sources import catalog
+
+    catalog.ensure_database(spark, "t_db", str(tmp_path))
+    catalog.publish(spark.range(3).withColumnRenamed("id", "a"), "t_db", "x")
+    before = spark.catalog.currentDatabase()
+    df = catalog.in_database(spark, "t_db", "SELECT count(*) AS n FROM x")
+    assert spark.catalog.currentDatabase() == before
+    assert df.first().n == 3
+    listed = {r.table_name: r.es_temporal for r in catalog.list_tables(spark, "t_db").collect()}
+    assert listed == {"x": False}
+    cols = [(r.col_name, r.posicion, r.data_type) for r in catalog.describe_columns(spark, "t_db", "x").collect()]
+    assert cols == [("a", 0, "bigint")]
