@@ -142,3 +142,18 @@ def test_in_database_resolves_names_and_restores_current(spark, tmp_path):
     assert listed == {"x": False}
     cols = [(r.col_name, r.posicion, r.data_type) for r in catalog.describe_columns(spark, "t_db", "x").collect()]
     assert cols == [("a", 0, "bigint")]
+
+
+def test_lake_root_precedence(spark):
+    from visitlake import lake
+
+    assert lake.lake_root(spark, "/data/lake/") == "/data/lake"
+    ckpt = lake.checkpoint_dir(spark)
+    assert ckpt and lake.lake_root(spark).startswith(ckpt.rstrip("/"))
+    spark.conf.set(lake.LAKE_ROOT_SETTING, "/data/other")
+    try:
+        assert lake.lake_root(spark) == "/data/other"
+        assert lake.layer(spark, lake.GOLD, "visitante") == "/data/other/gold/visitante"
+    finally:
+        spark.conf.unset(lake.LAKE_ROOT_SETTING)
+    assert lake.fresh_dir(spark, "x") != lake.fresh_dir(spark, "x")
