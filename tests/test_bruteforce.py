@@ -143,3 +143,20 @@ def test_late_rows_and_opens_before_send(spark, data_root, scale):
     assert got == dict(late)
     got = {(r.source_file, r.line_no): r.minutos_antes for r in reports.opens_before_send(spark, d).collect()}
     assert got == early
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_load_audit(spark, data_root, scale, tmp_path):
+    d = f"{data_root}/{scale}"
+    lines = _lines(data_root, scale)
+    layout = rules.layout(lines)
+    verdicts = rules.validate_records(lines)
+    want = {}
+    for f, info in layout.items():
+        mine = [r for (g, _), r in verdicts.items() if g == f]
+        rejected = sum(1 for r in mine if r)
+        status = "RECHAZADO" if not info["archivo_aceptado"] else ("CON_ERRORES" if rejected else "OK")
+        want[f] = (len(mine), len(mine) - rejected, rejected, status)
+    got = reports.load_audit(spark, d, 5, dt.date(2025, 2, 15), root=str(tmp_path / "lake")).collect()
+    assert {r.source_file: (r.filas_leidas, r.filas_aceptadas, r.filas_rechazadas, r.estado) for r in got} == want
+    assert {(r.load_id, r.load_date) for r in got} == {(5, dt.date(2025, 2, 15))}
