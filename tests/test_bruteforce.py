@@ -160,3 +160,21 @@ def test_load_audit(spark, data_root, scale, tmp_path):
     got = reports.load_audit(spark, d, 5, dt.date(2025, 2, 15), root=str(tmp_path / "lake")).collect()
     assert {r.source_file: (r.filas_leidas, r.filas_aceptadas, r.filas_rechazadas, r.estado) for r in got} == want
     assert {(r.load_id, r.load_date) for r in got} == {(5, dt.date(2025, 2, 15))}
+
+
+def test_error_log_append(spark, data_root, tmp_path):
+    from visitlake.sources import sinks
+
+    d = f"{data_root}/odd"
+    existing = spark.read.parquet(f"{d}/error_log.parquet")
+    log = str(tmp_path / "log")
+    sinks.write_csv(existing, log, header=True)
+    run_at = dt.datetime(2025, 2, 15, 6, 0, 0)
+    got = reports.error_log_with_rejections(spark, log, d, run_at).collect()
+    verdicts = rules.validate_records(_lines(data_root, "odd"))
+    added = [("2025-02-15T06:00:00.000Z", f"{f}:{n}: {','.join(r)}") for (f, n), r in verdicts.items() if r]
+    want = [(r["logged_at"], r["mensaje_error"]) for r in _table(data_root, "odd", "error_log")] + added
+    def key(t):
+        return tuple((x is None, x or "") for x in t)
+
+    assert sorted(map(tuple, got), key=key) == sorted(want, key=key)
