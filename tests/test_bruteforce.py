@@ -174,6 +174,7 @@ def test_error_log_append(spark, data_root, tmp_path):
     verdicts = rules.validate_records(_lines(data_root, "odd"))
     added = [("2025-02-15T06:00:00.000Z", f"{f}:{n}: {','.join(r)}") for (f, n), r in verdicts.items() if r]
     want = [(r["logged_at"], r["mensaje_error"]) for r in _table(data_root, "odd", "error_log")] + added
+
     def key(t):
         return tuple((x is None, x or "") for x in t)
 
