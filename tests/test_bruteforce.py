@@ -179,3 +179,13 @@ def test_error_log_append(spark, data_root, tmp_path):
         return tuple((x is None, x or "") for x in t)
 
     assert sorted(map(tuple, got), key=key) == sorted(want, key=key)
+
+
+def test_backup_job_keeps_every_distinct_line(spark, data_root, tmp_path):
+    from visitlake.plans import medallion
+
+    got = medallion.backup_compressed(spark, f"{data_root}/odd", dt.date(2025, 2, 15), root=str(tmp_path / "lake"))
+    want = sorted(rules.distinct_lines(_lines(data_root, "odd")))
+    rows = got.collect()
+    assert {r.load_date for r in rows} == {dt.date(2025, 2, 15)}
+    assert sorted((r.source_file, r.line_no, r.value) for r in rows) == want
