@@ -119,3 +119,24 @@ def test_compat_cleaning_drops_lines_with_email(spark, data_root):
     assert len(got) == sum(1 for _, _, v in lines if "email" not in v)
     for r in got:
         assert r.email is not None
+
+
+def test_compat_cleaning_matches_rules(spark, data_root):
+    lines = rules.distinct_lines(_lines(data_root, "odd"))
+    want = {}
+    for f, n, v in lines:
+        if "email" in v:
+            continue
+        pieces = v.split(",")
+        row = {}
+        for i, c in enumerate(rules.COLUMNS):
+            p = pieces[i] if i < len(pieces) else None
+            row[c] = rules.report_time(p) if c in rules.DATES else rules.counter(p) if c in rules.COUNTERS else p
+        want[(f, n)] = row
+    got = cleaning.clean_visits_compat(reports.report_lines(spark, f"{data_root}/odd")).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[(r.source_file, r.line_no)]
+        for c in rules.COLUMNS:
+            v = getattr(r, c)
+            assert (_utc(v) if c in rules.DATES else v) == w[c], (r.source_file, r.line_no, c)
