@@ -189,3 +189,28 @@ def test_backup_job_keeps_every_distinct_line(spark, data_root, tmp_path):
     rows = got.collect()
     assert {r.load_date for r in rows} == {dt.date(2025, 2, 15)}
     assert sorted((r.source_file, r.line_no, r.value) for r in rows) == want
+
+
+def test_typed_csv_reader(spark, data_root, tmp_path):
+    from visitlake.functions.report import REPORT_COLUMNS, REPORT_HEADER
+    from visitlake.sources import readers, sinks
+
+    rows = spark.read.parquet(f"{data_root}/odd/visit_rows.parquet")
+    named = rows.select(*[rows[c].alias(h) for c, h in zip(REPORT_COLUMNS, REPORT_HEADER)], "source_file")
+    out = str(tmp_path / "csv")
+    sinks.write_csv(named, out, header=True, partition_by="source_file")
+    got = readers.read_report_csv_typed(spark, out + "/*/*.csv").collect()
+    want = []
+    for r in _table(data_root, "odd", "visit_rows"):
+        want.append(tuple(
+            rules.report_time(r[c]) if c in rules.DATES else rules.counter(r[c]) if c in rules.COUNTERS else r[c]
+            for c in rules.COLUMNS[:11]
+        ))
+
+    def norm(row):
+        return tuple(v.replace(tzinfo=dt.timezone.utc) if isinstance(v, dt.datetime) else v for v in row)
+
+    def key(t):
+        return tuple((x is None, str(x)) for x in t)
+
+    assert sorted((norm(tuple(r)) for r in got), key=key) == sorted(want, key=key)
