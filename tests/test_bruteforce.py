@@ -214,3 +214,22 @@ def test_typed_csv_reader(spark, data_root, tmp_path):
         return tuple((x is None, str(x)) for x in t)
 
     assert sorted((norm(tuple(r)) for r in got), key=key) == sorted(want, key=key)
+
+
+def test_statistics_table_equals_report_rows(spark, data_root, tmp_path):
+    from visitlake.functions.report import REPORT_COLUMNS, REPORT_HEADER
+    from visitlake.plans import publishing
+    from visitlake.sources import sinks
+
+    rows = spark.read.parquet(f"{data_root}/odd/visit_rows.parquet")
+    named = rows.select(*[rows[c].alias(h) for c, h in zip(REPORT_COLUMNS, REPORT_HEADER)], "source_file")
+    out = str(tmp_path / "csv")
+    sinks.write_csv(named, out, header=True, partition_by="source_file")
+    table = publishing.load_statistics(spark, out, "t_estadisticas", "estadistica", str(tmp_path / "st"), str(tmp_path))
+    assert table.columns == publishing.sanitize_names(REPORT_HEADER)
+    want = [tuple(r[c] for c in REPORT_COLUMNS) for r in _table(data_root, "odd", "visit_rows")]
+
+    def key(t):
+        return tuple((x is None, x or "") for x in t)
+
+    assert sorted(map(tuple, table.collect()), key=key) == sorted(want, key=key)
