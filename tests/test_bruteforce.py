@@ -233,3 +233,27 @@ def test_statistics_table_equals_report_rows(spark, data_root, tmp_path):
         return tuple((x is None, x or "") for x in t)
 
     assert sorted(map(tuple, table.collect()), key=key) == sorted(want, key=key)
+
+
+def test_stage_and_promote_is_idempotent(spark, data_root, tmp_path):
+    from visitlake.functions.report import REPORT_COLUMNS, REPORT_HEADER
+    from visitlake.plans import publishing
+    from visitlake.sources import sinks
+
+    rows = spark.read.parquet(f"{data_root}/odd/visit_rows.parquet")
+    named = rows.select(*[rows[c].alias(h) for c, h in zip(REPORT_COLUMNS, REPORT_HEADER)], "source_file")
+    out = str(tmp_path / "csv")
+    sinks.write_csv(named, out, header=True, partition_by="source_file")
+    publishing.stage_and_promote(spark, out, 1, database="t_staging", location_root=str(tmp_path))
+    target = publishing.stage_and_promote(spark, out, 1, database="t_staging", location_root=str(tmp_path))
+    got = [tuple(r[c] for c in REPORT_COLUMNS) for r in target.collect()]
+    want = [
+        tuple(r[c] for c in REPORT_COLUMNS)
+        for r in _table(data_root, "odd", "visit_rows")
+        if r["email"] is None or r["email"].strip(" ").lower() != "email"
+    ]
+
+    def key(t):
+        return tuple((x is None, x or "") for x in t)
+
+    assert sorted(got, key=key) == sorted(want, key=key)
