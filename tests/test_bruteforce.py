@@ -257,3 +257,19 @@ def test_stage_and_promote_is_idempotent(spark, data_root, tmp_path):
         return tuple((x is None, x or "") for x in t)
 
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_format_conversion_is_exact_on_report_rows(spark, data_root, tmp_path):
+    from visitlake.plans import publishing
+    from visitlake.sources import sinks
+
+    rows = spark.read.parquet(f"{data_root}/odd/visit_rows.parquet")
+    sinks.write_csv(rows, str(tmp_path / "in"), header=True)
+    publishing.convert(spark, str(tmp_path / "in"), "csv", str(tmp_path / "pq"), "parquet", schema=rows.schema)
+    back = publishing.convert(spark, str(tmp_path / "pq"), "parquet", str(tmp_path / "out"), "csv")
+    want = [tuple(r.values()) for r in _table(data_root, "odd", "visit_rows")]
+
+    def key(t):
+        return tuple((x is None, x or "") for x in t)
+
+    assert sorted(map(tuple, back.collect()), key=key) == sorted(want, key=key)
