@@ -25,8 +25,8 @@ def _with(value: Column, use) -> Column:
 
 
 def chunks(text: Column, long_line: int = LONG_LINE, rolling: int = ROLLING_LINES, mean_lines: int = MEAN_LINES) -> Column:
-    """The text's chunks in order, each with its line breaks; joined they give
-    the text again. A null text has none, an empty one has one empty chunk."""
+    """The text's chunks in order; joined by line breaks they give the text again.
+    A null text has none, an empty one has one empty chunk."""
 
     def ends(lines: Column) -> Column:
         """Indexes of the lines that end a chunk."""
@@ -45,8 +45,7 @@ def chunks(text: Column, long_line: int = LONG_LINE, rolling: int = ROLLING_LINE
             start = F.coalesce(F.get(all_ends, at - 1) + 1, F.lit(0))
             one = F.get(lines, end)
             many = F.array_join(F.transform(F.sequence(start, end), lambda i: F.get(lines, i)), "\n")
-            body = F.when(start == end, one).otherwise(many)
-            return F.when(end == F.size(lines) - 1, body).otherwise(F.concat(body, F.lit("\n")))
+            return F.when(start == end, one).otherwise(many)
 
         return _with(ends(lines), lambda found: F.transform(found, lambda end, at: joined(end, at, found)))
 
@@ -63,7 +62,7 @@ def _places(docs: DataFrame) -> DataFrame:
 def repeats(docs: DataFrame) -> DataFrame:
     """Places ``_doc_id, _doc_key, _at`` of chunks that stand at an earlier place
     too, earlier by doc_id and then by position."""
-    places = _places(docs).where(F.length("_chunk") > 1).withColumn("_hash", F.xxhash64("_chunk"))
+    places = _places(docs).where("_chunk <> ''").withColumn("_hash", F.xxhash64("_chunk"))
     place = F.struct("_doc_id", "_doc_key", "_at")
     often = places.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash")
     shared = places.join(often, "_hash", "left_semi")
@@ -85,23 +84,18 @@ def drop_repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
 
     def kept(parts: Column) -> Column:
         """The text without runs of repeats that are long enough."""
-        # Each run is told by where it starts; its length is summed over its chunks.
-        flags = F.transform(parts, lambda _, at: F.array_contains(F.col("_repeats"), at))
+        repeated = lambda at: F.array_contains(F.col("_repeats"), at)
 
-        def without(flag: Column) -> Column:
-            begins = F.filter(F.sequence(F.lit(0), F.size(parts)),
-                              lambda at: (at == 0) | (F.coalesce(F.get(flag, at), F.lit(False)) != F.get(flag, at - 1))
-                              | (at == F.size(parts)))
+        def joined(begins: Column) -> Column:
+            def run(start: Column, at: Column) -> Column:
+                end = F.coalesce(F.get(begins, at + 1), F.size(parts)) - 1
+                body = F.array_join(F.transform(F.sequence(start, end), lambda i: F.get(parts, i)), "\n")
+                return F.when(~repeated(start) | (F.length(body) < min_chars), body)
 
-            def run(start: Column, at: Column, all_begins: Column) -> Column:
-                body = F.array_join(F.transform(F.sequence(start, F.get(all_begins, at + 1) - 1),
-                                                lambda i: F.get(parts, i)), "")
-                return F.when(F.get(flag, start) & (F.length(body) >= min_chars), F.lit("")).otherwise(body)
+            return F.array_join(F.transform(begins, run), "\n")  # skips the nulls of removed runs
 
-            return _with(begins, lambda b: F.array_join(F.transform(
-                F.filter(b, lambda start: start < F.size(parts)), lambda start, at: run(start, at, b)), ""))
-
-        return _with(flags, without)
+        begins = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda at: (at == 0) | (repeated(at) != repeated(at - 1)))
+        return _with(begins, joined)
 
     text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(_with(chunks(F.col("text")), kept))
     return (joined.withColumn("_kept", text)

@@ -158,7 +158,7 @@ class SpanModel:
         return base, sorted(base + more)
 
 
-def fit(texts: list[str], steps: int = 150) -> SpanModel:
+def fit(texts: list[str], steps: int = 400) -> SpanModel:
     """Maximum conditional likelihood over all cuts of each run, with a ridge
     penalty, by Adam. Runs that hold a failed match are left out."""
     runs: dict[tuple, list] = {}
@@ -177,7 +177,7 @@ def fit(texts: list[str], steps: int = 150) -> SpanModel:
     weights = np.zeros((len(KINDS), N_FEATURES))
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        slope = 0.1 * weights
+        slope = 0.01 * weights
         for (n, _, _), (times, segments, seen, truth) in runs.items():
             scores = np.exp(np.clip(seen @ weights.T, -30, 30))
             total = scores.sum(1)
@@ -197,7 +197,7 @@ def fit(texts: list[str], steps: int = 150) -> SpanModel:
             for i, s in enumerate(segments):
                 if s in truth:
                     share[i, truth[s]] -= 1
-            slope += times * share.T @ seen
+            slope += (1 + np.log(times)) * share.T @ seen  # rare shapes count too
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         weights = weights - 0.1 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     return SpanModel(weights)

@@ -118,7 +118,7 @@ def linked_pairs(prints: DataFrame, distance: int = DISTANCE, block: int = BLOCK
             a, b = [], []
             for nodes, own in zip(pdf["nodes"], pdf["prints"]):
                 if len(own) == 2:
-                    links = [(0, 1)] if (int(own[0]) ^ int(own[1])).bit_count() <= distance else []
+                    links = [(0, 1)] if ((int(own[0]) ^ int(own[1])) & (1 << 64) - 1).bit_count() <= distance else []
                 else:
                     links = spanning_links(np.asarray(own, np.int64).view(np.uint64), distance)
                 a += [nodes[i] for i, _ in links]

@@ -1,6 +1,6 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-Each n-gram of 3 to 6 characters is a feature, present or absent, scaled by its
+Each n-gram of 4, 6, 8 or 10 characters is a feature, present or absent, scaled by its
 naive Bayes log-count ratio: how much more often toxic texts hold it than clean
 ones. A logistic regression over the scaled features gives the score.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from visitlake.llm.codepoints import grams, joined
 from visitlake.llm.storage import bounded_batches, store
 
-SIZES = (3, 4, 5, 6)
+SIZES = (4, 6, 8, 10)
 BITS = 20
 FEATURES = 20_000
 TRAIN_ROWS = 20_000
@@ -65,7 +65,7 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"feature": some, "clean": total[0][some], "toxic": total[1][some]})
 
 
-def _descend(row: np.ndarray, x_id: np.ndarray, x: np.ndarray, y: np.ndarray, width: int, steps: int = 300) -> tuple[np.ndarray, float]:
+def _descend(row: np.ndarray, x_id: np.ndarray, x: np.ndarray, y: np.ndarray, width: int, steps: int = 200) -> tuple[np.ndarray, float]:
     """Logistic regression with a small ridge penalty, by Adam on all rows."""
     w, n = np.zeros(width + 1), len(y)
     first, second = np.zeros(width + 1), np.zeros(width + 1)
@@ -73,7 +73,7 @@ def _descend(row: np.ndarray, x_id: np.ndarray, x: np.ndarray, y: np.ndarray, wi
         z = np.bincount(row, w[x_id] * x, minlength=n) + w[width]
         off = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - y
         slope = np.append(np.bincount(x_id, off[row] * x, minlength=width), off.sum()) / n
-        slope[:width] += 1e-5 * w[:width]
+        slope[:width] += 1e-3 * w[:width]
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         w -= 0.05 * first / (1 - 0.9**t) / (np.sqrt(second / (1 - 0.99**t)) + 1e-8)
     return w[:width], w[width]
