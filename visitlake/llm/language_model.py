@@ -27,9 +27,12 @@ STATES = 6
 SYMBOLS = 2048
 CLASSES = 64
 ROUNDS = 4
-# Words whose counts every task holds; other words are looked up by a join.
-KNOWN_WORDS = 50_000
+# Words that make up at least one in so many tokens are held by every task, so
+# there are at most as many; other words are looked up by a join.
+KNOWN_SHARE = 200_000
 BLOCK = 128
+# About so many texts are looked at for the first guess of the states.
+FIRST_TEXTS = 300
 COUNTED_WORDS = 400_000
 
 
@@ -147,12 +150,28 @@ class HiddenMarkovModel:
         return weight[-1][first].sum(0), moves * self.move, emitted
 
 
+def _unlike(texts: list[np.ndarray], size: int, states: int) -> np.ndarray:
+    """Symbol counts of ``states`` texts that are as unlike each other as can be,
+    each next one being the farthest from those before it."""
+    shares = np.array([np.sqrt(np.bincount(t, minlength=size) / len(t)) for t in texts])
+    order = [int(np.argmax([len(t) for t in texts]))]
+    near = shares @ shares[order[0]]
+    while len(order) < states:
+        order.append(int(np.argmin(near)))
+        near = np.maximum(near, shares @ shares[order[-1]])
+    return shares[order].T ** 2
+
+
 def _fit(symbols: DataFrame, counts: np.ndarray, states: int, rounds: int) -> HiddenMarkovModel:
-    """Baum-Welch over ``symbols(symbols)``; ``counts`` are the symbols' totals."""
-    rng = np.random.default_rng(5)
+    """Baum-Welch over ``symbols(symbols)``; ``counts`` are the symbols' totals. The
+    states begin as the words of a few unlike texts, and tend to last."""
     share = lambda a, axis=None: a / a.sum(axis, keepdims=axis is not None)
-    model = HiddenMarkovModel(share(np.ones(states)), share(rng.uniform(0.5, 1.5, (states, states)), 1),
-                              share((counts[:, None] + 0.5) * rng.uniform(0.5, 1.5, (len(counts), states)), 0))
+    usual = share(counts + 0.5)[:, None]
+    long = symbols.where(F.length("symbols") >= 2 * BLOCK)
+    first = [np.frombuffer(r["symbols"], np.uint16) for r in
+             long.where(F.pmod(F.xxhash64("symbols"), F.lit(max(1, long.count()))) < FIRST_TEXTS).limit(2 * FIRST_TEXTS).collect()]
+    emit = 0.5 * usual + 0.5 * _unlike(first, len(counts), states) if first else np.repeat(usual, states, 1)
+    model = HiddenMarkovModel(share(np.ones(states)), share(np.eye(states) * 9 * states + 1, 1), emit)
     cuts = np.cumsum([states, states * states])
 
     for _ in range(rounds):
@@ -185,7 +204,8 @@ def score_texts(docs: DataFrame, learn: Column, states: int = STATES, rounds: in
     counts = store(count_words(docs.where(learn)), "lm-words")
     size = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     distinct, total = size[0], size[1]
-    known = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()]
+    known = [(bytes(r["word"]), r["n"]) for r in counts.where(F.col("n") * KNOWN_SHARE >= total).collect()]
+    known.sort(key=lambda own: (-own[1], own[0]))
     symbol = {word: i for i, (word, _) in enumerate(known[:SYMBOLS])}
     symbol.setdefault(b"", len(symbol))
     count_of = dict(known)
@@ -206,25 +226,31 @@ def score_texts(docs: DataFrame, learn: Column, states: int = STATES, rounds: in
     schema = ("row long, doc_id string, held_out boolean, n_tokens long, n_known long, base double, shares double, "
               "symbols binary, rare array<binary>")
 
+    if b"" not in count_of:  # nothing was learned from
+        known.append((b"", 0))
+    place = {word: i for i, (word, _) in enumerate(known)}
+    seen = np.array([n for _, n in known], float)
+    own_class = np.array([word_class(word) for word, _ in known])
+    code = np.array([symbol.get(word, len(symbol) + c) for (word, _), c in zip(known, own_class)], np.uint16)
+    base = np.log10((seen + 1) / base_size)
+    share = np.where(code < len(symbol), 0.0, np.log10((seen + 1) / class_size[own_class]))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain = {w: (s, count_of.get(w, 0), np.log10((count_of.get(w, 0) + 1) / base_size), 0.0) for w, s in symbol.items()}
-        for w, c in known:
-            if w not in plain:
-                own = word_class(w)
-                plain[w] = (len(symbol) + own, c, np.log10((c + 1) / base_size), np.log10((c + 1) / class_size[own]))
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             out = []
             for doc_id, text, out_of in zip(*(c.to_pylist() for c in batch.columns)):
-                words = tokens(text) + [b""]
-                found = [plain.get(w) for w in words]
-                rare = [w for w, f in zip(words, found) if f is None]
-                codes = [f[0] if f else len(symbol) + word_class(w) for w, f in zip(words, found)]
-                found = [f for f in found if f]
-                out.append((row, doc_id, out_of, len(words), sum(f[1] > 0 for f in found), sum(f[2] for f in found),
-                            sum(f[3] for f in found), np.array(codes, np.uint16).tobytes(), rare))
+                words = tokens(text)
+                words.append(b"")
+                at = np.array([place.get(w, -1) for w in words])
+                codes, unknown = code[at], np.flatnonzero(at < 0)
+                rare = [words[i] for i in unknown.tolist()]
+                codes[unknown] = [len(symbol) + word_class(w) for w in rare]
+                at = at[at >= 0]
+                out.append((row, doc_id, out_of, len(words), int((seen[at] > 0).sum()), base[at].sum(), share[at].sum(), codes.tobytes(), rare))
                 row += 1
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*out), types)], names) if out else None
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*out), types)], names)
 
     names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "shares", "symbols", "rare"]
     types = [pa.int64(), pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary())]

@@ -105,14 +105,14 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityModel:
     """Fit on ``labels(doc_id, label 0/1)`` and the texts of ``docs``.
 
-    At most ``rows`` labelled rows are used, chosen by a hash of their id, so the
-    labels can be sent to all tasks and the features fit the caller. Rows with a
+    About ``rows`` labelled rows are used if there are more, chosen by a hash of
+    their id, so the labels can be sent to all tasks and the features fit the caller. Rows with a
     null id or label are left out. Without both labels present every text scores
     the share of toxic labels, 0 if there are none."""
     spark = docs.sparkSession
     bounded_batches(spark)
-    chosen = (labels.where("doc_id is not null and label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    usable = labels.where("doc_id is not null and label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, usable.count()))) < rows)
     texts = store(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                   .select("label", "text").repartition(8), "toxicity-train")
     n = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
