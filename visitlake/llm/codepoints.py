@@ -21,5 +21,4 @@ def grams(points: np.ndarray, size: int, begun: np.ndarray | None = None, have:
     for i in range(have, size):
         out *= np.uint64(0x9E3779B97F4A7C15)
         out += points[i : i + n]
-        out ^= out >> np.uint64(29)
     return out

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from visitlake.llm.storage import bounded_batches
 
 SPACE = "▁"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 # A run of letters, or of other characters, with the spaces before it. Line
 # breaks are words of their own. MIXED finds pieces that such a cut would break.
 _DIGITS = r"\d_²³¹¼½¾⁰-₉"
@@ -105,7 +105,7 @@ class PieceCodec:
     def _fit(self, left: str, right: str) -> bool:
         known = self._fits.get((left, right))
         if known is None:
-            if len(self._fits) > 4 * CACHED_WORDS:
+            if len(self._fits) > 2 * CACHED_WORDS:
                 self._fits.clear()
             known = self._fits[left, right] = self.merge(left + right) == [left, right]
         return known

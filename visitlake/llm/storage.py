@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from visitlake.lake import checkpoint_dir
 
 # Rows of text handed to a Python worker at a time.
-TEXT_ROWS = 512
+TEXT_ROWS = 128
 
 
 def shared_dir(spark: SparkSession) -> str:

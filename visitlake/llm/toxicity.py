@@ -7,7 +7,7 @@ ones. A logistic regression over the scaled features gives the score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ FEATURES = 20_000
 TRAIN_ROWS = 20_000
 
 
-def _present(texts: pd.Series) -> tuple[np.ndarray, list[np.ndarray]]:
+def _present(texts: Iterable[str | None]) -> tuple[np.ndarray, list[np.ndarray]]:
     """The text number of each position, and each size's hashed n-grams from
     there. Texts are lower-cased, with one space between words and at both ends;
     nulls count as empty."""
@@ -55,12 +55,10 @@ def _pairs(owner: np.ndarray, found: list[np.ndarray], slot: np.ndarray | None =
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """In how many clean and toxic texts each hashed n-gram occurs, per task."""
-    total = np.zeros((2, 2**BITS), np.int64)
+    total = np.zeros((2, 2**BITS), np.int32)
     for pdf in batches:
-        row, feature = _pairs(*_present(pdf["text"]))
-        toxic = pdf["label"].to_numpy()[row]
-        for label in (0, 1):
-            total[label] += np.bincount(feature[toxic == label], minlength=2**BITS)
+        for text, label in zip(pdf["text"], pdf["label"]):
+            total[label][np.unique(np.concatenate(_present([text])[1]))] += 1
     some = np.flatnonzero(total.sum(0) > 1)
     yield pd.DataFrame({"feature": some, "clean": total[0][some], "toxic": total[1][some]})
 
