@@ -63,18 +63,31 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"feature": some, "clean": total[0][some], "toxic": total[1][some]})
 
 
-def _descend(row: np.ndarray, x_id: np.ndarray, x: np.ndarray, y: np.ndarray, width: int, steps: int = 200) -> tuple[np.ndarray, float]:
-    """Logistic regression with a small ridge penalty, by Adam on all rows."""
-    w, n = np.zeros(width + 1), len(y)
+def _descend(texts: list[np.ndarray], ratio: np.ndarray, y: np.ndarray, steps: int = 200) -> tuple[np.ndarray, float]:
+    """Logistic regression with a small ridge penalty, by Adam on all texts, each
+    given as its features. Returns weights by feature and the bias."""
+    width = len(ratio)
+    # Some texts at a time, so that no array grows with the training set.
+    parts = []
+    for at in range(0, len(texts), 1000):
+        own = texts[at : at + 1000]
+        sizes = np.array([len(t) for t in own])
+        parts.append((np.concatenate(own), sizes, np.repeat(np.arange(len(own), dtype=np.int32), sizes), y[at : at + 1000]))
+    w = np.zeros(width + 1)
     first, second = np.zeros(width + 1), np.zeros(width + 1)
     for t in range(1, steps + 1):
-        z = np.bincount(row, w[x_id] * x, minlength=n) + w[width]
-        off = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - y
-        slope = np.append(np.bincount(x_id, off[row] * x, minlength=width), off.sum()) / n
+        scaled, slope = w[:width] * ratio, np.zeros(width + 1)
+        for ids, sizes, row, truth in parts:
+            z = np.bincount(row, scaled[ids], minlength=len(sizes)) + w[width]
+            off = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - truth
+            slope[:width] += np.bincount(ids, off[row], minlength=width)
+            slope[width] += off.sum()
+        slope[:width] *= ratio
+        slope /= len(texts)
         slope[:width] += 1e-3 * w[:width]
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         w -= 0.05 * first / (1 - 0.9**t) / (np.sqrt(second / (1 - 0.99**t)) + 1e-8)
-    return w[:width], w[width]
+    return w[:width] * ratio, float(w[width])
 
 
 class ToxicityModel:
@@ -139,7 +152,5 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Toxicit
             yield pd.DataFrame({"label": pdf["label"], "features": own})
 
     seen = texts.mapInPandas(features, "label int, features binary").toPandas()
-    ids = [np.frombuffer(b, np.int32) for b in seen["features"]]
-    row, x_id = np.repeat(np.arange(len(ids)), [len(i) for i in ids]), np.concatenate(ids)
-    weights, bias = _descend(row, x_id, ratio[x_id], seen["label"].to_numpy(), len(best))
-    return ToxicityModel(slot, weights * ratio, float(bias))
+    weights, bias = _descend([np.frombuffer(b, np.int32) for b in seen["features"]], ratio, seen["label"].to_numpy())
+    return ToxicityModel(slot, weights, bias)
