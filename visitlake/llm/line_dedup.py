@@ -4,8 +4,8 @@ The lines of a text are joined to chunks whose ends depend only on the lines
 beside them: a rolling hash over the last lines ends a chunk, and so does a line
 long enough to be a passage of its own. A passage inserted into another document
 is therefore cut the same way there, whatever stands before it. Chunks with
-equal hashes in several places are compared byte by byte; all but the first
-copy, by doc_id, are repeats. Neighbouring repeats that reach ``min_chars``
+equal hashes in several places, of one document or more, are compared byte by
+byte; all but the first copy, by doc_id and position, are repeats. Neighbouring repeats that reach ``min_chars``
 characters together are removed, so short common lines stay.
 """
 
