@@ -70,24 +70,15 @@ def test_upsert_merges_base_and_new(spark):
     assert again == got
 
 
-def test_join_small_broadcasts_under_bound_and_releases(spark):
-    from pyspark import StorageLevel
-
+def test_join_small_sees_new_rows_and_broadcasts(spark, tmp_path):
     from visitlake.operators import joins
 
-    big = spark.range(5000).withColumn("k", F.col("id") % 50)
-    small = spark.range(50).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
-    with joins.released_after():
-        small_side = None
-        under = joins.join_small(big, small, "k", "left", max_rows=100)
-        plan = under._jdf.queryExecution().executedPlan().toString()
-        assert "Broadcast" in plan
-        over = joins.join_small(big, small, "k", "left", max_rows=10)
-        assert under.count() == over.count() == 5000
-        assert sorted(r.v for r in over.where("id < 3").collect()) == [0, 2, 4]
-        small_side = joins._scopes[-1][0]
-        assert small_side.storageLevel != StorageLevel.NONE
-    assert small_side.storageLevel == StorageLevel.NONE
+    big, path = spark.range(5000).withColumn("k", F.col("id") % 50), str(tmp_path / "small")
+    for rows in (50, 20):
+        spark.range(rows).select(F.col("id").alias("k")).write.mode("overwrite").parquet(path)
+        joined = joins.join_small(big, spark.read.parquet(path), "k")
+        assert joined.count() == 100 * rows
+        assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_published_visitor_table_merges_without_shuffling_it(spark, data_root, root):

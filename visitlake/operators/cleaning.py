@@ -82,7 +82,7 @@ def data_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     return classified.where(~F.col("is_blank") & ~F.col("is_header"))
 
 
-def clean_visits(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+def clean_visits(lines: DataFrame, dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Typed visits, one row per data line.
 
     Headers (first field ``email`` ignoring case, quotes, spaces and byte-order
@@ -90,7 +90,13 @@ def clean_visits(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     Fields split on commas outside quotes; the first fifteen fill the columns,
     missing ones are NULL and an empty field is NULL. Dates and counters that do
     not follow the report rules become NULL.
+
+    If only some ``columns`` are asked for, copies of a line are dropped after
+    parsing, so the lines' text isn't shuffled.
     """
+    if columns is not None:
+        some = clean_visits(lines, dedupe=False).select(*LINE_KEY, *columns)
+        return some.distinct() if dedupe else some
     d = with_field_strings(data_lines(lines, dedupe))
     return d.select(*LINE_KEY, *typed_columns({name: F.col(name) for name in REPORT_COLUMNS}))
 

@@ -1,52 +1,17 @@
-"""Joining a large table to a small one without trusting a guess.
-
-The small side is counted first. Under the bound it is broadcast, so the large
-side is never shuffled and a key that holds a third of the rows costs nothing
-extra. Above the bound the join is a normal shuffle join, where adaptive
-execution splits skewed partitions.
-"""
+"""Joining a large table to a small one whose size isn't known beforehand."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows a small side may have to be broadcast (a few narrow columns each).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-_scopes: list[list[DataFrame]] = []
-
-
-@contextmanager
-def released_after() -> Iterator[None]:
-    """Unpersist, on leaving the block, the small sides that :func:`join_small`
-    kept while inside it. Wrap work whose results are written in the block,
-    such as one load or one streaming micro-batch."""
-    kept: list[DataFrame] = []
-    _scopes.append(kept)
-    try:
-        yield
-    finally:
-        _scopes.pop()
-        for df in kept:
-            df.unpersist()
 
+from visitlake import lake
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when its row
-    count is proven to be at most ``max_rows``.
 
-    ``small`` is persisted (memory, then disk) before it is counted so the
-    count and the join compute it once.
-    """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if _scopes:
-        _scopes[-1].append(kept)
-    if kept.count() <= max_rows:
-        return big.join(F.broadcast(kept), on, how)
-    return big.join(kept, on, how)
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small``, which is written to a new folder under the lake
+    root first. Spark then knows its size in bytes: it broadcasts a small one, so
+    the large side stays where it is, and shuffles and splits a large one."""
+    spark = big.sparkSession
+    path = lake.fresh_dir(spark, "join")
+    small.write.parquet(path)
+    return big.join(spark.read.schema(small.schema).parquet(path), on, how)

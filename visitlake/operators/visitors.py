@@ -131,13 +131,14 @@ def monthly_partials(visits: DataFrame, *keys: str) -> DataFrame:
     return agg.where(F.col("filas") > 0)
 
 
-def roll_up(partials: DataFrame, as_of) -> DataFrame:
+def roll_up(partials: DataFrame, as_of, *keys: str) -> DataFrame:
     """The visitor table from stored partials; equal to :func:`visitor_summary`
-    over the visits the partials came from."""
-    day = as_date(as_of)
-    in_year = F.col("anio") == day.year
-    in_month = in_year & (F.col("mes") == day.month)
-    return partials.groupBy("email").agg(
+    over the visits the partials came from. With ``keys`` there is one table for
+    each of their values, and ``as_of`` may name a date column among them."""
+    day = F.col(as_of) if as_of in keys else F.lit(as_date(as_of))
+    in_year = F.col("anio") == F.year(day)
+    in_month = in_year & (F.col("mes") == F.month(day))
+    return partials.groupBy(*keys, "email").agg(
         F.min("primera").alias("fechaPrimeraVisita"),
         F.max("ultima").alias("fechaUltimaVisita"),
         F.sum("aperturas").cast("bigint").alias("visitasTotales"),
@@ -174,14 +175,17 @@ def upsert_visitors(base: DataFrame, new: DataFrame) -> DataFrame:
     """Merge a freshly computed visitor table into the published one.
 
     Addresses match by exact text. First visit is the least and last visit the
-    greatest of what both sides know (the stored last visit is text); totals
+    greatest of what both sides know (the stored last visit may be text); totals
     add up; period counts come from the new table only, since stored ones are
     stale.
     """
+    last = F.col("fecha_ultima_visita")
+    if base.schema["fecha_ultima_visita"].dataType.typeName() == "string":
+        last = parse_utc_timestamp(last, "yyyy-MM-dd HH:mm:ss")
     b = base.select(
         "email",
         F.col("fecha_primera_visita").alias("_b_first"),
-        parse_utc_timestamp(F.col("fecha_ultima_visita"), "yyyy-MM-dd HH:mm:ss").alias("_b_last"),
+        last.alias("_b_last"),
         F.col("visitas_totales").alias("_b_total"),
     )
     n = new.select(

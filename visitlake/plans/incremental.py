@@ -18,17 +18,23 @@ from pyspark.sql import functions as F
 
 from visitlake import lake
 from visitlake.operators import cleaning, validation, visitors
-from visitlake.operators.joins import released_after
 from visitlake.plans import medallion
-from visitlake.plans.reports import DEFAULT_AS_OF, delivery_date
+from visitlake.plans.reports import DEFAULT_AS_OF, VISITOR_FIELDS, delivery_date
 from visitlake.sources import sinks
 from visitlake.sources.readers import number_lines, read_table
 from visitlake.streaming.triggers import run_available
 
 
+# Report files, and not what an unfinished transfer leaves behind.
+REPORT_FILES = "report_[0-9]*[0-9].txt"
+# Loads of the ingest are numbered from here, apart from those run by hand.
+FIRST_LOAD_ID = 1_000_000_000
+
+
 def _text_stream(spark: SparkSession, landing: str, clean_source: str = "off", archive_dir: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+    reader = reader.option("pathGlobFilter", REPORT_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if clean_source != "off":
@@ -77,12 +83,12 @@ def ingest_reports(
     layout = validation.expected_header(layout_columns)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        with released_after():
-            lines = numbered_batch(batch)
-            seen = medallion.loaded_files(spark, root, except_load=batch_id)
-            if seen is not None:
-                lines = lines.join(seen, "source_file", "left_anti")
-            medallion.run_load(spark, lines, batch_id, load_date, as_of, layout, root)
+        load_id = FIRST_LOAD_ID + batch_id
+        lines = numbered_batch(batch)
+        seen = medallion.loaded_files(spark, root, except_load=load_id)
+        if seen is not None:
+            lines = lines.join(seen, "source_file", "left_anti")
+        medallion.run_load(spark, lines, load_id, load_date, as_of, layout, root)
 
     stream = _text_stream(spark, landing, clean_source, archive_dir, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", ckpt)
@@ -100,10 +106,10 @@ def partials_path(spark: SparkSession, root: str | None = None) -> str:
 
 
 def store_load_partials(spark: SparkSession, visits: DataFrame, root: str | None = None) -> None:
-    """Store partials of visits that carry their load's ``fecha_carga``; each
-    load date present replaces only its own partials."""
+    """Store partials of visits that carry their load's ``fecha_carga``, in place of
+    all that was stored before."""
     per = visitors.monthly_partials(visits, "fecha_carga")
-    sinks.write_partitions(per, partials_path(spark, root), "fecha_carga")
+    sinks.write_path(per, partials_path(spark, root), partition_by="fecha_carga")
 
 
 def refresh_visitors(spark: SparkSession, as_of, root: str | None = None, up_to=None) -> DataFrame:
@@ -122,7 +128,8 @@ def visitor_incremental(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     loads is one distributed job partitioned by load date. The refreshed table
     is replaced in the gold layer.
     """
-    v = cleaning.clean_visits(read_table(spark, tables_dir, "report_lines")).withColumn("fecha_carga", delivery_date())
+    lines = read_table(spark, tables_dir, "report_lines")
+    v = cleaning.clean_visits(lines, columns=VISITOR_FIELDS).withColumn("fecha_carga", delivery_date())
     store_load_partials(spark, v, root)
     table = refresh_visitors(spark, as_of, root)
     out = lake.layer(spark, lake.GOLD, "visitante_incremental", root)
@@ -133,13 +140,17 @@ def visitor_incremental(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
 def snapshot_as_of(spark: SparkSession, tables_dir: str, read_date=dt.date(2024, 6, 30),
                    root: str | None = None) -> DataFrame:
     """Write one visitor-table version per delivery date D (over files up to D,
-    evaluated at D) and read the version in force on ``read_date``."""
-    v = cleaning.clean_visits(read_table(spark, tables_dir, "report_lines")).withColumn("fecha_carga", delivery_date())
+    evaluated at D), in place of all earlier versions, and read the version in
+    force on ``read_date``. Each load's partials are read once and dealt to the
+    versions that hold them."""
+    lines = read_table(spark, tables_dir, "report_lines")
+    v = cleaning.clean_visits(lines, columns=VISITOR_FIELDS).withColumn("fecha_carga", delivery_date())
     store_load_partials(spark, v, root)
+    partials = spark.read.parquet(partials_path(spark, root)).withColumn("fecha_carga", F.col("fecha_carga").cast("date"))
+    days = [r.d for r in lines.select(delivery_date().alias("d")).where("d is not null").distinct().collect()]
+    later = F.filter(F.array(*map(F.lit, days)).cast("array<date>"), lambda day: day >= F.col("fecha_carga"))
+    versions = visitors.roll_up(partials.withColumn("fecha_version", F.explode(later)), "fecha_version", "fecha_version")
     versions_path = lake.layer(spark, lake.GOLD, "visitante_versiones", root)
-    lines = read_table(spark, tables_dir, "report_lines")
-    days = lines.select(delivery_date().alias("d")).where(F.col("d").isNotNull()).distinct().collect()
-    for day in sorted(r.d for r in days):
-        sinks.write_snapshot(refresh_visitors(spark, day, root, up_to=day), versions_path, day)
+    sinks.write_path(versions, versions_path, partition_by="fecha_version")
     snap = sinks.read_snapshot(spark, versions_path, read_date)
     return snap.select(F.col("fecha_version").cast("date"), *visitors.VISITOR_COLUMNS)

@@ -1,13 +1,11 @@
 """One load from raw report lines to the published layers.
 
-Layers under the lake root, all partitioned by ``load_id`` and written with
-dynamic partition overwrite, so running a load again replaces what it wrote
-and never duplicates rows:
+Layers under the lake root. Each load has a folder of its own in every layer, so
+running it again replaces all that it wrote, and nothing of other loads:
 
 * ``bronze/lineas``            raw lines with file name and line number
-* ``silver/lineas_validadas``  every data line with typed columns and reasons,
-  partitioned also by ``aceptada``: accepted lines are the silver visits and
-  rejected ones the quarantine
+* ``silver/lineas_validadas``  every data line with typed columns and reasons:
+  accepted lines are the silver visits and rejected ones the quarantine
 * ``silver/parciales``         per-load partial visitor aggregates
 * ``gold/visitante``           the visitor table rolled up from all partials
 * ``gold/estadistica``         report statistics of the load
@@ -19,6 +17,7 @@ and never duplicates rows:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,6 @@ from pyspark.sql import functions as F
 from visitlake import lake
 from visitlake.functions.report import REPORT_COLUMNS
 from visitlake.operators import cleaning, quality, stats, validation, visitors
-from visitlake.operators.joins import released_after
 from visitlake.sources import sinks
 from visitlake.sources.readers import read_table
 
@@ -42,6 +40,7 @@ def paths(spark: SparkSession, root: str | None = None) -> dict[str, str]:
         "validated": f"{base}/silver/lineas_validadas",
         "partials": f"{base}/silver/parciales",
         "compacted": f"{base}/silver/parciales_compactados",
+        "folded": f"{base}/silver/cargas_compactadas",
         "visitors": f"{base}/gold/visitante",
         "statistics": f"{base}/gold/estadistica",
         "errors": f"{base}/gold/errores",
@@ -57,38 +56,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _typed_partitions(df: DataFrame) -> DataFrame:
-    """Partition values read back as text get their types again."""
-    if "load_id" in df.columns:
-        df = df.withColumn("load_id", F.col("load_id").cast("bigint"))
-    if "aceptada" in df.columns:
-        df = df.withColumn("aceptada", F.col("aceptada").cast("boolean"))
-    return df
-
-
-def _load(spark: SparkSession, path: str, load_id: int) -> DataFrame:
-    return _typed_partitions(spark.read.parquet(path)).where(F.col("load_id") == load_id)
-
-
 def silver_visits(spark: SparkSession, root: str | None = None) -> DataFrame:
     """Accepted typed visits of every load."""
-    p = paths(spark, root)["validated"]
-    return _typed_partitions(spark.read.parquet(p)).where(F.col("aceptada")).select(*VISIT_COLUMNS)
+    return sinks.read_loads(spark, paths(spark, root)["validated"]).where(F.col("aceptada")).select(*VISIT_COLUMNS)
 
 
 def quarantine(spark: SparkSession, root: str | None = None) -> DataFrame:
     """Rejected lines of every load with raw text and reasons."""
-    p = paths(spark, root)["validated"]
-    return _typed_partitions(spark.read.parquet(p)).where(~F.col("aceptada")).select(
-        F.col("load_id").cast("bigint"), "source_file", "line_no", "value", "motivos"
+    return sinks.read_loads(spark, paths(spark, root)["validated"]).where(~F.col("aceptada")).select(
+        "load_id", "source_file", "line_no", "value", "motivos"
     )
 
 
 def audit_log(spark: SparkSession, root: str | None = None) -> DataFrame:
     """Load log entries of every load."""
-    p = paths(spark, root)["audit"]
-    df = spark.read.parquet(p)
-    return df.select(F.col("load_id").cast("bigint").alias("load_id"), *[c for c in df.columns if c != "load_id"])
+    return sinks.read_loads(spark, paths(spark, root)["audit"])
 
 
 def loaded_files(spark: SparkSession, root: str | None = None, except_load: int | None = None) -> DataFrame | None:
@@ -114,17 +96,10 @@ def run_load(
 ) -> DataFrame:
     """Run one load of report lines ``source_file, line_no, value`` through
     every layer and return the gold visitor table read back."""
-    with released_after():
-        return _run_load(spark, lines, load_id, load_date, as_of, layout_columns, root, dedupe)
-
-
-def _run_load(spark, lines, load_id, load_date, as_of, layout_columns, root, dedupe) -> DataFrame:
     p = paths(spark, root)
-    load_lit = F.lit(load_id).cast("bigint").alias("load_id")
-
     src = cleaning.distinct_lines(lines) if dedupe else lines
-    sinks.write_partitions(src.select(load_lit, "source_file", "line_no", "value"), p["bronze"], "load_id")
-    bronze = _load(spark, p["bronze"], load_id).select("source_file", "line_no", "value")
+    sinks.write_load(src.select("source_file", "line_no", "value"), p["bronze"], load_id)
+    bronze = sinks.read_loads(spark, p["bronze"]).where(F.col("load_id") == load_id).drop("load_id")
 
     names = validation.expected_header(layout_columns)
     verdict = validation.file_verdict(bronze, names)
@@ -132,23 +107,24 @@ def _run_load(spark, lines, load_id, load_date, as_of, layout_columns, root, ded
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         keep = [c for c in checked.columns if not c.startswith("txt_")]
-        sinks.write_partitions(checked.select(load_lit, *keep), p["validated"], ["load_id", "aceptada"])
+        sinks.write_load(checked.select(*keep), p["validated"], load_id)
 
         errors = quality.error_table(checked.select(*[F.col(f"txt_{c}").alias(c) for c in REPORT_COLUMNS]))
-        sinks.write_partitions(errors.select(load_lit, *errors.columns), p["errors"], "load_id")
+        sinks.write_load(errors, p["errors"], load_id)
 
         accepted = checked.where(F.col("aceptada")).select(*VISIT_COLUMNS)
         partials = visitors.monthly_partials(accepted)
-        sinks.write_partitions(partials.select(load_lit, *partials.columns), p["partials"], "load_id")
+        # The stamp tells a compaction whether it still holds this load's rows.
+        sinks.write_load(partials.withColumn("escrito", F.lit(uuid.uuid4().hex)), p["partials"], load_id)
 
         text = checked.where(F.col("aceptada")).select(
             "source_file", *[F.col(f"txt_{c}").alias(c) for c in REPORT_COLUMNS]
         )
         summary = stats.stats_summary(text)
-        sinks.write_partitions(summary.select(load_lit, *summary.columns), p["statistics"], "load_id")
+        sinks.write_load(summary, p["statistics"], load_id)
 
         entries = validation.load_audit(checked, verdict, load_id, load_date)
-        sinks.write_partitions(entries, p["audit"], "load_id")
+        sinks.write_load(entries.drop("load_id"), p["audit"], load_id)
     finally:
         checked.unpersist()
 
@@ -158,49 +134,43 @@ def _run_load(spark, lines, load_id, load_date, as_of, layout_columns, root, ded
     return spark.read.parquet(p["visitors"])
 
 
-def _partials_after(spark: SparkSession, root: str | None) -> tuple[DataFrame, DataFrame | None]:
-    """Partials still to roll up one by one, and the compacted ones if any."""
-    p = paths(spark, root)
-    partials = _typed_partitions(spark.read.parquet(p["partials"]))
-    if not _exists(spark, p["compacted"]):
-        return partials, None
-    compacted = spark.read.parquet(p["compacted"])
-    through = compacted.agg(F.max("hasta_carga")).first()[0]
-    return partials.where(F.col("load_id") > through), compacted.drop("hasta_carga")
+def _stamps(partials: DataFrame) -> DataFrame:
+    return partials.select("load_id", "escrito").distinct()
 
 
 def visitor_table_from_partials(spark: SparkSession, as_of, root: str | None = None) -> DataFrame:
-    """The visitor table rolled up from the compacted partials (if any) and
-    the partials of every later load."""
-    partials, compacted = _partials_after(spark, root)
+    """The visitor table rolled up from the partials of all loads.
+
+    Loads that a compaction has folded are read from there, unless one of them
+    has run again since: then all partials, which are kept, are read."""
+    p = paths(spark, root)
+    partials = sinks.read_loads(spark, p["partials"])
     cols = visitors.PARTIAL_COLUMNS
-    rows = partials.select(*cols)
-    if compacted is not None:
-        rows = rows.unionByName(compacted.select(*cols))
-    return visitors.roll_up(rows, as_of)
+    if _exists(spark, p["folded"]):
+        folded = spark.read.parquet(p["folded"])
+        if folded.join(_stamps(partials), ["load_id", "escrito"], "left_anti").isEmpty():
+            later = partials.join(folded.select("load_id"), "load_id", "left_anti")
+            return visitors.roll_up(later.select(*cols).unionByName(spark.read.parquet(p["compacted"]).select(*cols)), as_of)
+    return visitors.roll_up(partials.select(*cols), as_of)
 
 
 def compact_partials(spark: SparkSession, through_load: int, root: str | None = None) -> None:
-    """Fold the per-load partials of loads up to ``through_load`` into one
-    compacted table, so a refresh reads one row per address and month for
-    that history plus the partials of later loads only.
-
-    Older per-load partitions stay where they are but are no longer read.
-    Rerunning a load at or before ``through_load`` needs a new compaction.
-    """
-    partials, compacted = _partials_after(spark, root)
-    rows = partials.where(F.col("load_id") <= through_load).select(*visitors.PARTIAL_COLUMNS)
-    if compacted is not None:
-        rows = rows.unionByName(compacted.select(*visitors.PARTIAL_COLUMNS))
-    folded = rows.groupBy("email", "anio", "mes").agg(
+    """Fold the partials of loads up to ``through_load`` into one table, so a
+    refresh reads one row per address and month for that history plus the
+    partials of later loads. The loads' own partials stay."""
+    p = paths(spark, root)
+    old = sinks.read_loads(spark, p["partials"]).where(F.col("load_id") <= through_load)
+    folded = old.groupBy("email", "anio", "mes").agg(
         F.min("primera").alias("primera"),
         F.max("ultima").alias("ultima"),
         F.sum("aperturas").cast("bigint").alias("aperturas"),
         F.sum("filas").cast("bigint").alias("filas"),
     )
-    staged = paths(spark, root)["compacted"] + "_nuevo"
-    sinks.write_path(folded.withColumn("hasta_carga", F.lit(through_load).cast("bigint")), staged)
-    sinks.write_path(spark.read.parquet(staged), paths(spark, root)["compacted"])
+    # Between the two writes the old list of loads doesn't fit the new table, so
+    # it is emptied by a stamp that no load has.
+    sinks.write_path(spark.createDataFrame([(-1, "")], "load_id long, escrito string"), p["folded"])
+    sinks.write_path(folded, p["compacted"])
+    sinks.write_path(_stamps(old), p["folded"])
 
 
 def medallion_load(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake import lake
-from visitlake.operators import cleaning, control, logs, quality, stats, validation, visitors
+from visitlake.operators import campaigns, cleaning, control, logs, quality, stats, validation, visitors
 from visitlake.sources import sinks
 from visitlake.sources.readers import read_report_lines, read_table
 
@@ -42,9 +42,13 @@ def layout_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "layout_columns")
 
 
-def visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+# What the visitor table and the monthly counts are made from.
+VISITOR_FIELDS = ["email", "fecha_open", "opens"]
+
+
+def visits(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Typed visits of every report line, without validation."""
-    return cleaning.clean_visits(report_lines(spark, tables_dir))
+    return cleaning.clean_visits(report_lines(spark, tables_dir), columns=columns)
 
 
 # --- cleaning -------------------------------------------------------------
@@ -77,6 +81,14 @@ def clean_visits_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_visits_compat(report_lines(spark, tables_dir))
 
 
+def campaign_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.campaign_performance(visits(spark, tables_dir, campaigns.CAMPAIGN_FIELDS))
+
+
+def visitor_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.visitor_cohorts(visits(spark, tables_dir, VISITOR_FIELDS))
+
+
 def dedupe_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.dedupe_visits(visits(spark, tables_dir))
 
@@ -90,7 +102,7 @@ def preview_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visitor_table(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The visitor table over all report lines (not published)."""
-    return visitors.visitor_summary(visits(spark, tables_dir), as_of)
+    return visitors.visitor_summary(visits(spark, tables_dir, VISITOR_FIELDS), as_of)
 
 
 def visitor_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None,
@@ -106,11 +118,11 @@ def visitor_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, r
 
 
 def visitor_summary_compat(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return visitors.visitor_summary(visits(spark, tables_dir), as_of, compat=True)
+    return visitors.visitor_summary(visits(spark, tables_dir, VISITOR_FIELDS), as_of, compat=True)
 
 
 def monthly_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visitors.monthly_visits(visits(spark, tables_dir))
+    return visitors.monthly_visits(visits(spark, tables_dir, VISITOR_FIELDS))
 
 
 def delivery_date(source_file: str = "source_file") -> F.Column:
@@ -119,7 +131,7 @@ def delivery_date(source_file: str = "source_file") -> F.Column:
 
 
 def visitor_history_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = visits(spark, tables_dir).withColumn("fecha_carga", delivery_date())
+    v = visits(spark, tables_dir, VISITOR_FIELDS).withColumn("fecha_carga", delivery_date())
     return visitors.history_by_load(v, "fecha_carga")
 
 
@@ -176,7 +188,7 @@ def export_visitors_json(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows sent one or more calendar months before their file's delivery
     month, per file and months of delay."""
-    return quality.late_rows(visits(spark, tables_dir), delivery_date())
+    return quality.late_rows(visits(spark, tables_dir, ["fecha_envio"]), delivery_date())
 
 
 def opens_before_send(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,9 +336,8 @@ def load_audit(spark: SparkSession, tables_dir: str, load_id: int = DEFAULT_LOAD
     checked = validation.validated_lines(raw, names, verdict=verdict)
     entries = validation.load_audit(checked, verdict, load_id, load_date)
     out = lake.layer(spark, lake.GOLD, "bitacora_cargas", root)
-    sinks.write_partitions(entries, out, "load_id")
-    stored = spark.read.parquet(out).where(F.col("load_id") == load_id)
-    return stored.select(F.col("load_id").cast("bigint").alias("load_id"), *entries.columns[1:])
+    sinks.write_load(entries.drop("load_id"), out, load_id)
+    return sinks.read_loads(spark, out).where(F.col("load_id") == load_id).select(*entries.columns)
 
 
 def error_log_with_rejections(spark: SparkSession, log_path: str, tables_dir: str, run_at=DEFAULT_RUN_AT) -> DataFrame:

@@ -101,6 +101,8 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "mode": "PERMISSIVE",
 }
+# Report rows never span lines, so several tasks can share a large file.
+ONE_LINE_ROWS = {"multiLine": "false", "lineSep": "\n"}
 
 
 def read_csv(
@@ -130,7 +132,7 @@ def read_csv(
 def read_report_csv_strings(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
     """Read report CSV files with their header, all fifteen fields as text,
     plus ``source_file`` taken from the file name."""
-    df = read_csv(spark, path, report_string_schema(), header=True, **options)
+    df = read_csv(spark, path, report_string_schema(), header=True, **{**ONE_LINE_ROWS, **options})
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
@@ -142,7 +144,7 @@ def read_report_csv_typed(spark: SparkSession, path: str | list[str]) -> DataFra
     """
     from visitlake.functions.report import parse_counter, parse_report_timestamp
 
-    raw = read_csv(spark, path, report_string_schema(), header=True).select(*REPORT_COLUMNS)
+    raw = read_csv(spark, path, report_string_schema(), header=True, **ONE_LINE_ROWS).select(*REPORT_COLUMNS)
     cols = []
     for name in REPORT_COLUMNS[:11]:
         if name in DATE_COLUMNS:
@@ -158,7 +160,7 @@ def read_report_csv_full(spark: SparkSession, path: str | list[str]) -> DataFram
     """Read all fifteen report fields; counters as integers, dates as text."""
     from visitlake.functions.report import parse_counter
 
-    raw = read_csv(spark, path, report_string_schema(), header=True).select(*REPORT_COLUMNS)
+    raw = read_csv(spark, path, report_string_schema(), header=True, **ONE_LINE_ROWS).select(*REPORT_COLUMNS)
     return raw.select(
         *[parse_counter(c).alias(c) if c in COUNTER_COLUMNS else F.col(c) for c in REPORT_COLUMNS]
     )
@@ -169,14 +171,14 @@ def read_report_csv_inferred(spark: SparkSession, path: str | list[str]) -> Data
 
     Inference costs an extra pass over the files; the day-first dates stay text.
     """
-    return read_csv(spark, path, header=True, infer=True)
+    return read_csv(spark, path, header=True, infer=True, **ONE_LINE_ROWS)
 
 
 def read_report_csv_headerless(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read report CSV files without header handling: columns ``_c0``.. ``_c14``
     and the header lines as ordinary rows."""
     names = [f"_c{i}" for i in range(len(REPORT_HEADER))]
-    return read_csv(spark, path, report_string_schema(names), header=False).select(*names)
+    return read_csv(spark, path, report_string_schema(names), header=False, **ONE_LINE_ROWS).select(*names)
 
 
 def read_commit_log(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -27,16 +27,24 @@ CSV_WRITE_OPTIONS = {
 }
 
 def write_path(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", partition_by=None, **options):
-    """Write a table to a path in any file format."""
-    w = df.write.format(fmt).mode(mode).options(**options)
+    """Write a table to a path in any file format. Overwriting replaces the whole
+    table, also partitions that ``df`` doesn't have."""
+    w = df.write.format(fmt).mode(mode).options(**{"partitionOverwriteMode": "static", **options})
     if partition_by:
         w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     w.save(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by, fmt: str = "parquet", **options):
-    """Replace only the partitions present in ``df``; others are kept."""
-    write_path(df, path, fmt, "overwrite", partition_by, partitionOverwriteMode="dynamic", **options)
+def write_load(df: DataFrame, path: str, load_id: int) -> None:
+    """Replace what one load stored at ``path``, also by nothing; other loads'
+    rows are kept. ``df`` comes without the load's number, which names its folder."""
+    write_path(df, f"{path}/load_id={load_id}")
+
+
+def read_loads(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that :func:`write_load` stored, with ``load_id``."""
+    stored = spark.read.parquet(path)
+    return stored.select(F.col("load_id").cast("bigint").alias("load_id"), *[c for c in stored.columns if c != "load_id"])
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", mode: str = "overwrite",
@@ -134,26 +142,23 @@ def write_backup(lines: DataFrame, path: str, load_date) -> None:
     range-partitioned by file and number, so a large report file is written by
     several tasks in order. Rewriting a load date replaces only that date.
     """
-    dated = lines.select(F.lit(load_date).cast("date").alias("load_date"), "source_file", "line_no", "value")
     parts = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = dated.repartitionByRange(parts, "load_date", "source_file", "line_no").sortWithinPartitions(
-        "load_date", "source_file", "line_no"
-    )
+    ordered = lines.repartitionByRange(parts, "source_file", "line_no").sortWithinPartitions("source_file", "line_no")
     stored = F.concat(F.col("line_no").cast("string"), F.lit("\t"), F.col("value")).alias("value")
     (
-        ordered.select("load_date", "source_file", stored)
+        ordered.select("source_file", stored)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .option("compression", "gzip")
         .option("lineSep", "\n")
-        .partitionBy("load_date", "source_file")
-        .text(path)
+        .partitionBy("source_file")
+        .text(f"{path}/load_date={load_date}")
     )
 
 
 def read_backup(spark: SparkSession, path: str) -> DataFrame:
     """Read a backup written by :func:`write_backup`."""
-    raw = spark.read.option("lineSep", "\n").option("basePath", path).text(path)
+    raw = spark.read.schema("value string, load_date string, source_file string").option("lineSep", "\n").text(path)
     tab = F.instr(F.col("value"), "\t")
     return raw.select(
         F.col("load_date").cast("date").alias("load_date"),
@@ -166,8 +171,7 @@ def read_backup(spark: SparkSession, path: str) -> DataFrame:
 def write_snapshot(df: DataFrame, path: str, version_date) -> None:
     """Store ``df`` as the version dated ``version_date``; rewriting a date
     replaces only that version."""
-    dated = df.withColumn("fecha_version", F.lit(version_date).cast("date"))
-    write_partitions(dated, path, "fecha_version")
+    write_path(df, f"{path}/fecha_version={version_date}")
 
 
 def read_snapshot(spark: SparkSession, path: str, as_of) -> DataFrame:

@@ -6,11 +6,11 @@ where it left off. Each ``run_*`` function processes what is available
 (``availableNow``) and returns the published result read back; a scheduler can
 call it again whenever new files land.
 
-* visitor table: a streaming aggregation by address in complete mode; after
-  every micro-batch the whole table is published with one overwrite, so a
-  replayed batch publishes the same table again.
-* load log: each micro-batch holds whole files; their entries are written as
-  the batch's partition, which a replayed batch replaces.
+* visitor table: each micro-batch holds whole files and stores their partial
+  aggregates; the table is rolled up from them once per run.
+* load log: the files' entries are stored per micro-batch.
+  In both, a replayed batch replaces what it stored, and a file whose name an
+  earlier batch had is passed over, wherever it was delivered again.
 * error table: a stateless filter into the exactly-once Parquet file sink.
 """
 
@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 from visitlake import lake
 from visitlake.functions.report import REPORT_COLUMNS
 from visitlake.operators import cleaning, quality, validation, visitors
-from visitlake.operators.joins import released_after
-from visitlake.plans.incremental import numbered_batch
+from visitlake.plans.incremental import REPORT_FILES, numbered_batch
 from visitlake.sources import sinks
 from visitlake.streaming.triggers import run_available
 
@@ -41,6 +40,7 @@ def report_line_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     """Report text files as a stream of ``source_file, value`` plus the split
     columns used to number lines inside a micro-batch."""
     reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+    reader = reader.option("pathGlobFilter", REPORT_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing).select(
@@ -51,38 +51,33 @@ def report_line_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     )
 
 
+def _new_lines(batch: DataFrame, batch_id: int, names_path: str) -> DataFrame:
+    """Numbered lines of the files that no earlier batch had; copies of a file
+    within the batch count once. The names are stored first."""
+    spark = batch.sparkSession
+    lines = cleaning.distinct_lines(numbered_batch(batch))
+    sinks.write_load(lines.select("source_file").distinct(), names_path, batch_id)
+    before = sinks.read_loads(spark, names_path).where(F.col("load_id") < batch_id).select("source_file").distinct()
+    return lines.join(before, "source_file", "left_anti")
+
+
 def run_visitor_stream(spark: SparkSession, landing: str, as_of, root: str | None = None,
-                       max_files_per_trigger: int | None = None, max_batches: int | None = None,
-                       state_partitions: int | None = None) -> DataFrame:
-    """Keep the visitor table current while report files arrive.
-
-    Lines are classified and typed row by row; the visitor aggregate is
-    Spark's streaming state, partially aggregated on every task.
-    ``state_partitions`` sets how many partitions hold that state; it is fixed
-    in the checkpoint when the stream first starts, so size it to the number
-    of addresses (the session's shuffle partitions are used otherwise).
-    """
+                       max_files_per_trigger: int | None = None, max_batches: int | None = None) -> DataFrame:
+    """Keep the visitor table current while report files arrive."""
     out = lake.layer(spark, lake.GOLD, "visitante_stream", root)
-    lines = report_line_stream(spark, landing, max_files_per_trigger).select("source_file", "value")
-    data = cleaning.with_field_strings(cleaning.classify_lines(lines).where(~F.col("is_blank") & ~F.col("is_header")))
-    typed = data.select(*cleaning.typed_columns({c: F.col(c) for c in REPORT_COLUMNS}))
-    table = visitors.visitor_summary(typed, as_of)
+    partials = lake.layer(spark, lake.SILVER, "parciales_stream", root)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_path(batch, out, "parquet")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lines = _new_lines(batch, batch_id, f"{partials}_archivos")
+        sinks.write_load(visitors.monthly_partials(cleaning.clean_visits(lines)), partials, batch_id)
 
     writer = (
-        table.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        report_line_stream(spark, landing, max_files_per_trigger)
+        .writeStream.foreachBatch(store)
         .option("checkpointLocation", _checkpoint(spark, "visitante_stream", root))
     )
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        run_available(writer, max_batches)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    run_available(writer, max_batches)
+    sinks.write_path(visitors.roll_up(sinks.read_loads(spark, partials), as_of), out)
     return spark.read.parquet(out)
 
 
@@ -95,13 +90,11 @@ def run_load_audit_stream(spark: SparkSession, landing: str, root: str | None =
     names = validation.expected_header(layout_columns)
 
     def audit(batch: DataFrame, batch_id: int) -> None:
-        with released_after():
-            lines = numbered_batch(batch)
-            verdict = validation.file_verdict(lines, names)
-            checked = validation.validated_lines(lines, names, dedupe=False, verdict=verdict)
-            day = load_date if load_date is not None else F.current_date()
-            entries = validation.load_audit(checked, verdict, batch_id, day)
-            sinks.write_partitions(entries, out, "load_id")
+        lines = _new_lines(batch, batch_id, f"{out}_archivos")
+        verdict = validation.file_verdict(lines, names)
+        checked = validation.validated_lines(lines, names, dedupe=False, verdict=verdict)
+        day = load_date if load_date is not None else F.current_date()
+        sinks.write_load(validation.load_audit(checked, verdict, batch_id, day).drop("load_id"), out, batch_id)
 
     writer = (
         report_line_stream(spark, landing, max_files_per_trigger)
@@ -109,10 +102,8 @@ def run_load_audit_stream(spark: SparkSession, landing: str, root: str | None =
         .option("checkpointLocation", _checkpoint(spark, "bitacora_stream", root))
     )
     run_available(writer, max_batches)
-    stored = spark.read.parquet(out)
-    return stored.select(
-        F.col("load_id").cast("bigint"), "load_date", "source_file", "filas_leidas", "filas_aceptadas",
-        "filas_rechazadas", "estado",
+    return sinks.read_loads(spark, out).select(
+        "load_id", "load_date", "source_file", "filas_leidas", "filas_aceptadas", "filas_rechazadas", "estado"
     )
 
 
