@@ -65,25 +65,31 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _descend(texts: list[np.ndarray], ratio: np.ndarray, y: np.ndarray, steps: int = 200) -> tuple[np.ndarray, float]:
     """Logistic regression with a small ridge penalty, by Adam on all texts, each
-    given as its features. Returns weights by feature and the bias."""
+    given as its features. Returns weights by feature and the bias.
+
+    The rarer label counts more, by the root of how much rarer it is: otherwise
+    texts with few known marks all fall to the common label."""
     width = len(ratio)
+    rarer = np.sqrt((y == 0).sum() / (y == 1).sum())
+    importance = np.where(y == 1, max(1, rarer), max(1, 1 / rarer))
     # Some texts at a time, so that no array grows with the training set.
     parts = []
     for at in range(0, len(texts), 1000):
         own = texts[at : at + 1000]
         sizes = np.array([len(t) for t in own])
-        parts.append((np.concatenate(own), sizes, np.repeat(np.arange(len(own), dtype=np.int32), sizes), y[at : at + 1000]))
+        parts.append((np.concatenate(own), sizes, np.repeat(np.arange(len(own), dtype=np.int32), sizes),
+                      y[at : at + 1000], importance[at : at + 1000]))
     w = np.zeros(width + 1)
     first, second = np.zeros(width + 1), np.zeros(width + 1)
     for t in range(1, steps + 1):
         scaled, slope = w[:width] * ratio, np.zeros(width + 1)
-        for ids, sizes, row, truth in parts:
+        for ids, sizes, row, truth, weight in parts:
             z = np.bincount(row, scaled[ids], minlength=len(sizes)) + w[width]
-            off = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - truth
+            off = weight * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - truth)
             slope[:width] += np.bincount(ids, off[row], minlength=width)
             slope[width] += off.sum()
         slope[:width] *= ratio
-        slope /= len(texts)
+        slope /= importance.sum()
         slope[:width] += 1e-3 * w[:width]
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         w -= 0.05 * first / (1 - 0.9**t) / (np.sqrt(second / (1 - 0.99**t)) + 1e-8)
