@@ -43,6 +43,12 @@ def lake_root(spark: SparkSession, root: str | None = None) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/visitlake"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def layer(spark: SparkSession, name: str, table: str, root: str | None = None) -> str:
     """Path of ``table`` in layer ``name`` (bronze, silver or gold)."""
     return f"{lake_root(spark, root)}/{name}/{table}"

@@ -60,6 +60,28 @@ def load_log_report(load_log: DataFrame) -> DataFrame:
     )
 
 
+def load_reconciliation(delivered: DataFrame, load_log: DataFrame, lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per report file name found anywhere: its copies in the landing folders and
+    whether these differ in size, whether an attempt loaded it, its rows in
+    ``loaded(source_file)``, and whether all three agree that it is there.
+
+    Each source is reduced to one row per name before they meet."""
+    parts = [
+        delivered.groupBy("file_name").agg(F.count("*").alias("copias"), (F.min("byte_size") != F.max("byte_size")).alias("difieren")),
+        load_log.groupBy("file_name").agg(F.bool_or(_status_is("OK")).alias("cargado")),
+        lines.select(F.col("source_file").alias("file_name")).distinct(),
+        loaded.groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("filas")),
+    ]
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
+    count = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+    found = lambda name: F.coalesce(F.bool_or(name), F.lit(False))
+    names = every.where(F.col("file_name").rlike(REPORT_FILE_PATTERN)).groupBy("file_name").agg(
+        count("copias"), found("difieren").alias("copias_difieren"), found("cargado").alias("cargado"), count("filas"))
+    return names.withColumn("cuadra", (F.col("copias") > 0) & F.col("cargado") & (F.col("filas") > 0))
+
+
 def file_inventory(delivered: DataFrame) -> DataFrame:
     """Per folder: files, bytes, empty files, report files and latest change."""
     return delivered.groupBy("folder").agg(

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from visitlake import lake
 from visitlake.functions.report import REPORT_COLUMNS
 from visitlake.operators import cleaning, quality, stats, validation, visitors
+from visitlake.plans import attempts
+from visitlake.plans.reports import VISITOR_FIELDS
 from visitlake.sources import sinks
 from visitlake.sources.readers import read_table
 
@@ -49,13 +51,6 @@ def paths(spark: SparkSession, root: str | None = None) -> dict[str, str]:
     }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def silver_visits(spark: SparkSession, root: str | None = None) -> DataFrame:
     """Accepted typed visits of every load."""
     return sinks.read_loads(spark, paths(spark, root)["validated"]).where(F.col("aceptada")).select(*VISIT_COLUMNS)
@@ -76,7 +71,7 @@ def audit_log(spark: SparkSession, root: str | None = None) -> DataFrame:
 def loaded_files(spark: SparkSession, root: str | None = None, except_load: int | None = None) -> DataFrame | None:
     """Names of files an earlier load already took in (any status)."""
     p = paths(spark, root)["audit"]
-    if not _exists(spark, p):
+    if not lake.exists(spark, p):
         return None
     log = spark.read.parquet(p)
     if except_load is not None:
@@ -95,7 +90,26 @@ def run_load(
     dedupe: bool = True,
 ) -> DataFrame:
     """Run one load of report lines ``source_file, line_no, value`` through
-    every layer and return the gold visitor table read back."""
+    every layer and return the gold visitor table read back. The attempt is
+    logged; one that stops halfway is mended by running the load again."""
+    with attempts.logged(spark, load_id, root=root):
+        store_load(spark, lines, load_id, load_date, layout_columns, root, dedupe)
+        out = paths(spark, root)["visitors"]
+        sinks.write_path(visitor_table_from_partials(spark, as_of, root), out, "parquet")
+    return spark.read.parquet(out)
+
+
+def store_load(
+    spark: SparkSession,
+    lines: DataFrame,
+    load_id: int,
+    load_date,
+    layout_columns: DataFrame | list[str] | None = None,
+    root: str | None = None,
+    dedupe: bool = True,
+) -> None:
+    """Replace what one load keeps in every layer but the visitor table, which
+    covers all loads."""
     p = paths(spark, root)
     src = cleaning.distinct_lines(lines) if dedupe else lines
     sinks.write_load(src.select("source_file", "line_no", "value"), p["bronze"], load_id)
@@ -112,10 +126,7 @@ def run_load(
         errors = quality.error_table(checked.select(*[F.col(f"txt_{c}").alias(c) for c in REPORT_COLUMNS]))
         sinks.write_load(errors, p["errors"], load_id)
 
-        accepted = checked.where(F.col("aceptada")).select(*VISIT_COLUMNS)
-        partials = visitors.monthly_partials(accepted)
-        # The stamp tells a compaction whether it still holds this load's rows.
-        sinks.write_load(partials.withColumn("escrito", F.lit(uuid.uuid4().hex)), p["partials"], load_id)
+        store_partials(spark, checked.where(F.col("aceptada")).select(*VISIT_COLUMNS), load_id, root)
 
         text = checked.where(F.col("aceptada")).select(
             "source_file", *[F.col(f"txt_{c}").alias(c) for c in REPORT_COLUMNS]
@@ -128,10 +139,14 @@ def run_load(
     finally:
         checked.unpersist()
 
-    sinks.write_backup(bronze, p["backup"], load_date)
+    sinks.write_backup(bronze, p["backup"], load_date, load_id)
+
 
-    sinks.write_path(visitor_table_from_partials(spark, as_of, root), p["visitors"], "parquet")
-    return spark.read.parquet(p["visitors"])
+def store_partials(spark: SparkSession, visits: DataFrame, load_id: int, root: str | None = None) -> None:
+    """Replace the partial visitor aggregates of one load."""
+    # The stamp tells a compaction whether it still holds this load's rows.
+    partials = visitors.monthly_partials(visits).withColumn("escrito", F.lit(uuid.uuid4().hex))
+    sinks.write_load(partials, paths(spark, root)["partials"], load_id)
 
 
 def _stamps(partials: DataFrame) -> DataFrame:
@@ -146,7 +161,7 @@ def visitor_table_from_partials(spark: SparkSession, as_of, root: str | None = N
     p = paths(spark, root)
     partials = sinks.read_loads(spark, p["partials"])
     cols = visitors.PARTIAL_COLUMNS
-    if _exists(spark, p["folded"]):
+    if lake.exists(spark, p["folded"]):
         folded = spark.read.parquet(p["folded"])
         if folded.join(_stamps(partials), ["load_id", "escrito"], "left_anti").isEmpty():
             later = partials.join(folded.select("load_id"), "load_id", "left_anti")
@@ -157,8 +172,11 @@ def visitor_table_from_partials(spark: SparkSession, as_of, root: str | None = N
 def compact_partials(spark: SparkSession, through_load: int, root: str | None = None) -> None:
     """Fold the partials of loads up to ``through_load`` into one table, so a
     refresh reads one row per address and month for that history plus the
-    partials of later loads. The loads' own partials stay."""
+    partials of later loads. The loads' own partials stay. Before any load there
+    is nothing to fold."""
     p = paths(spark, root)
+    if not lake.exists(spark, p["partials"]):
+        return
     old = sinks.read_loads(spark, p["partials"]).where(F.col("load_id") <= through_load)
     folded = old.groupBy("email", "anio", "mes").agg(
         F.min("primera").alias("primera"),
@@ -188,10 +206,51 @@ def medallion_load(
 
 
 def backup_compressed(spark: SparkSession, tables_dir: str, load_date=dt.date(2025, 2, 15),
-                      root: str | None = None) -> DataFrame:
-    """Gzip copy of the report lines for one load date, read back."""
+                      load_id: int = 1, root: str | None = None) -> DataFrame:
+    """Gzip copy of the report lines of one load on one date, read back."""
     out = paths(spark, root)["backup"]
     lines = cleaning.distinct_lines(read_table(spark, tables_dir, "report_lines"))
-    sinks.write_backup(lines, out, load_date)
-    back = sinks.read_backup(spark, out)
-    return back.where(F.col("load_date") == F.lit(load_date).cast("date"))
+    sinks.write_backup(lines, out, load_date, load_id)
+    back = sinks.read_backup(spark, out).where((F.col("load_date") == F.lit(load_date).cast("date")) & (F.col("load_id") == load_id))
+    return back.drop("load_id")
+
+
+def load_reruns(spark: SparkSession, tables_dir: str, load_date=dt.date(2025, 2, 15), root: str | None = None) -> DataFrame:
+    """Run every attempt of ``load_deliveries`` as a load and return the load log:
+    per load and file of its last run, the lines read, accepted and rejected,
+    beside the rows that the stores hold for the file afterwards."""
+    root = root or lake.fresh_dir(spark, "recargas")
+    deliveries = read_table(spark, tables_dir, "load_deliveries")
+    names = validation.expected_header(read_table(spark, tables_dir, "layout_columns"))
+    attempts.replay(deliveries, attempts.attempts_in(deliveries),
+                    lambda load_id, attempt, lines: store_load(spark, lines, load_id, load_date, names, root))
+    last = deliveries.groupBy("load_id").agg(F.max("attempt").alias("attempt"))
+    stored = sinks.read_loads(spark, paths(spark, root)["validated"]).groupBy("load_id", "source_file").agg(
+        F.count_if("aceptada").alias("guardadas"), F.count_if(~F.col("aceptada")).alias("en_cuarentena"))
+    # A full join, so that stored rows which no log entry explains would show.
+    log = audit_log(spark, root).join(stored, ["load_id", "source_file"], "full").join(last, "load_id")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(f"filas_{name}")
+    return log.select("load_id", "source_file", "attempt", "filas_leidas", "filas_aceptadas", "filas_rechazadas", "estado",
+                      count("guardadas"), count("en_cuarentena"))
+
+
+def visitor_compaction(spark: SparkSession, tables_dir: str, as_of=dt.date(2025, 2, 15), root: str | None = None) -> DataFrame:
+    """The visitor table over each load's last run in ``load_deliveries``, with the
+    older half of the loads compacted after their first runs, before the other
+    loads and all reruns, and everything compacted at the end."""
+    root = root or lake.fresh_dir(spark, "compactacion")
+    deliveries = read_table(spark, tables_dir, "load_deliveries")
+    runs = attempts.attempts_in(deliveries)
+    loads = sorted({load_id for load_id, _ in runs})
+    older = loads[: len(loads) // 2]
+    first = [min(x for x in runs if x[0] == load_id) for load_id in older]
+
+    def run(load_id: int, attempt: int, lines: DataFrame) -> None:
+        store_partials(spark, cleaning.clean_visits(lines, columns=VISITOR_FIELDS), load_id, root)
+
+    compact_partials(spark, 0, root)
+    attempts.replay(deliveries, first, run)
+    compact_partials(spark, max(older, default=0), root)
+    attempts.replay(deliveries, [x for x in runs if x not in first], run)
+    compact_partials(spark, max(loads, default=0), root)
+    return visitor_table_from_partials(spark, as_of, root)

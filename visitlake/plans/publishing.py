@@ -64,6 +64,10 @@ def load_statistics(spark: SparkSession, csv_path: str, database: str = "estadis
     return spark.table(f"{database}.{table}")
 
 
+def _is_header() -> F.Column:
+    return F.coalesce(F.lower(F.trim(F.col("email"))) == F.lit("email"), F.lit(False))
+
+
 def stage_and_promote(spark: SparkSession, csv_path: str, load_id: int, database: str = "staging",
                       staging: str = "visitas_staging", target: str = "visitas",
                       location_root: str | None = None) -> DataFrame:
@@ -75,8 +79,7 @@ def stage_and_promote(spark: SparkSession, csv_path: str, load_id: int, database
     staged_name = f"{database}.{staging}"
     catalog.publish(landed, database, staging)
     named = spark.table(staged_name).toDF(*REPORT_COLUMNS)
-    header = F.coalesce(F.lower(F.trim(F.col("email"))) == F.lit("email"), F.lit(False))
-    rows = named.where(~header).withColumn("load_id", F.lit(load_id).cast("bigint"))
+    rows = named.where(~_is_header()).withColumn("load_id", F.lit(load_id).cast("bigint"))
     target_name = f"{database}.{target}"
     if not spark.catalog.tableExists(target_name):
         rows.limit(0).write.format("parquet").partitionBy("load_id").saveAsTable(target_name)
@@ -89,6 +92,13 @@ def stage_and_promote(spark: SparkSession, csv_path: str, load_id: int, database
     return spark.table(target_name)
 
 
+def append_report_rows(rows: DataFrame, path: str, load_date) -> None:
+    """Append the rows of one day's reports, without header rows, to the table at
+    ``path``. Files of earlier days are not touched."""
+    sinks.write_path(rows.where(~_is_header()).select(*REPORT_COLUMNS, F.lit(load_date).cast("date").alias("fecha_carga")),
+                     path, mode="append")
+
+
 def convert(spark: SparkSession, src: str, src_format: str, dst: str, dst_format: str, schema=None) -> DataFrame:
     """Rewrite a table in another file format, values unchanged; returns the
     written copy read back. CSV is written and read with exact options."""

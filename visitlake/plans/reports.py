@@ -185,6 +185,12 @@ def export_visitors_json(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     return sinks.json_lines(table, key="email")
 
 
+def visitor_batch_rows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The visitor table as rows of a prepared database batch, to check types and
+    NULLs without a database."""
+    return sinks.batch_rows(visitor_table(spark, tables_dir, as_of).select(*visitors.VISITOR_COLUMNS), key="email")
+
+
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows sent one or more calendar months before their file's delivery
     month, per file and months of delay."""
@@ -363,6 +369,14 @@ def load_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return control.load_log_report(read_table(spark, tables_dir, "load_log"))
 
 
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each report file is in the landing folders, in the load log and
+    among the loaded rows."""
+    loaded = visits(spark, tables_dir, []).select("source_file").unionByName(visit_rows(spark, tables_dir).select("source_file"))
+    return control.load_reconciliation(read_table(spark, tables_dir, "delivered_files"), read_table(spark, tables_dir, "load_log"),
+                                       report_lines(spark, tables_dir), loaded)
+
+
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return control.file_inventory(read_table(spark, tables_dir, "delivered_files"))
 

@@ -2,8 +2,8 @@
 dated snapshots, logs and JDBC databases.
 
 Writers never collect rows: every export is a distributed write. Replacing
-"one load" or "one date" uses dynamic partition overwrite, so a rerun replaces
-only its own partition and never duplicates rows.
+one load or one date overwrites a folder of its own, so a rerun replaces what it
+wrote before and nothing else.
 """
 
 from __future__ import annotations
@@ -100,6 +100,19 @@ def insert_statements(df: DataFrame, table: str, key: str | None = None) -> Data
     return df.select(*keep, stmt.alias("sentencia"))
 
 
+# Database types of a table's columns.
+SQL_TYPES = {"string": "VARCHAR", "timestamp": "TIMESTAMP", "bigint": "BIGINT", "int": "INTEGER", "date": "DATE", "double": "DOUBLE"}
+
+
+def batch_rows(df: DataFrame, key: str) -> DataFrame:
+    """Each row as the values of a prepared statement: ``valores`` as text, with
+    timestamps in UTC, and the database types ``tipos``, both in column order.
+    A NULL stays a NULL element."""
+    kinds = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    values = [utc_text(F.col(n), "yyyy-MM-dd HH:mm:ss") if k == "timestamp" else F.col(n).cast("string") for n, k in kinds.items()]
+    return df.select(key, F.array(*values).alias("valores"), F.array(*[F.lit(SQL_TYPES[k]) for k in kinds.values()]).alias("tipos"))
+
+
 def write_sql_script(df: DataFrame, table: str, path: str, key: str | None = None) -> DataFrame:
     """Export rows as text files of ``INSERT`` statements; returns the statements."""
     statements = insert_statements(df, table, key)
@@ -133,14 +146,15 @@ def read_error_log(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_exact(spark, path, "logged_at string, mensaje_error string", header=True)
 
 
-def write_backup(lines: DataFrame, path: str, load_date) -> None:
-    """Gzip-compressed copy of report lines under ``load_date=/source_file=``.
+def write_backup(lines: DataFrame, path: str, load_date, load_id: int = 1) -> None:
+    """Gzip-compressed copy of report lines under ``load_date=/load_id=/source_file=``.
 
     Each stored line is ``<line_no>\t<original line>``: the number keeps the
     copy restorable whatever the file layout, and the original bytes (carriage
     returns, byte-order marks, quotes, blank lines) follow untouched. Lines are
     range-partitioned by file and number, so a large report file is written by
-    several tasks in order. Rewriting a load date replaces only that date.
+    several tasks in order. Writing a load again on the same date replaces its
+    copy and no other.
     """
     parts = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = lines.repartitionByRange(parts, "source_file", "line_no").sortWithinPartitions("source_file", "line_no")
@@ -152,16 +166,17 @@ def write_backup(lines: DataFrame, path: str, load_date) -> None:
         .option("compression", "gzip")
         .option("lineSep", "\n")
         .partitionBy("source_file")
-        .text(f"{path}/load_date={load_date}")
+        .text(f"{path}/load_date={load_date}/load_id={load_id}")
     )
 
 
 def read_backup(spark: SparkSession, path: str) -> DataFrame:
     """Read a backup written by :func:`write_backup`."""
-    raw = spark.read.schema("value string, load_date string, source_file string").option("lineSep", "\n").text(path)
+    raw = spark.read.schema("value string, load_date string, load_id long, source_file string").option("lineSep", "\n").text(path)
     tab = F.instr(F.col("value"), "\t")
     return raw.select(
         F.col("load_date").cast("date").alias("load_date"),
+        "load_id",
         F.col("source_file").cast("string").alias("source_file"),
         F.substring(F.col("value"), F.lit(1), tab - 1).cast("bigint").alias("line_no"),
         F.col("value").substr(tab + 1, F.length("value")).alias("value"),
