@@ -161,6 +161,16 @@ def test_repeated_passages(spark, docs, empty):
     assert line_dedup.drop_repeated_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("words", [2, 7, 12, 40])
+def test_repeated_passages_in_lines_of_any_length(spark, words):
+    lines = lambda seed, n: [" ".join(random.Random(f"{seed} {i}").choices(WORDS, k=words)) for i in range(n)]
+    passage = lines("shared", max(2, 80 // words))
+    own = [(i, [*lines(f"before {i}", 5), f"from here {i}"], [f"to here {i}", *lines(f"after {i}", 5)]) for i in range(30)]
+    docs = spark.createDataFrame([(i, "\n".join(a + passage + b)) for i, a, b in own], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_passages(docs).collect()}
+    assert got == {i: "\n".join(a + (passage if i == 0 else []) + b) for i, a, b in own}
+
+
 def plain_simhash(text):
     words = text.encode().lower().split() if text else []
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i : i + 3]), 42) for i in range(max(1, len(words) - 2))] if words else []

@@ -1,12 +1,12 @@
-"""Removal of passages that repeat across documents, by content-defined chunks.
-
-The lines of a text are joined to chunks whose ends depend only on the lines
-beside them: a rolling hash over the last lines ends a chunk, and so does a line
-long enough to be a passage of its own. A passage inserted into another document
-is therefore cut the same way there, whatever stands before it. Chunks with
-equal hashes in several places, of one document or more, are compared byte by
-byte; all but the first copy, by doc_id and position, are repeats. Neighbouring repeats that reach ``min_chars``
-characters together are removed, so short common lines stay.
+"""Removal of passages that repeat across documents, whole lines at a time.
+
+A passage is a run of lines of ``min_chars`` characters or more. From every line
+the shortest passage that starts there is looked up, and the shortest one that
+ends there. A longer passage that stands in two places consists of such shortest
+ones, its first and last lines included, so it is found as a whole, whatever
+stands around it and however short its lines are. Passages are compared by 128
+bits of their SHA-256 digest; all but the first copy, by doc_id and position, are
+repeats, and the lines of repeats are removed. Short common lines stay.
 """
 
 from __future__ import annotations
@@ -14,88 +14,73 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitlake.llm.storage import store
+
 MIN_CHARS = 160
-LONG_LINE = 60
-ROLLING_LINES = 2
-MEAN_LINES = 4
 
 
 def _with(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def chunks(text: Column, long_line: int = LONG_LINE, rolling: int = ROLLING_LINES, mean_lines: int = MEAN_LINES) -> Column:
-    """The text's chunks in order; joined by line breaks they give the text again.
-    A null text has none, an empty one has one empty chunk."""
-
-    def ends(lines: Column) -> Column:
-        """Indexes of the lines that end a chunk."""
-        last = F.size(lines) - 1
-
-        def ends_here(at: Column) -> Column:
-            after = F.get(lines, at + 1)
-            rolled = F.xxhash64(*[F.get(lines, at - i) for i in range(rolling)])
-            return ((at == last) | (F.length(F.get(lines, at)) >= long_line) | (F.length(after) >= long_line)
-                    | (F.pmod(rolled, F.lit(mean_lines)) == 0))
-
-        return F.filter(F.sequence(F.lit(0), last), ends_here)
+def chunks(text: Column) -> Column:
+    """The text's lines in order; joined by line breaks they give the text again.
+    A null text has none, an empty one has one empty line."""
+    return F.split(text, "\n")
 
-    def cut(lines: Column) -> Column:
-        def joined(end: Column, at: Column, all_ends: Column) -> Column:
-            start = F.coalesce(F.get(all_ends, at - 1) + 1, F.lit(0))
-            one = F.get(lines, end)
-            many = F.array_join(F.transform(F.sequence(start, end), lambda i: F.get(lines, i)), "\n")
-            return F.when(start == end, one).otherwise(many)
 
-        return _with(ends(lines), lambda found: F.transform(found, lambda end, at: joined(end, at, found)))
+def passages(text: Column, min_chars: int = MIN_CHARS) -> Column:
+    """The shortest passages that start or end at each line: ``from`` and ``to``,
+    the numbers of their first and last lines, and ``digest``."""
+    # One match at each line's start; its group is empty if too little text follows.
+    shortest = F.lit(rf"(?<![^\n])(?=((?s:.{{{min_chars}}})[^\n]*)?)")
+    last = F.size(chunks(text)) - 1
+    breaks = lambda own: F.length(own) - F.length(F.translate(own, "\n", ""))
+    digest = lambda own: F.unhex(F.substring(F.sha2(own, 256), 1, 32)).alias("digest")
 
-    return _with(F.split(text, "\n"), cut)
+    def starting(own: Column, at: Column) -> Column:
+        return F.when(own != "", F.struct(at.alias("from"), (at + breaks(own)).alias("to"), digest(own)))
 
+    def ending(own: Column, at: Column) -> Column:
+        """``own`` is written backwards. If it is too short without its last line,
+        it is also the shortest passage that starts where it does."""
+        rest = F.length(own) - F.instr(own, "\n")
+        return F.when((F.instr(own, "\n") > 0) & (rest >= min_chars),
+                      F.struct((last - at - breaks(own)).alias("from"), (last - at).alias("to"), digest(F.reverse(own))))
 
-def _places(docs: DataFrame) -> DataFrame:
-    """One row per chunk. ``doc_key`` tells rows with equal doc_id apart by their
-    text; repeated rows count as one document."""
-    return docs.select(F.col("doc_id").alias("_doc_id"), F.xxhash64("text").alias("_doc_key"),
-                       F.posexplode(chunks(F.col("text"))).alias("_at", "_chunk"))
+    both = F.concat(F.transform(F.regexp_extract_all(text, shortest, F.lit(1)), starting),
+                    F.transform(F.regexp_extract_all(F.reverse(text), shortest, F.lit(1)), ending))
+    return F.filter(both, lambda own: own.isNotNull())
 
 
-def repeats(docs: DataFrame) -> DataFrame:
-    """Places ``_doc_id, _doc_key, _at`` of chunks that stand at an earlier place
-    too, earlier by doc_id and then by position."""
-    places = _places(docs).where("_chunk <> ''").withColumn("_hash", F.xxhash64("_chunk"))
-    place = F.struct("_doc_id", "_doc_key", "_at")
-    often = places.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash")
-    shared = places.join(often, "_hash", "left_semi")
-    # Grouping by the chunk itself compares its bytes.
-    first = shared.groupBy("_hash", "_chunk").agg(F.min(place).alias("_first"))
-    return (shared.join(first, ["_hash", "_chunk"]).where(place != F.col("_first"))
-            .select("_doc_id", "_doc_key", "_at"))
+def repeats(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Places ``_doc_id, _doc_key, from, to`` of passages that stand at an earlier
+    place too, earlier by doc_id and then by position. ``_doc_key`` tells rows with
+    equal doc_id apart by their text; repeated rows count as one document."""
+    places = store(docs.select(F.col("doc_id").alias("_doc_id"), F.xxhash64("text").alias("_doc_key"),
+                               F.inline(passages(F.col("text"), min_chars))), "passages")
+    place = F.struct("_doc_id", "_doc_key", "from")
+    often = places.groupBy("digest").agg(F.count("*").alias("_n")).where("_n > 1").select("digest")
+    shared = places.join(often, "digest", "left_semi")
+    first = shared.groupBy("digest").agg(F.min(place).alias("_first"))
+    return shared.join(first, "digest").where(~place.eqNullSafe(F.col("_first"))).select("_doc_id", "_doc_key", "from", "to")
 
 
 def drop_repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """The same rows and columns with repeated passages cut out of ``text``, and
     ``removed_chars`` beside them. Every document stays, if need be with an
     empty text; null texts stay null. ``docs`` needs ``doc_id`` and ``text``."""
-    found = repeats(docs).distinct().groupBy("_doc_id", "_doc_key").agg(F.collect_list("_at").alias("_repeats"))
+    found = repeats(docs, min_chars).groupBy("_doc_id", "_doc_key").agg(F.collect_list(F.struct("from", "to")).alias("_repeats"))
     # One row per document at most, so the long side of the join isn't widened.
     key = F.xxhash64("text")
     joined = docs.withColumn("_key", key).join(
         found, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_doc_key")), "left")
 
-    def kept(parts: Column) -> Column:
-        """The text without runs of repeats that are long enough."""
-        repeated = lambda at: F.array_contains(F.col("_repeats"), at)
-
-        def joined(begins: Column) -> Column:
-            def run(start: Column, at: Column) -> Column:
-                end = F.coalesce(F.get(begins, at + 1), F.size(parts)) - 1
-                body = F.array_join(F.transform(F.sequence(start, end), lambda i: F.get(parts, i)), "\n")
-                return F.when(~repeated(start) | (F.length(body) < min_chars), body)
-
-            return F.array_join(F.transform(begins, run), "\n")  # skips the nulls of removed runs
-
-        begins = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda at: (at == 0) | (repeated(at) != repeated(at - 1)))
-        return _with(begins, joined)
+    def kept(lines: Column) -> Column:
+        """The text without the lines of repeats."""
+        repeated = F.flatten(F.transform("_repeats", lambda own: F.sequence(own["from"], own["to"])))
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), repeated)
+        return F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")
 
     text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(_with(chunks(F.col("text")), kept))
     return (joined.withColumn("_kept", text)
