@@ -171,6 +171,15 @@ def test_repeated_passages_in_lines_of_any_length(spark, words):
     assert got == {i: "\n".join(a + (passage if i == 0 else []) + b) for i, a, b in own}
 
 
+def test_repeated_passages_with_blank_lines(spark):
+    parts = [" ".join(random.Random(f"part {i}").choices(WORDS, k=15)) for i in range(4)]
+    gaps = ["\n\n", "\n", "\n \n\n", "\n\n"]
+    assert all(60 <= len(p) < line_dedup.MIN_CHARS for p in parts)
+    docs = spark.createDataFrame([(i, f"top {i}\n\n{gap.join(parts)}\n\nend {i}") for i, gap in enumerate(gaps)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_passages(docs).collect()}
+    assert got == {0: docs.first()["text"]} | {i: f"top {i}\n\n\nend {i}" for i in (1, 2, 3)}
+
+
 def plain_simhash(text):
     words = text.encode().lower().split() if text else []
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i : i + 3]), 42) for i in range(max(1, len(words) - 2))] if words else []

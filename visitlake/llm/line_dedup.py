@@ -6,7 +6,8 @@ ends there. A longer passage that stands in two places consists of such shortest
 ones, its first and last lines included, so it is found as a whole, whatever
 stands around it and however short its lines are. Passages are compared by 128
 bits of their SHA-256 digest; all but the first copy, by doc_id and position, are
-repeats, and the lines of repeats are removed. Short common lines stay.
+repeats, and the lines of repeats are removed. Short common lines stay. Blank
+lines don't count: they neither part a passage nor tell two copies apart.
 """
 
 from __future__ import annotations
@@ -32,21 +33,31 @@ def chunks(text: Column) -> Column:
 def passages(text: Column, min_chars: int = MIN_CHARS) -> Column:
     """The shortest passages that start or end at each line: ``from`` and ``to``,
     the numbers of their first and last lines, and ``digest``."""
+    filled = lambda lines: F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: F.get(lines, at).rlike(r"\S"))
+    found = _with(chunks(text), lambda lines: _with(filled(lines), lambda own: _with(
+        F.array_join(F.transform(own, lambda at: F.get(lines, at)), "\n"), lambda body: _shortest(body, own, min_chars))))
+    return F.when(text.isNotNull(), found)
+
+
+def _shortest(text: Column, filled: Column, min_chars: int) -> Column:
+    """:func:`passages` of a text without blank lines; ``filled`` are the numbers
+    that its lines have in the whole text."""
     # One match at each line's start; its group is empty if too little text follows.
     shortest = F.lit(rf"(?<![^\n])(?=((?s:.{{{min_chars}}})[^\n]*)?)")
-    last = F.size(chunks(text)) - 1
+    last = F.size(filled) - 1
+    span = lambda first, end: (F.get(filled, first).alias("from"), F.get(filled, end).alias("to"))
     breaks = lambda own: F.length(own) - F.length(F.translate(own, "\n", ""))
     digest = lambda own: F.unhex(F.substring(F.sha2(own, 256), 1, 32)).alias("digest")
 
     def starting(own: Column, at: Column) -> Column:
-        return F.when(own != "", F.struct(at.alias("from"), (at + breaks(own)).alias("to"), digest(own)))
+        return F.when(own != "", F.struct(*span(at, at + breaks(own)), digest(own)))
 
     def ending(own: Column, at: Column) -> Column:
         """``own`` is written backwards. If it is too short without its last line,
         it is also the shortest passage that starts where it does."""
         rest = F.length(own) - F.instr(own, "\n")
         return F.when((F.instr(own, "\n") > 0) & (rest >= min_chars),
-                      F.struct((last - at - breaks(own)).alias("from"), (last - at).alias("to"), digest(F.reverse(own))))
+                      F.struct(*span(last - at - breaks(own), last - at), digest(F.reverse(own))))
 
     both = F.concat(F.transform(F.regexp_extract_all(text, shortest, F.lit(1)), starting),
                     F.transform(F.regexp_extract_all(F.reverse(text), shortest, F.lit(1)), ending))
