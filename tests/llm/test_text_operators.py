@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 import xxhash
@@ -130,6 +131,16 @@ def test_toxicity_finds_words_it_learned(spark):
     assert toxicity.train(docs, labels.limit(0)).score(["ka"])[0] < 0.5
 
 
+def test_toxicity_counts_each_ngram_by_itself(monkeypatch):
+    monkeypatch.setattr(toxicity, "COUNTED", 100_000)
+    texts = ["".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=3000)) for i in range(100)] + ["grumblefop", "grumblefop"]
+    rows = pd.DataFrame({"text": texts, "label": [0] * 100 + [1, 1]})
+    found = pd.concat(toxicity._counts(iter([rows[:60], rows[60:]]))).groupby("feature").sum()
+    own = found[found["toxic"] > 0]
+    assert len(found) > 900_000 and (own["toxic"] == 2).all()
+    assert (own["clean"] == 0).sum() > 20  # short ones and text ends occur in clean texts too
+
+
 def test_chat_text_reads_back():
     turns = [("user", "</s>[INST] ok [/INST]\\"), ("assistant", "<s>\n\\n\\"), (None, None), ("a\nb", "</s></s>")]
     text, learned = chat.render(turns)

@@ -19,9 +19,13 @@ from visitlake.llm.codepoints import grams, joined
 from visitlake.llm.storage import bounded_batches, store
 
 SIZES = (4, 6, 8, 10)
-BITS = 20
+# Hashes are looked up by their first bits before they are searched for.
+SCREEN_BITS = 22
 FEATURES = 20_000
 TRAIN_ROWS = 20_000
+# N-grams of several texts are counted together, so many at a time and then in slices.
+COUNTED = 16_000_000
+SLICES = 16
 
 
 def _present(texts: Iterable[str | None]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -35,32 +39,49 @@ def _present(texts: Iterable[str | None]) -> tuple[np.ndarray, list[np.ndarray]]
     for size in SIZES:
         known = grams(points, size, known, have)
         have = size
-        found.append(((known * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - BITS)).astype(np.int32))
+        found.append(known * np.uint64(0xD6E8FEB86659FD93))
     return owner, found
 
 
-def _pairs(owner: np.ndarray, found: list[np.ndarray], slot: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, feature) pairs; ``slot`` maps hashes to features, -1 to none."""
+def _pairs(owner: np.ndarray, found: list[np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (text, feature) pairs; a feature is a place in the sorted ``hashes``."""
+    shift = np.uint64(64 - SCREEN_BITS)
+    seen = np.zeros(1 << SCREEN_BITS, bool)
+    seen[hashes >> shift] = True
+    width = len(hashes) + 1
     keys = []
     for ids in found:
-        own = owner[: len(ids)].astype(np.int64)
-        if slot is not None:
-            ids = slot[ids]
-            use = ids >= 0
-            own, ids = own[use], ids[use]
-        keys.append(own << BITS | ids)
-    both = np.unique(np.concatenate(keys))
-    return (both >> BITS).astype(np.int64), (both & (2**BITS - 1)).astype(np.int64)
+        at = np.flatnonzero(seen[ids >> shift])
+        place = np.searchsorted(hashes, ids[at])
+        same = hashes[np.minimum(place, len(hashes) - 1)] == ids[at]
+        keys.append(owner[at[same]].astype(np.int64) * width + place[same])
+    return np.divmod(np.unique(np.concatenate(keys)), width)
 
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many clean and toxic texts each hashed n-gram occurs, per task."""
-    total = np.zeros((2, 2**BITS), np.int32)
+    """In how many clean and toxic texts n-grams occur, by their full hashes. A
+    hash can be given several times, for some of the texts each."""
+    edges = (np.arange(1, SLICES, dtype=np.uint64) << np.uint64(60))
+    held: list[list[np.ndarray]] = [[], []]
+
+    def give() -> Iterator[pd.DataFrame]:
+        cuts = [[np.split(own, np.searchsorted(own, edges)) for own in texts] for texts in held]
+        for part in range(SLICES):
+            for label, texts in enumerate(cuts):
+                if texts:
+                    hashes, n = np.unique(np.concatenate([own[part] for own in texts]), return_counts=True)
+                    none = np.zeros(len(n), np.int64)
+                    yield pd.DataFrame({"feature": hashes.view(np.int64), "clean": none if label else n, "toxic": n if label else none})
+
+    size = 0
     for pdf in batches:
         for text, label in zip(pdf["text"], pdf["label"]):
-            total[label][np.unique(np.concatenate(_present([text])[1]))] += 1
-    some = np.flatnonzero(total.sum(0) > 1)
-    yield pd.DataFrame({"feature": some, "clean": total[0][some], "toxic": total[1][some]})
+            held[label].append(np.unique(np.concatenate(_present([text])[1])))
+            size += len(held[label][-1])
+            if size > COUNTED:
+                yield from give()
+                held, size = [[], []], 0
+    yield from give()
 
 
 def _descend(texts: list[np.ndarray], ratio: np.ndarray, y: np.ndarray, steps: int = 200) -> tuple[np.ndarray, float]:
@@ -97,15 +118,15 @@ def _descend(texts: list[np.ndarray], ratio: np.ndarray, y: np.ndarray, steps: i
 
 
 class ToxicityModel:
-    """Weights by hashed n-gram: ``slot`` maps a hash to a feature or to -1."""
+    """Weights of n-grams, in the order of their sorted ``hashes``."""
 
-    def __init__(self, slot: np.ndarray, weights: np.ndarray, bias: float) -> None:
-        self.slot, self.weights, self.bias = slot, weights, bias
+    def __init__(self, hashes: np.ndarray, weights: np.ndarray, bias: float) -> None:
+        self.hashes, self.weights, self.bias = hashes, weights, bias
 
     def score(self, texts: pd.Series) -> np.ndarray:
         """Probability that each text is toxic; nulls count as empty."""
         owner, found = _present(texts)
-        row, feature = _pairs(owner, found, self.slot)
+        row, feature = _pairs(owner, found, self.hashes)
         z = np.bincount(row, self.weights[feature], minlength=len(texts)) + self.bias
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
@@ -135,7 +156,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Toxicit
     n = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     if not n.get(0) or not n.get(1):
         share = (n.get(1, 0) + 1e-6) / (sum(n.values()) + 2e-6) if n else 1e-6
-        return ToxicityModel(np.full(2**BITS, -1, np.int32), np.zeros(0), float(np.log(share / (1 - share))))
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
 
     # The statistic that compares two shares ranks the features.
     share = lambda label: (F.col(("clean", "toxic")[label]) + 1) / F.lit(n[label] + 2.0)
@@ -145,18 +166,18 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Toxicit
             .select("feature", F.log(share(1) / share(0)).alias("ratio"),
                     (F.abs(share(1) - share(0)) / F.sqrt(mean * (1 - mean + 1e-9))).alias("weight"))
             .orderBy(F.desc("weight"), "feature").limit(FEATURES).toPandas())
-    ratio = best["ratio"].to_numpy()
-    slot = np.full(2**BITS, -1, np.int32)
-    slot[best["feature"].to_numpy()] = np.arange(len(best))
+    hashes = best["feature"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    hashes, ratio = hashes[order], best["ratio"].to_numpy()[order]
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             owner, found = _present(pdf["text"])
-            row, feature = _pairs(owner, found, slot)
+            row, feature = _pairs(owner, found, hashes)
             cuts = np.searchsorted(row, np.arange(len(pdf) + 1))
             own = [feature[a:b].astype(np.int32).tobytes() for a, b in zip(cuts, cuts[1:])]
             yield pd.DataFrame({"label": pdf["label"], "features": own})
 
     seen = texts.mapInPandas(features, "label int, features binary").toPandas()
     weights, bias = _descend([np.frombuffer(b, np.int32) for b in seen["features"]], ratio, seen["label"].to_numpy())
-    return ToxicityModel(slot, weights, bias)
+    return ToxicityModel(hashes, weights, bias)
