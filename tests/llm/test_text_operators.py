@@ -229,6 +229,12 @@ def test_near_duplicates(spark, docs, empty):
     assert simhash.group_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    a, b = prose(1), prose(2)
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b)], "doc_id long, text string")
+    assert {tuple(r) for r in simhash.keep_one_per_group(docs).collect()} == {(1, a), (2, b)}
+
+
 def test_edit_distance_in_a_band():
     rng = random.Random(6)
     for _ in range(200):

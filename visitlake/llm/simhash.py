@@ -134,8 +134,14 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int
 
     Rows with a null doc_id are grouped like others but never name a group; a
     group of such rows alone has a null ``component_id``."""
+    return _grouped(docs, shingle, distance).select("doc_id", "print", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """:func:`group_near_duplicates` with ``text_key``, a hash of the row's text."""
     bounded_batches(docs.sparkSession)
-    prints = store(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("print")), "simhash-prints")
+    prints = store(docs.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprint_column(F.col("text"), shingle).alias("print")),
+                   "simhash-prints")
     # Equal fingerprints are one node, so copies cost nothing from here on.
     nodes = store(prints.groupBy("print").agg(F.min("doc_id").alias("first"))
                   .select("print", "first", F.coalesce("first", F.xxhash64("print")).alias("node")), "simhash-nodes")
@@ -144,12 +150,15 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int
     named = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     names = named.groupBy("group").agg(F.min("first").alias("component_id"))
     classes = named.join(names, "group").select("print", "component_id")
-    return prints.join(classes, "print").select("doc_id", "print", "component_id")
+    return prints.join(classes, "print").select("doc_id", "text_key", "print", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """``docs`` without near duplicates: of each group the document with the
-    smallest doc_id stays. Rows that share this id are one document and all stay;
-    rows without an id can't be named and stay too."""
-    groups = group_near_duplicates(docs.select("doc_id", "text"), shingle, distance)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    smallest doc_id stays. Rows of the group that share this id are one document and
+    all stay; rows without an id can't be named and stay too. Rows that share an id
+    but not their text are judged each by its own group."""
+    groups = _grouped(docs.select("doc_id", "text"), shingle, distance)
+    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"))
+    same = (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key"))
+    return docs.join(extra, same, "left_anti").select(docs.columns)
