@@ -265,6 +265,12 @@ def test_benchmark_passages(spark, docs, empty):
     assert decontamination.benchmark_matches(empty, bench).count() == decontamination.benchmark_matches(own, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_texts_match_word_for_word(spark):
+    docs = spark.createDataFrame([(1, "so: What  is 2+2? I ask"), (2, "somewhat is 2+2?"), (3, "who was king"), (4, "who was kingly")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "what is 2+2?"), (2, "Who was king"), (3, "?")], "item_id long, text string")
+    assert {tuple(r) for r in decontamination.benchmark_matches(docs, bench).collect()} == {(1, 1, 4, 0), (3, 2, 0, 0)}
+
+
 def test_stored_tables_lie_in_the_shared_folder(spark, docs):
     folder = storage.shared_dir(spark).removeprefix("file:").rstrip("/")
     assert folder in storage.store(docs, "again").inputFiles()[0]

@@ -4,12 +4,14 @@ Each benchmark text is cut into overlapping pieces of ``PIECE`` characters. If a
 document holds a piece with at most ``e`` edits, both share at least
 ``n + 1 - q (e + 1)`` q-grams, and these lie on nearby diagonals. Shared q-grams
 are counted in overlapping diagonal bands; bands that reach the bound are aligned,
-within a band, to verify the edits. Letter case and the width of white space
-don't count.
+within a band, to verify the edits. Texts under ``SHORTEST`` characters must stand in
+a document word for word. Letter case and the width of white space don't count.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,7 @@ PIECE = 100
 ERROR_SHARE = 0.08
 SHORTEST = 30
 BLOCK_CHARS = 4_000_000
+WORD = re.compile(r"\w+")
 
 
 def plain(text: str | None) -> str:
@@ -58,9 +61,13 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]], q: int = Q) -> None:
         self.q, self.pieces, self.items = q, [], []
+        # Short texts by their first word, with its place in them.
+        self.short: defaultdict[str, list[tuple[str, int, int]]] = defaultdict(list)
         for item_id, text in items:
             own = plain(text)
             if len(own) < SHORTEST:
+                if word := WORD.search(own):
+                    self.short[word[0]].append((own, word.start(), item_id))
                 continue
             last = max(0, len(own) - PIECE)
             for start in sorted({*range(0, last, PIECE // 2), last}):
@@ -79,6 +86,19 @@ class PassageIndex:
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.hashes >> np.uint64(42)] = True
 
+    def search_short(self, texts: list[str]) -> list[tuple[int, int, int, int]]:
+        """Like :func:`search`, for the short texts: whole words without edits."""
+        found: dict[tuple[int, int], int] = {}
+        for i, text in enumerate(texts if self.short else []):
+            for word in WORD.finditer(text):
+                for own, lead, item in self.short.get(word[0], ()):
+                    start = word.start() - lead
+                    end = start + len(own)
+                    whole = not (WORD.match(own[-1]) and WORD.match(text[end : end + 1]))
+                    if start >= 0 and whole and text.startswith(own, start):
+                        found.setdefault((i, item), start)
+        return [(i, item, start, 0) for (i, item), start in found.items()]
+
     def search(self, texts: list[str]) -> list[tuple[int, int, int, int]]:
         """``text number, item_id, position, edits`` of verified pieces, the first
         one for each text and item; positions count in :func:`plain` text."""
@@ -121,8 +141,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     text)`` that holds a passage of ``benchmark(item_id, text)``.
 
     The benchmark is taken in blocks of bounded size, each compared with all
-    documents. Texts under :data:`SHORTEST` characters name nothing and are passed
-    over; shorter passages than a piece must match as a whole."""
+    documents. Passages shorter than a piece must match as a whole, and those under
+    :data:`SHORTEST` characters without edits, from word to word. Texts without any
+    letter or digit name nothing and are passed over."""
     spark = docs.sparkSession
     bounded_batches(spark)
     items = benchmark.select("item_id", "text").where("text is not null")
@@ -138,7 +159,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for pdf in batches:
-                hits = index.value.search([plain(t) for t in pdf["text"]])
+                texts = [plain(t) for t in pdf["text"]]
+                hits = index.value.search(texts) + index.value.search_short(texts)
                 ids = pdf["doc_id"].tolist()
                 yield pd.DataFrame([(ids[t], *rest) for t, *rest in hits], columns=["doc_id", "item_id", "position", "edits"])
 
