@@ -160,6 +160,12 @@ def test_reply_trees(spark):
     assert chat.format_threads(messages, best=1).where("tree_id = 1").count() == 1
 
 
+def test_conversations_without_an_id(spark):
+    rows = [(None, 1, "user", "q"), (None, 2, "assistant", "a"), (5, 1, "user", "x")]  # made up
+    threads = chat.format_threads(chat.thread_messages(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")))
+    assert {r["tree_id"]: [t for _, t in chat.parse(r["conversation"])] for r in threads.collect()} == {None: ["q", "a"], 5: ["x"]}
+
+
 def test_repeated_passages(spark, docs, empty):
     passage = "\n".join(" ".join(random.Random(i).choices(WORDS, k=20)) for i in range(4))
     texts = [prose(i) + "\n" + passage + ("" if i == 3 else "\n" + prose(i + 500)) for i in range(5)] + [None, "", "short line\nshort line", "short line"]

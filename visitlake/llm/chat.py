@@ -100,9 +100,15 @@ def format_threads(messages: DataFrame, best: int | None = None) -> DataFrame:
 
     Branches rank within their tree by mean score, higher first, then by leaf_id;
     ``best`` keeps so many of each tree. Null scores count as 0. Rows that repeat a
-    message_id with other content follow each other in the conversation."""
+    message_id with other content follow each other in the conversation. Messages
+    with a null tree_id form one tree, and those of a tree with a null message_id
+    count as one message, which nobody can answer."""
     bounded_batches(messages.sparkSession)
-    messages = store(messages.select("tree_id", "message_id", "parent_id", "role", "text", "score"), "messages")
+    # Joins never match nulls, but they match structs that hold one.
+    held = lambda name: F.struct(F.col(name).alias("id"))
+    messages = store(messages.select(held("tree_id").alias("tree_id"), held("message_id").alias("message_id"),
+                                     F.when(F.col("parent_id").isNotNull(), held("parent_id")).alias("parent_id"),
+                                     "role", "text", "score"), "messages")
     path = branches(messages)
     scored = (path.join(messages.select("tree_id", "message_id", "score"), ["tree_id", "message_id"])
               .groupBy("tree_id", "leaf_id").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("score")))
@@ -113,8 +119,8 @@ def format_threads(messages: DataFrame, best: int | None = None) -> DataFrame:
     turns = (path.join(ranked, ["tree_id", "leaf_id"]).join(messages.drop("score"), ["tree_id", "message_id"])
              .groupBy("tree_id", "leaf_id", "rank")
              .agg(F.sort_array(F.collect_list(F.struct((-F.col("above")).alias("at"), "role", "text"))).alias("turns")))
-    return turns.select("tree_id", "leaf_id", "rank", _written(F.col("turns.role"), F.col("turns.text")).alias("out")).select(
-        "tree_id", "leaf_id", "rank", "out.*")
+    return turns.select(F.col("tree_id.id").alias("tree_id"), F.col("leaf_id.id").alias("leaf_id"), "rank",
+                        _written(F.col("turns.role"), F.col("turns.text")).alias("out")).select("tree_id", "leaf_id", "rank", "out.*")
 
 
 def _written(roles: Column, texts: Column) -> Column:
