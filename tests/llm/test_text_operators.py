@@ -131,13 +131,12 @@ def test_toxicity_finds_words_it_learned(spark):
     assert toxicity.train(docs, labels.limit(0)).score(["ka"])[0] < 0.5
 
 
-def test_toxicity_counts_each_ngram_by_itself(monkeypatch):
-    monkeypatch.setattr(toxicity, "COUNTED", 100_000)
-    texts = ["".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=3000)) for i in range(100)] + ["grumblefop", "grumblefop"]
-    rows = pd.DataFrame({"text": texts, "label": [0] * 100 + [1, 1]})
-    found = pd.concat(toxicity._counts(iter([rows[:60], rows[60:]]))).groupby("feature").sum()
+def test_toxicity_counts_each_ngram_by_itself():
+    texts = ["".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=3000)) for i in range(300)] + ["grumblefop", "grumblefop"]
+    rows = pd.DataFrame({"text": texts, "label": [0] * 300 + [1, 1]})
+    found = pd.concat([own for part in range(3) for own in toxicity._counts(iter([rows[:60], rows[60:]]), part, 3)])
     own = found[found["toxic"] > 0]
-    assert len(found) > 900_000 and (own["toxic"] == 2).all()
+    assert found["feature"].is_unique and (own["toxic"] == 2).all()
     assert (own["clean"] == 0).sum() > 20  # short ones and text ends occur in clean texts too
 
 

@@ -8,6 +8,7 @@ ones. A logistic regression over the scaled features gives the score.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,9 +24,8 @@ SIZES = (4, 6, 8, 10)
 SCREEN_BITS = 22
 FEATURES = 20_000
 TRAIN_ROWS = 20_000
-# N-grams of several texts are counted together, so many at a time and then in slices.
-COUNTED = 16_000_000
-SLICES = 16
+# A task counts the n-grams in one slice of all hashes, about so many.
+COUNTED = 10_000_000
 
 
 def _present(texts: Iterable[str | None]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -39,7 +39,9 @@ def _present(texts: Iterable[str | None]) -> tuple[np.ndarray, list[np.ndarray]]
     for size in SIZES:
         known = grams(points, size, known, have)
         have = size
-        found.append(known * np.uint64(0xD6E8FEB86659FD93))
+        own = known * np.uint64(0xD6E8FEB86659FD93)
+        own[points[: len(own)] == 0] = 0  # from a gap into the next text
+        found.append(own)
     return owner, found
 
 
@@ -58,30 +60,31 @@ def _pairs(owner: np.ndarray, found: list[np.ndarray], hashes: np.ndarray) -> tu
     return np.divmod(np.unique(np.concatenate(keys)), width)
 
 
-def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many clean and toxic texts n-grams occur, by their full hashes. A
-    hash can be given several times, for some of the texts each."""
-    edges = (np.arange(1, SLICES, dtype=np.uint64) << np.uint64(60))
-    held: list[list[np.ndarray]] = [[], []]
-
-    def give() -> Iterator[pd.DataFrame]:
-        cuts = [[np.split(own, np.searchsorted(own, edges)) for own in texts] for texts in held]
-        for part in range(SLICES):
-            for label, texts in enumerate(cuts):
-                if texts:
-                    hashes, n = np.unique(np.concatenate([own[part] for own in texts]), return_counts=True)
-                    none = np.zeros(len(n), np.int64)
-                    yield pd.DataFrame({"feature": hashes.view(np.int64), "clean": none if label else n, "toxic": n if label else none})
-
-    size = 0
+def _counts(batches: Iterator[pd.DataFrame], part: int, parts: int) -> Iterator[pd.DataFrame]:
+    """In how many clean and toxic texts n-grams occur, by their full hashes, for
+    one of ``parts`` slices of all hashes. N-grams of a single text are left out."""
+    first, last = np.uint64(max(1, 2**64 * part // parts)), np.uint64(2**64 * (part + 1) // parts - 1)
+    held: list[list[np.ndarray]] = [[np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]]
     for pdf in batches:
-        for text, label in zip(pdf["text"], pdf["label"]):
-            held[label].append(np.unique(np.concatenate(_present([text])[1])))
-            size += len(held[label][-1])
-            if size > COUNTED:
-                yield from give()
-                held, size = [[], []], 0
-    yield from give()
+        label = pdf["label"].to_numpy()
+        owner, found = _present(pdf["text"])
+        for ids in found:
+            at = np.flatnonzero((ids >= first) & (ids <= last))
+            # Equal hashes stay in the order of their texts, so repeats are neighbours.
+            at = at[np.argsort(ids[at], kind="stable")]
+            ids, text = ids[at], owner[at]
+            new = np.ones(len(ids), bool)
+            new[1:] = (ids[1:] != ids[:-1]) | (text[1:] != text[:-1])
+            toxic = label[text] == 1
+            held[0].append(ids[new & ~toxic])
+            held[1].append(ids[new & toxic])
+    clean, toxic = map(np.concatenate, held)
+    hashes, n = np.unique(np.concatenate([clean, toxic]), return_counts=True)
+    own, times = np.unique(toxic, return_counts=True)
+    of_toxic = np.zeros(len(n), np.int64)
+    of_toxic[np.searchsorted(hashes, own)] = times
+    some = n > 1
+    yield pd.DataFrame({"feature": hashes[some].view(np.int64), "clean": (n - of_toxic)[some], "toxic": of_toxic[some]})
 
 
 def _descend(texts: list[np.ndarray], ratio: np.ndarray, y: np.ndarray, steps: int = 200) -> tuple[np.ndarray, float]:
@@ -153,7 +156,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Toxicit
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, usable.count()))) < rows)
     texts = store(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                   .select("label", "text").repartition(8), "toxicity-train")
-    n = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
+    sizes = texts.groupBy("label").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars")).collect()
+    n = {r["label"]: r["n"] for r in sizes}
     if not n.get(0) or not n.get(1):
         share = (n.get(1, 0) + 1e-6) / (sum(n.values()) + 2e-6) if n else 1e-6
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
@@ -161,8 +165,11 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Toxicit
     # The statistic that compares two shares ranks the features.
     share = lambda label: (F.col(("clean", "toxic")[label]) + 1) / F.lit(n[label] + 2.0)
     mean = (F.col("clean") + F.col("toxic") + 2) / F.lit(n[0] + n[1] + 4.0)
-    best = (texts.mapInPandas(_counts, "feature long, clean long, toxic long")
-            .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    # Each task reads all training texts, so no n-gram has to be sent to another one.
+    parts = len(SIZES) * sum(r["chars"] or 0 for r in sizes) // COUNTED + 1
+    counts = [texts.coalesce(1).mapInPandas(lambda batches, part=part: _counts(batches, part, parts), "feature long, clean long, toxic long")
+              for part in range(parts)]
+    best = (reduce(DataFrame.unionByName, counts)
             .select("feature", F.log(share(1) / share(0)).alias("ratio"),
                     (F.abs(share(1) - share(0)) / F.sqrt(mean * (1 - mean + 1e-9))).alias("weight"))
             .orderBy(F.desc("weight"), "feature").limit(FEATURES).toPandas())
