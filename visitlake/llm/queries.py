@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.llm import decontamination, language_model, line_dedup, personal_data, pieces, quality, simhash, toxicity
+from visitlake.llm import decontamination, language_model, line_dedup, personal_data, pieces, quality, repeated_bytes, simhash, toxicity
 from visitlake.llm.storage import bounded_batches, held_out, store
 from visitlake.sources.readers import read_table
 
@@ -78,3 +78,12 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the item and the place."""
     return decontamination.benchmark_matches(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def without_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document is left without strings of 100 bytes that stand
+    at an earlier place too."""
+    left = repeated_bytes.drop_repeated_strings(read_table(spark, sf_dir, "documents"))
+    size = lambda name: F.length(name).cast("long")
+    return left.select("doc_id", size("body").alias("n_bytes"), (size("body") - size("kept")).alias("n_removed"),
+                       F.col("pieces").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
