@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlake.llm.storage import bounded_batches
+from visitlake.llm.storage import bounded_batches, store
 from visitlake.llm.suffixes import common_prefixes, suffix_array
 
 LENGTH = 100
@@ -58,20 +58,22 @@ def anchored_runs(texts: list[bytes], length: int = LENGTH) -> Iterator[tuple[np
     stands at several places of the run, which may then hold equal strings."""
     whole = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
+    begins = ends - [len(t) for t in texts]
     for begin in range(0, len(whole) - length + 1, BLOCK):
         anchor, at = anchors(whole[begin : begin + BLOCK + length - 1], length)
-        place = np.arange(begin, begin + len(anchor))
-        own = np.searchsorted(ends, place, "right")
-        start = place - np.concatenate([[0], ends])[own]
-        inside = place + length <= ends[own]
         fresh = np.ones(len(anchor), bool)
-        fresh[1:] = (anchor[1:] != anchor[:-1]) | (own[1:] != own[:-1])
-        fresh |= start % RUN == 0
-        first = np.flatnonzero(fresh & inside)
+        np.not_equal(anchor[1:], anchor[:-1], out=fresh[1:])
+        met, last = np.searchsorted(ends, [begin, begin + len(anchor) - 1], "right")
+        for i in range(met, last + 1):
+            fresh[max(begins[i] - begin, (begins[i] - begin) % RUN) : max(0, ends[i] - begin) : RUN] = True
+        first = np.flatnonzero(fresh)
         # A run lasts until the next one or the text's last string.
-        until = np.append(first[1:], len(anchor))[: len(first)]
-        until = np.minimum(until, ends[own[first]] - length + 1 - begin)
-        yield own[first], start[first], start[first] + until - first, anchor[first], at[first] != at[until - 1]
+        own = np.searchsorted(ends, first + begin, "right")
+        until = np.minimum(np.append(first[1:], len(anchor)), ends[own] - length + 1 - begin)
+        inside = until > first
+        first, own, until = first[inside], own[inside], until[inside]
+        start = first + begin - begins[own]
+        yield own, start, start + until - first, anchor[first], at[first] != at[until - 1]
 
 
 def earlier_copies(runs: list[tuple[int, int, bytes]], length: int = LENGTH) -> Iterator[tuple[int, int, int]]:
@@ -133,7 +135,7 @@ def repeated_strings(parts: DataFrame, length: int = LENGTH, common: int = COMMO
     place: ``doc, start, until``, where ``until`` ends the range of their starts."""
     runs = _find_runs(parts, length)
     often = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("several").alias("several")).where("n > 1 or several")
-    often = often.select("anchor", (F.col("n") > common).alias("common"))
+    often = store(often.select("anchor", (F.col("n") > common).alias("common")), "anchors")
     own = runs.drop("several").join(often, "anchor").groupBy("doc").agg(F.collect_list(F.struct("start", "until", "anchor", "common")).alias("runs"))
     body = lambda start, size: F.substring("body", start + 1, size)
     cut = lambda run: F.struct(run["anchor"].alias("anchor"), run["common"].alias("common"), run["start"].alias("start"),
@@ -141,11 +143,14 @@ def repeated_strings(parts: DataFrame, length: int = LENGTH, common: int = COMMO
     cuts = parts.join(own, "doc").select("doc", F.inline(F.transform("runs", cut)))
 
     rare = cuts.where("not common").groupBy("anchor").agg(F.collect_list(F.struct("doc", "start", "body")).alias("runs")).select("runs")
+    found = _sort_runs(rare, length)
+    if often.where("common").isEmpty():
+        return found
     each = cuts.where("common").select("doc", "start", "body", F.explode(F.sequence(F.lit(0), F.col("until") - F.col("start") - 1)).alias("at"))
     each = each.select("doc", (F.col("start") + F.col("at")).alias("start"), F.unhex(F.sha2(body(F.col("at"), F.lit(length)), 256)).alias("digest"))
     first = each.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"))
     later = each.join(first, "digest").where(F.struct("doc", "start") != F.col("first"))
-    return _sort_runs(rare, length).unionByName(later.select("doc", "start", (F.col("start") + 1).alias("until")))
+    return found.unionByName(later.select("doc", "start", (F.col("start") + 1).alias("until")))
 
 
 def without_strings(text: bytes, starts: list[tuple[int, int]], length: int = LENGTH) -> tuple[bytes, int]:
@@ -177,20 +182,22 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, common: int = C
     that belong to a string of ``length`` bytes which also starts earlier: in a
     document of smaller doc_id, or before in the same one.
 
-    A null text is empty. Null ids come last. Rows that share their id and text are
-    one document. If rows share an id but not the text, only the text with the least
-    digest takes part, and the others stay whole."""
+    A null text is empty. Null ids come last, and the greatest long is taken for
+    null. Rows that share their id and text are one document. If rows share an id but
+    not the text, only the text with the least digest takes part, and the others stay
+    whole."""
     bounded_batches(docs.sparkSession)
-    body = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    all_docs = docs.select("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), body.alias("body"))
-    named = all_docs.groupBy("doc").agg(F.min(F.unhex(F.md5("body"))).alias("digest"))
+    last = F.lit((1 << 63) - 1)
+    texts = docs.select(F.coalesce("doc_id", last).alias("doc"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("body"))
+    named = texts.groupBy("doc").agg(F.min(F.md5("body")).alias("digest"))
     leads = named.groupBy("digest").agg(F.min("doc").alias("lead"))
-    roles = named.join(leads, "digest").select("doc", "digest", (F.col("doc") == F.col("lead")).alias("leads"))
-    # Each use below reads the same exchange of the texts.
-    known = all_docs.join(roles, "doc").withColumn("takes_part", F.unhex(F.md5("body")) == F.col("digest"))
-    found = repeated_strings(known.where("leads and takes_part").select("doc", "body"), length, common)
+    roles = store(named.join(leads, "digest").select("doc", "digest", (F.col("doc") == F.col("lead")).alias("leads")), "text-roles")
+    # All joins of texts are by document alone, so they read one exchange of the texts.
+    known = texts.join(roles, "doc")
+    takes_part = F.md5("body") == F.col("digest")
+    found = repeated_strings(known.select("doc", F.when(F.col("leads") & takes_part, F.col("body")).otherwise(F.lit(b"")).alias("body")), length, common)
     starts = found.groupBy("doc").agg(F.collect_list(F.struct("start", "until")).alias("starts"))
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.length("body") - (length - 1)).alias("until")))
-    starts_of = F.when(F.col("takes_part"), F.when(F.col("leads"), F.col("starts")).when(F.length("body") >= length, whole))
-    return known.join(starts, "doc", "left").select("doc_id", "body", _cut(F.col("body"), starts_of, length).alias("left")).select(
+    starts_of = F.when(takes_part, F.when(F.col("leads"), F.col("starts")).when(F.length("body") >= length, whole))
+    return known.join(starts, "doc", "left").select(F.nullif("doc", last).alias("doc_id"), "body", _cut(F.col("body"), starts_of, length).alias("left")).select(
         "doc_id", "body", F.col("left.body").alias("kept"), "left.pieces")

@@ -19,18 +19,25 @@ def rising(text: np.ndarray) -> np.ndarray:
     return step[np.minimum.accumulate(at[::-1])[::-1]] > 0
 
 
-def _strings(text: np.ndarray, depth: int) -> np.ndarray:
-    """The ``depth`` bytes from each position, zeros after the end."""
-    padded = np.concatenate([text, np.zeros(depth, np.uint8)])
-    return np.ndarray(len(text), f"S{depth}", padded, strides=(1,))
+def _by_content(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
+    """``suffixes`` sorted by their first ``depth`` bytes."""
+    padded = np.concatenate([text, np.zeros(max(depth, 8), np.uint8)])
+    strings = lambda kind: np.ndarray(len(text), kind, padded, strides=(1,))
+    # Eight bytes as a number tell most of them apart.
+    start = strings(">u8")[suffixes].astype(np.uint64)
+    turn = np.argsort(start, kind="stable")
+    suffixes, start = suffixes[turn], start[turn]
+    equal = np.concatenate([[False], start[1:] == start[:-1], [False]])
+    rest = np.flatnonzero(equal[1:] | equal[:-1])
+    suffixes[rest] = suffixes[rest][np.argsort(strings(f"S{depth}")[suffixes[rest]], kind="stable")]
+    return suffixes
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Start positions of all suffixes, ordered by their first ``depth`` bytes."""
     n = len(text)
     small = rising(text)
-    direct = np.flatnonzero(small)
-    direct = direct[np.argsort(_strings(text, depth)[direct], kind="stable")]
+    direct = _by_content(text, np.flatnonzero(small), depth)
 
     sizes = np.bincount(text, minlength=256)
     ends = np.cumsum(sizes)
