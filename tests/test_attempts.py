@@ -3,6 +3,7 @@ files, log and rows agree."""
 
 import collections
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -122,3 +123,51 @@ def test_batch_rows_hold_all_values_as_text(spark, data_root):
         want = [None if v is None else str(v) for v in (table[r["email"]][c] for c in (
             "email", "fechaPrimeraVisita", "fechaUltimaVisita", "visitasTotales", "visitasAnioActual", "visitasMesActual"))]
         assert r["valores"] == want and r["tipos"] == ["VARCHAR", "TIMESTAMP", "TIMESTAMP", "BIGINT", "BIGINT", "BIGINT"]
+
+
+LAYERS = ["bronze", "validated", "audit", "errors", "partials", "statistics", "backup", "visitors"]
+
+
+def test_a_load_that_stops_after_any_layer_changes_none(spark, root):
+    def state():
+        layers = medallion.layer_rows(spark, root).collect()
+        return sorted(map(tuple, layers)), sorted(map(tuple, medallion.visitor_table(spark, root).collect())), medallion.audit_log(spark, root).collect()
+
+    run = lambda *emails, load=1, **kw: medallion.run_load(spark, _lines(spark, *emails), load, DEFAULT_AS_OF, DEFAULT_AS_OF, root=root, **kw)
+    assert sorted(r["email"] for r in run("a@x.com", "b@x.com").collect()) == ["a@x.com", "b@x.com"]
+    before, seen = state(), []
+
+    def stop(layer):
+        seen.append(layer)
+        if len(seen) == at:
+            raise ValueError(layer)
+
+    for at in range(1, len(LAYERS) + 1):
+        seen.clear()
+        with pytest.raises(ValueError):
+            run("a@x.com", "c@x.com", written=stop)
+        assert seen == LAYERS[:at] and state() == before
+    assert sorted(r["email"] for r in run("c@x.com").collect()) == ["c@x.com"]
+
+
+def test_a_small_load_rewrites_a_small_part_of_the_visitor_table(spark, root, tmp_path):
+    emails = [f"{i}@x.com" for i in range(200)]
+    run = lambda load, *emails, day=DEFAULT_AS_OF: medallion.run_load(spark, _lines(spark, *emails), load, day, day, root=root)
+    run(1, *emails)
+    totals = {r["email"]: r["visitasTotales"] for r in run(2, "7@x.com").collect()}
+    assert totals == {e: 1 + (e == "7@x.com") for e in emails}
+    written = {r["load_id"]: r["cubetas"] for r in attempts.read_log(spark, root).where("cubetas is not null").collect()}
+    assert len(written[1]) == medallion.BUCKETS and len(written[2]) == 1
+    # The period counts of all addresses change with the month.
+    counts = {(r["visitasAnioActual"], r["visitasMesActual"]) for r in run(3, "new@x.com", day=dt.date(2024, 1, 31)).collect()}
+    assert counts == {(1, 1), (2, 2)}
+
+
+def test_overlapping_loads_read_each_other_safely(spark, root):
+    with ThreadPoolExecutor(4) as pool:
+        runs = [pool.submit(medallion.run_load, spark, _lines(spark, "all@x.com", f"{load}@x.com"), load, DEFAULT_AS_OF, DEFAULT_AS_OF, root=root)
+                for load in (1, 2, 3, 1, 2, 3)]
+        reads = [pool.submit(lambda: medallion.silver_visits(spark, root).count()) for _ in range(6)]
+        assert all(r.result() is not None for r in [*runs, *reads])
+    table = {r["email"]: r["visitasTotales"] for r in medallion.visitor_table(spark, root).collect()}
+    assert table == {"all@x.com": 3, "1@x.com": 1, "2@x.com": 1, "3@x.com": 1}

@@ -50,14 +50,13 @@ def test_medallion_load_is_visitor_table_of_accepted_lines(spark, data_root, roo
     want = visitors.visitor_summary(_accepted_lines(spark, d).drop("value", "aceptada", "motivos"), AS_OF)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
     assert first == again.count()
-    p = medallion.paths(spark, root)
     lines = reports.report_lines(spark, d).dropDuplicates(["source_file", "line_no"]).count()
-    assert spark.read.parquet(p["bronze"]).count() == lines
+    assert medallion.bronze_lines(spark, root).count() == lines
     audit = medallion.audit_log(spark, root).collect()
     assert all(a.filas_aceptadas + a.filas_rechazadas == a.filas_leidas for a in audit)
-    stored = spark.read.parquet(p["validated"]).count()
+    stored = medallion.silver_visits(spark, root).count() + medallion.quarantine(spark, root).count()
     assert stored == sum(a.filas_leidas for a in audit)
-    backup = spark.read.text(p["backup"]).count()
+    backup = medallion.backup_lines(spark, root).count()
     assert backup == lines
 
 
@@ -184,3 +183,21 @@ def test_compacted_partials_give_the_same_visitor_table(spark, data_root, root):
     got = medallion.visitor_table_from_partials(spark, AS_OF, root)
     full = medallion.run_load(spark, lines.drop("d"), 99, AS_OF, AS_OF, layout, root + "_full")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_history_of_the_visitor_table(spark, data_root, root):
+    d = f"{data_root}/sf0.01"
+    rows = incremental.visitor_validity(spark, d, root=root).collect()
+    days = sorted(r.d for r in reports.report_lines(spark, d).select(reports.delivery_date().alias("d")).distinct().collect())
+    visits = reports.visits(spark, d).withColumn("d", reports.delivery_date()).persist()
+    for day in days:
+        table = visitors.visitor_summary(visits.where(F.col("d") <= F.lit(day)), day)
+        # Exactly one row of each address is in force.
+        now = [(r["email"], *r[3:]) for r in rows if r["desde"] <= day and (r["hasta"] is None or r["hasta"] > day)]
+        assert sorted(now) == sorted(map(tuple, table.collect()))
+    visits.unpersist()
+    own = {}
+    for r in sorted(rows, key=lambda r: (r["email"], r["desde"])):
+        before = own.get(r["email"])
+        assert before is None or before["hasta"] == r["desde"] and tuple(before)[3:] != tuple(r)[3:]
+        own[r["email"]] = r

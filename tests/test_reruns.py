@@ -40,7 +40,7 @@ def test_a_rerun_replaces_all_that_the_load_wrote(spark, root):
     assert totals(run(row("a@x.com"), row("b@x.com"))) == {"a@x.com": 1, "b@x.com": 1}
     assert medallion.quarantine(spark, root).count() == 0
     assert totals(run("broken")) == {} and medallion.silver_visits(spark, root).count() == 0
-    assert sinks.read_backup(spark, medallion.paths(spark, root)["backup"]).count() == 2
+    assert medallion.backup_lines(spark, root).count() == 2
 
 
 def test_compaction_follows_reruns_and_empty_input(spark, root):

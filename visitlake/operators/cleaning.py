@@ -25,6 +25,9 @@ from visitlake.functions.report import (
 
 LINE_KEY = ["source_file", "line_no"]
 VISIT_COLUMNS = LINE_KEY + REPORT_COLUMNS
+VISIT_SCHEMA = ("source_file string, line_no long, email string, jk string, badmail string, baja string, fecha_envio timestamp, "
+                "fecha_open timestamp, opens int, opens_virales int, fecha_click timestamp, clicks int, clicks_virales int, "
+                "links string, ips string, navegadores string, plataformas string")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

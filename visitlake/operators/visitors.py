@@ -115,6 +115,9 @@ def monthly_visits(visits: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 PARTIAL_COLUMNS = ["email", "anio", "mes", "primera", "ultima", "aperturas", "filas"]
+PARTIAL_SCHEMA = "email string, anio int, mes int, primera timestamp, ultima timestamp, aperturas long, filas long"
+VISITOR_SCHEMA = ("email string, fechaPrimeraVisita timestamp, fechaUltimaVisita timestamp, visitasTotales long, "
+                  "visitasAnioActual long, visitasMesActual long")
 
 
 def monthly_partials(visits: DataFrame, *keys: str) -> DataFrame:
@@ -131,6 +134,16 @@ def monthly_partials(visits: DataFrame, *keys: str) -> DataFrame:
     return agg.where(F.col("filas") > 0)
 
 
+def fold(partials: DataFrame, *keys: str) -> DataFrame:
+    """Partials of many loads as one row per address and month."""
+    return partials.groupBy(*keys, "email", "anio", "mes").agg(
+        F.min("primera").alias("primera"),
+        F.max("ultima").alias("ultima"),
+        F.sum("aperturas").cast("bigint").alias("aperturas"),
+        F.sum("filas").cast("bigint").alias("filas"),
+    )
+
+
 def roll_up(partials: DataFrame, as_of, *keys: str) -> DataFrame:
     """The visitor table from stored partials; equal to :func:`visitor_summary`
     over the visits the partials came from. With ``keys`` there is one table for
@@ -147,6 +160,52 @@ def roll_up(partials: DataFrame, as_of, *keys: str) -> DataFrame:
     )
 
 
+def _period_turns(days: list[dt.date]) -> list[tuple[int, int, dt.date]]:
+    """``(year, month, day)``: the days among ``days`` on which counts of that month's
+    visits start or cease to belong to the current month or year."""
+    turns = set()
+    for year in {d.year for d in days}:
+        for month in range(1, 13):
+            tests = (lambda d: (d.year, d.month) == (year, month), lambda d: (d.year, d.month) > (year, month),
+                     lambda d: d.year == year, lambda d: d.year > year)
+            turns |= {(year, month, min(filter(test, days))) for test in tests if any(map(test, days))}
+    return sorted(turns)
+
+
+def table_changes(partials: DataFrame, days: list[dt.date], load_date_col: str = "fecha_carga") -> DataFrame:
+    """The visitor table of each of ``days`` as changes: an address has a row, with
+    ``desde``, for each day on which its values differ from those of the day before.
+
+    The table of a day is :func:`roll_up` of the loads up to it, as of it. ``days``
+    hold every load date. An address is looked at only on days with a load of its own
+    and on those where a period of its visits begins or ends."""
+    spark = partials.sparkSession
+    stored = partials.withColumn("desde", F.col(load_date_col).cast("date")).where("desde is not null").select("desde", *PARTIAL_COLUMNS)
+    turns = F.broadcast(spark.createDataFrame(_period_turns(days), "anio int, mes int, desde date"))
+    looked = stored.select("email", "desde").unionByName(stored.drop("desde").join(turns, ["anio", "mes"]).select("email", "desde")).distinct()
+    looked = looked.select("email", "desde", F.year("desde").alias("anio"), F.month("desde").alias("mes"), F.lit(0).cast("bigint").alias("filas"),
+                           F.lit(True).alias("look"))
+    until = lambda *keys: Window.partitionBy("email", *keys).orderBy("desde").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    states = stored.unionByName(looked, allowMissingColumns=True).select(
+        "email", "desde", "look",
+        F.min("primera").over(until()).alias("fechaPrimeraVisita"),
+        F.max("ultima").over(until()).alias("fechaUltimaVisita"),
+        F.sum("aperturas").over(until()).cast("bigint").alias("visitasTotales"),
+        F.sum("filas").over(until("anio")).cast("bigint").alias("visitasAnioActual"),
+        F.sum("filas").over(until("anio", "mes")).cast("bigint").alias("visitasMesActual"),
+    ).where("look and fechaPrimeraVisita is not null")
+    values = F.struct(*VISITOR_COLUMNS[1:])
+    before = F.lag(values).over(Window.partitionBy("email").orderBy("desde"))
+    return states.withColumn("same", values.eqNullSafe(before)).where("not same").select("desde", *VISITOR_COLUMNS)
+
+
+def validity(changes: DataFrame) -> DataFrame:
+    """:func:`table_changes` with ``hasta``, the day from which another row holds;
+    null for the rows in force."""
+    following = F.lead("desde").over(Window.partitionBy("email").orderBy("desde"))
+    return changes.select("email", "desde", following.alias("hasta"), *VISITOR_COLUMNS[1:])
+
+
 def history_by_load(visits: DataFrame, load_date_col: str = "fecha_carga") -> DataFrame:
     """Running first visit, last visit and total per address after each load
     that touched it.

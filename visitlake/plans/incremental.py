@@ -85,9 +85,7 @@ def ingest_reports(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_id = FIRST_LOAD_ID + batch_id
         lines = numbered_batch(batch)
-        seen = medallion.loaded_files(spark, root, except_load=load_id)
-        if seen is not None:
-            lines = lines.join(seen, "source_file", "left_anti")
+        lines = lines.join(medallion.loaded_files(spark, root, except_load=load_id), "source_file", "left_anti")
         medallion.run_load(spark, lines, load_id, load_date, as_of, layout, root)
 
     stream = _text_stream(spark, landing, clean_source, archive_dir, max_files_per_trigger)
@@ -137,20 +135,37 @@ def visitor_incremental(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     return spark.read.parquet(out)
 
 
-def snapshot_as_of(spark: SparkSession, tables_dir: str, read_date=dt.date(2024, 6, 30),
-                   root: str | None = None) -> DataFrame:
-    """Write one visitor-table version per delivery date D (over files up to D,
-    evaluated at D), in place of all earlier versions, and read the version in
-    force on ``read_date``. Each load's partials are read once and dealt to the
-    versions that hold them."""
+def store_versions(spark: SparkSession, tables_dir: str, root: str | None = None) -> tuple[str, list[dt.date]]:
+    """Store the visitor table of every delivery date, over the files up to that date
+    and as of it, in place of all earlier versions. Each date keeps only the rows that
+    changed on it. Returns the path and the dates."""
     lines = read_table(spark, tables_dir, "report_lines")
     v = cleaning.clean_visits(lines, columns=VISITOR_FIELDS).withColumn("fecha_carga", delivery_date())
     store_load_partials(spark, v, root)
-    partials = spark.read.parquet(partials_path(spark, root)).withColumn("fecha_carga", F.col("fecha_carga").cast("date"))
-    days = [r.d for r in lines.select(delivery_date().alias("d")).where("d is not null").distinct().collect()]
-    later = F.filter(F.array(*map(F.lit, days)).cast("array<date>"), lambda day: day >= F.col("fecha_carga"))
-    versions = visitors.roll_up(partials.withColumn("fecha_version", F.explode(later)), "fecha_version", "fecha_version")
-    versions_path = lake.layer(spark, lake.GOLD, "visitante_versiones", root)
-    sinks.write_path(versions, versions_path, partition_by="fecha_version")
-    snap = sinks.read_snapshot(spark, versions_path, read_date)
-    return snap.select(F.col("fecha_version").cast("date"), *visitors.VISITOR_COLUMNS)
+    days = sorted(r.d for r in lines.select(delivery_date().alias("d")).where("d is not null").distinct().collect())
+    path = lake.layer(spark, lake.GOLD, "visitante_cambios", root)
+    changes = visitors.table_changes(spark.read.parquet(partials_path(spark, root)), days)
+    sinks.write_path(changes.hint("rebalance", "desde"), path, partition_by="desde")
+    return path, days
+
+
+def _stored_changes(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{visitors.VISITOR_SCHEMA}, desde date").parquet(path)
+
+
+def snapshot_as_of(spark: SparkSession, tables_dir: str, read_date=dt.date(2024, 6, 30),
+                   root: str | None = None) -> DataFrame:
+    """Store the versions of the visitor table and read the one in force on
+    ``read_date``: for each address its last change up to that version."""
+    path, days = store_versions(spark, tables_dir, root)
+    version = F.lit(max((d for d in days if d <= visitors.as_date(read_date)), default=None)).cast("date")
+    last = _stored_changes(spark, path).where(F.col("desde") <= version).groupBy("email").agg(
+        F.max_by(F.struct(*visitors.VISITOR_COLUMNS[1:]), "desde").alias("row"))
+    return last.select(version.alias("fecha_version"), "email", "row.*")
+
+
+def visitor_validity(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The full history of the visitor table: every row with the dates between
+    which it was in force."""
+    path, _ = store_versions(spark, tables_dir, root)
+    return visitors.validity(_stored_changes(spark, path))

@@ -1,23 +1,28 @@
 """One load from raw report lines to the published layers.
 
-Layers under the lake root. Each load has a folder of its own in every layer, so
-running it again replaces all that it wrote, and nothing of other loads:
+Layers under the lake root. Each attempt of a load has a folder of its own in every
+layer, and the log of attempts says which of them are in force (see
+:mod:`visitlake.plans.attempts`), so a load takes effect in all layers at once:
 
 * ``bronze/lineas``            raw lines with file name and line number
 * ``silver/lineas_validadas``  every data line with typed columns and reasons:
   accepted lines are the silver visits and rejected ones the quarantine
-* ``silver/parciales``         per-load partial visitor aggregates
-* ``gold/visitante``           the visitor table rolled up from all partials
+* ``silver/parciales``         partial visitor aggregates, in address buckets
+* ``gold/visitante``           the visitor table, in the same buckets
 * ``gold/estadistica``         report statistics of the load
 * ``gold/errores``             placeholder-rule error rows of the load
 * ``gold/bitacora``            load log entries, one per file
 * ``backup``                   gzip copy of the lines by load date and file
+
+A load rewrites only the buckets of the visitor table whose addresses it touches.
+The folders of attempts no longer in force stay until their owner removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import threading
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +37,15 @@ from visitlake.sources import sinks
 from visitlake.sources.readers import read_table
 
 VISIT_COLUMNS = cleaning.VISIT_COLUMNS
+LINE_SCHEMA = "source_file string, line_no long, value string"
+VALIDATED_SCHEMA = f"{cleaning.VISIT_SCHEMA}, value string, aceptada boolean, motivos array<string>"
+AUDIT_SCHEMA = "load_date date, source_file string, filas_leidas long, filas_aceptadas long, filas_rechazadas long, estado string"
+
+# Address buckets of a lake. A new number needs a new lake.
+BUCKETS = 32
+# Loads may overlap, but the visitor table covers all of them: one at a time
+# brings it up to date and comes into force.
+_PUBLISHING = threading.Lock()
 
 
 def paths(spark: SparkSession, root: str | None = None) -> dict[str, str]:
@@ -51,32 +65,44 @@ def paths(spark: SparkSession, root: str | None = None) -> dict[str, str]:
     }
 
 
+def _in_force(spark: SparkSession, name: str, schema: str, root: str | None) -> DataFrame:
+    return attempts.read_attempts(spark, paths(spark, root)[name], attempts.in_force(spark, root).items(), schema)
+
+
+def bronze_lines(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """Raw report lines of every load."""
+    return _in_force(spark, "bronze", LINE_SCHEMA, root)
+
+
 def silver_visits(spark: SparkSession, root: str | None = None) -> DataFrame:
     """Accepted typed visits of every load."""
-    return sinks.read_loads(spark, paths(spark, root)["validated"]).where(F.col("aceptada")).select(*VISIT_COLUMNS)
+    return _in_force(spark, "validated", VALIDATED_SCHEMA, root).where(F.col("aceptada")).select(*VISIT_COLUMNS)
 
 
 def quarantine(spark: SparkSession, root: str | None = None) -> DataFrame:
     """Rejected lines of every load with raw text and reasons."""
-    return sinks.read_loads(spark, paths(spark, root)["validated"]).where(~F.col("aceptada")).select(
+    return _in_force(spark, "validated", VALIDATED_SCHEMA, root).where(~F.col("aceptada")).select(
         "load_id", "source_file", "line_no", "value", "motivos"
     )
 
 
 def audit_log(spark: SparkSession, root: str | None = None) -> DataFrame:
     """Load log entries of every load."""
-    return sinks.read_loads(spark, paths(spark, root)["audit"])
+    return _in_force(spark, "audit", AUDIT_SCHEMA, root)
 
 
-def loaded_files(spark: SparkSession, root: str | None = None, except_load: int | None = None) -> DataFrame | None:
+def backup_lines(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """The compressed copies of every load's lines, read back."""
+    path = paths(spark, root)["backup"]
+    now = spark.createDataFrame(list(attempts.in_force(spark, root).items()), "load_id long, attempt long")
+    if not lake.exists(spark, path):
+        return spark.createDataFrame([], f"load_id long, attempt long, load_date date, {LINE_SCHEMA}")
+    return sinks.read_backup(spark, path).join(F.broadcast(now), ["load_id", "attempt"])
+
+
+def loaded_files(spark: SparkSession, root: str | None = None, except_load: int | None = None) -> DataFrame:
     """Names of files an earlier load already took in (any status)."""
-    p = paths(spark, root)["audit"]
-    if not lake.exists(spark, p):
-        return None
-    log = spark.read.parquet(p)
-    if except_load is not None:
-        log = log.where(F.col("load_id") != except_load)
-    return log.select("source_file").distinct()
+    return audit_log(spark, root).where(~F.col("load_id").eqNullSafe(F.lit(except_load))).select("source_file").distinct()
 
 
 def run_load(
@@ -85,110 +111,173 @@ def run_load(
     load_id: int,
     load_date,
     as_of,
-    layout_columns: DataFrame | None = None,
+    layout_columns: DataFrame | list[str] | None = None,
     root: str | None = None,
     dedupe: bool = True,
+    attempt: int | None = None,
+    written: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Run one load of report lines ``source_file, line_no, value`` through
-    every layer and return the gold visitor table read back. The attempt is
-    logged; one that stops halfway is mended by running the load again."""
-    with attempts.logged(spark, load_id, root=root):
-        store_load(spark, lines, load_id, load_date, layout_columns, root, dedupe)
-        out = paths(spark, root)["visitors"]
-        sinks.write_path(visitor_table_from_partials(spark, as_of, root), out, "parquet")
-    return spark.read.parquet(out)
+    every layer and return the gold visitor table read back.
+
+    All layers change together when the attempt ends; if it fails, none does.
+    ``written`` is called with the name of each layer once that is written, and may
+    raise an error to stop the load."""
+    attempt = attempts.next_attempt() if attempt is None else attempt
+    written = written or (lambda layer: None)
+    with attempts.logged(spark, load_id, attempt, root) as published:
+        store_load(spark, lines, load_id, attempt, load_date, layout_columns, root, dedupe, written=written)
+        published.held.enter_context(_PUBLISHING)
+        published.buckets = store_visitors(spark, load_id, attempt, as_of, root)
+        published.as_of = visitors.as_date(as_of)
+        written("visitors")
+    return visitor_table(spark, root)
 
 
 def store_load(
     spark: SparkSession,
     lines: DataFrame,
     load_id: int,
+    attempt: int,
     load_date,
     layout_columns: DataFrame | list[str] | None = None,
     root: str | None = None,
     dedupe: bool = True,
+    reports: bool = True,
+    written: Callable[[str], None] = lambda layer: None,
 ) -> None:
-    """Replace what one load keeps in every layer but the visitor table, which
-    covers all loads."""
-    p = paths(spark, root)
+    """Store one attempt of a load in every layer but the visitor table, which
+    covers all loads. Without ``reports`` only the lines, the validated lines and the
+    load log are kept."""
+    p = {name: attempts.folder(path, load_id, attempt) for name, path in paths(spark, root).items()}
     src = cleaning.distinct_lines(lines) if dedupe else lines
-    sinks.write_load(src.select("source_file", "line_no", "value"), p["bronze"], load_id)
-    bronze = sinks.read_loads(spark, p["bronze"]).where(F.col("load_id") == load_id).drop("load_id")
+    sinks.write_path(src.select("source_file", "line_no", "value"), p["bronze"])
+    written("bronze")
+    bronze = spark.read.schema(LINE_SCHEMA).parquet(p["bronze"])
 
     names = validation.expected_header(layout_columns)
     verdict = validation.file_verdict(bronze, names)
-    checked = validation.validated_lines(bronze, names, dedupe=False, keep_text=True, verdict=verdict)
+    checked = validation.validated_lines(bronze, names, dedupe=False, keep_text=reports, verdict=verdict)
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         keep = [c for c in checked.columns if not c.startswith("txt_")]
-        sinks.write_load(checked.select(*keep), p["validated"], load_id)
-
-        errors = quality.error_table(checked.select(*[F.col(f"txt_{c}").alias(c) for c in REPORT_COLUMNS]))
-        sinks.write_load(errors, p["errors"], load_id)
-
-        store_partials(spark, checked.where(F.col("aceptada")).select(*VISIT_COLUMNS), load_id, root)
-
-        text = checked.where(F.col("aceptada")).select(
-            "source_file", *[F.col(f"txt_{c}").alias(c) for c in REPORT_COLUMNS]
-        )
-        summary = stats.stats_summary(text)
-        sinks.write_load(summary, p["statistics"], load_id)
-
-        entries = validation.load_audit(checked, verdict, load_id, load_date)
-        sinks.write_load(entries.drop("load_id"), p["audit"], load_id)
+        sinks.write_path(checked.select(*keep), p["validated"])
+        written("validated")
+        sinks.write_path(validation.load_audit(checked, verdict, load_id, load_date).drop("load_id"), p["audit"])
+        written("audit")
+        if not reports:
+            return
+
+        text = lambda rows, *more: rows.select(*more, *[F.col(f"txt_{c}").alias(c) for c in REPORT_COLUMNS])
+        sinks.write_path(quality.error_table(text(checked)), p["errors"])
+        written("errors")
+        accepted = checked.where(F.col("aceptada"))
+        store_partials(spark, accepted.select(*VISIT_COLUMNS), load_id, attempt, root)
+        written("partials")
+        sinks.write_path(stats.stats_summary(text(accepted, "source_file")), p["statistics"])
+        written("statistics")
     finally:
         checked.unpersist()
 
-    sinks.write_backup(bronze, p["backup"], load_date, load_id)
+    sinks.write_backup(bronze, paths(spark, root)["backup"], load_date, load_id, attempt)
+    written("backup")
+
 
+def _write_buckets(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` by ``cubeta``; large buckets are split over files."""
+    sinks.write_path(rows.hint("rebalance", "cubeta"), path, partition_by="cubeta")
 
-def store_partials(spark: SparkSession, visits: DataFrame, load_id: int, root: str | None = None) -> None:
-    """Replace the partial visitor aggregates of one load."""
-    # The stamp tells a compaction whether it still holds this load's rows.
-    partials = visitors.monthly_partials(visits).withColumn("escrito", F.lit(uuid.uuid4().hex))
-    sinks.write_load(partials, paths(spark, root)["partials"], load_id)
 
+def store_partials(spark: SparkSession, visits: DataFrame, load_id: int, attempt: int, root: str | None = None) -> None:
+    """Store the partial visitor aggregates of one attempt."""
+    bucket = F.pmod(F.xxhash64("email"), F.lit(BUCKETS)).cast("int")
+    partials = visitors.monthly_partials(visits).withColumn("cubeta", bucket)
+    _write_buckets(partials, attempts.folder(paths(spark, root)["partials"], load_id, attempt))
 
-def _stamps(partials: DataFrame) -> DataFrame:
-    return partials.select("load_id", "escrito").distinct()
+
+def _partials(spark: SparkSession, loads: dict[int, int], root: str | None) -> DataFrame:
+    """Partials of the given attempts. Those that the last compaction folded are
+    read from there, unless one of them is no longer asked for."""
+    p = paths(spark, root)
+    schema = f"{visitors.PARTIAL_SCHEMA}, cubeta int"
+    columns = [*visitors.PARTIAL_COLUMNS, "cubeta"]
+    if lake.exists(spark, p["folded"]):
+        lists = spark.read.schema("load_id long, attempt long, version long").parquet(p["folded"])
+        last = lists.join(lists.agg(F.max("version").alias("version")), "version").collect()
+        folded = {r["load_id"]: r["attempt"] for r in last}
+        if last and folded.items() <= loads.items():
+            later = attempts.read_attempts(spark, p["partials"], loads.items() - folded.items(), schema)
+            old = spark.read.schema(schema).parquet(f"{p['compacted']}/version={last[0]['version']}")
+            return later.select(*columns).unionByName(old.select(*columns))
+    return attempts.read_attempts(spark, p["partials"], loads.items(), schema).select(*columns)
 
 
 def visitor_table_from_partials(spark: SparkSession, as_of, root: str | None = None) -> DataFrame:
-    """The visitor table rolled up from the partials of all loads.
+    """The visitor table rolled up from the partials of all loads."""
+    return visitors.roll_up(_partials(spark, attempts.in_force(spark, root), root), as_of)
 
-    Loads that a compaction has folded are read from there, unless one of them
-    has run again since: then all partials, which are kept, are read."""
+
+def store_visitors(spark: SparkSession, load_id: int, attempt: int, as_of, root: str | None = None) -> list[int]:
+    """Bring the visitor table up to date with an attempt about to come into force,
+    and return the buckets written: those with addresses of the attempt or of the one
+    it replaces. In a new month all of them, since the period counts change."""
     p = paths(spark, root)
-    partials = sinks.read_loads(spark, p["partials"])
-    cols = visitors.PARTIAL_COLUMNS
-    if lake.exists(spark, p["folded"]):
-        folded = spark.read.parquet(p["folded"])
-        if folded.join(_stamps(partials), ["load_id", "escrito"], "left_anti").isEmpty():
-            later = partials.join(folded.select("load_id"), "load_id", "left_anti")
-            return visitors.roll_up(later.select(*cols).unionByName(spark.read.parquet(p["compacted"]).select(*cols)), as_of)
-    return visitors.roll_up(partials.select(*cols), as_of)
+    day = visitors.as_date(as_of)
+    loads = attempts.in_force(spark, root)
+    changed = {(load_id, attempt), *[own for own in loads.items() if own[0] == load_id]}
+    # A later attempt of the same load may have ended before.
+    loads[load_id] = max(attempt, loads.get(load_id, attempt))
+    rows = _partials(spark, loads, root)
+    last = attempts.read_log(spark, root).where(f"estado = '{attempts.DONE}' and cubetas is not null").agg(F.max_by("corte", "momento")).first()[0]
+    if last and (last.year, last.month) == (day.year, day.month):
+        touched = attempts.read_attempts(spark, p["partials"], changed, f"{visitors.PARTIAL_SCHEMA}, cubeta int").select("cubeta").distinct()
+        buckets = sorted(r["cubeta"] for r in touched.collect())
+        rows = rows.where(F.col("cubeta").isin(buckets))
+    else:
+        buckets = list(range(BUCKETS))
+    _write_buckets(visitors.roll_up(rows, day, "cubeta"), attempts.folder(p["visitors"], load_id, attempt))
+    return buckets
+
+
+def visitor_table(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """The gold visitor table: each bucket as the last attempt that wrote it left it."""
+    log = attempts.read_log(spark, root).where(F.col("estado") == attempts.DONE)
+    last = log.select("load_id", "attempt", "momento", F.explode("cubetas").alias("cubeta")).groupBy("cubeta").agg(
+        F.max_by(F.struct("load_id", "attempt"), "momento").alias("own")).select("own.*", "cubeta").collect()
+    table = attempts.read_attempts(spark, paths(spark, root)["visitors"], {(r["load_id"], r["attempt"]) for r in last},
+                                   f"{visitors.VISITOR_SCHEMA}, cubeta int")
+    parts = spark.createDataFrame(last, "load_id long, attempt long, cubeta int")
+    return table.join(F.broadcast(parts), ["load_id", "attempt", "cubeta"]).select(*visitors.VISITOR_COLUMNS)
 
 
 def compact_partials(spark: SparkSession, through_load: int, root: str | None = None) -> None:
     """Fold the partials of loads up to ``through_load`` into one table, so a
     refresh reads one row per address and month for that history plus the
-    partials of later loads. The loads' own partials stay. Before any load there
-    is nothing to fold."""
+    partials of later loads. The loads' own partials stay. The list of folded loads
+    is written last and puts the new table in force."""
     p = paths(spark, root)
-    if not lake.exists(spark, p["partials"]):
+    old = {load_id: attempt for load_id, attempt in attempts.in_force(spark, root).items() if load_id <= through_load}
+    if not old:
         return
-    old = sinks.read_loads(spark, p["partials"]).where(F.col("load_id") <= through_load)
-    folded = old.groupBy("email", "anio", "mes").agg(
-        F.min("primera").alias("primera"),
-        F.max("ultima").alias("ultima"),
-        F.sum("aperturas").cast("bigint").alias("aperturas"),
-        F.sum("filas").cast("bigint").alias("filas"),
-    )
-    # Between the two writes the old list of loads doesn't fit the new table, so
-    # it is emptied by a stamp that no load has.
-    sinks.write_path(spark.createDataFrame([(-1, "")], "load_id long, escrito string"), p["folded"])
-    sinks.write_path(folded, p["compacted"])
-    sinks.write_path(_stamps(old), p["folded"])
+    version = attempts.next_attempt()
+    _write_buckets(visitors.fold(_partials(spark, old, root), "cubeta"), f"{p['compacted']}/version={version}")
+    sinks.write_path(spark.createDataFrame(list(old.items()), "load_id long, attempt long"), f"{p['folded']}/version={version}")
+
+
+def layer_rows(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """For each load and layer the attempt in force and the rows that readers find:
+    ``load_id, capa, attempt, filas``. A load without a good attempt has none."""
+    validated = _in_force(spark, "validated", VALIDATED_SCHEMA, root)
+    layers = {"bronce": bronze_lines(spark, root), "plata": validated.where("aceptada"), "cuarentena": validated.where("not aceptada"),
+              "respaldo": backup_lines(spark, root)}
+    counts = None
+    for name, rows in layers.items():
+        own = rows.groupBy("load_id").agg(F.count("*").alias("filas")).withColumn("capa", F.lit(name))
+        counts = own if counts is None else counts.unionByName(own)
+    every = attempts.attempt_log(spark, root).groupBy("load_id").agg(
+        F.max(F.when(F.col("estado") == attempts.DONE, F.col("attempt"))).alias("attempt"))
+    return (every.withColumn("capa", F.explode(F.array(*map(F.lit, layers)))).join(counts, ["load_id", "capa"], "left")
+            .select("load_id", "capa", "attempt", F.coalesce("filas", F.lit(0)).alias("filas")))
 
 
 def medallion_load(
@@ -212,7 +301,7 @@ def backup_compressed(spark: SparkSession, tables_dir: str, load_date=dt.date(20
     lines = cleaning.distinct_lines(read_table(spark, tables_dir, "report_lines"))
     sinks.write_backup(lines, out, load_date, load_id)
     back = sinks.read_backup(spark, out).where((F.col("load_date") == F.lit(load_date).cast("date")) & (F.col("load_id") == load_id))
-    return back.drop("load_id")
+    return back.drop("load_id", "attempt")
 
 
 def load_reruns(spark: SparkSession, tables_dir: str, load_date=dt.date(2025, 2, 15), root: str | None = None) -> DataFrame:
@@ -222,13 +311,16 @@ def load_reruns(spark: SparkSession, tables_dir: str, load_date=dt.date(2025, 2,
     root = root or lake.fresh_dir(spark, "recargas")
     deliveries = read_table(spark, tables_dir, "load_deliveries")
     names = validation.expected_header(read_table(spark, tables_dir, "layout_columns"))
-    attempts.replay(deliveries, attempts.attempts_in(deliveries),
-                    lambda load_id, attempt, lines: store_load(spark, lines, load_id, load_date, names, root))
-    last = deliveries.groupBy("load_id").agg(F.max("attempt").alias("attempt"))
-    stored = sinks.read_loads(spark, paths(spark, root)["validated"]).groupBy("load_id", "source_file").agg(
+
+    def run(load_id: int, attempt: int, lines: DataFrame) -> None:
+        with attempts.logged(spark, load_id, attempt, root):
+            store_load(spark, lines, load_id, attempt, load_date, names, root, reports=False)
+
+    attempts.replay(deliveries, attempts.attempts_in(deliveries), run)
+    stored = _in_force(spark, "validated", VALIDATED_SCHEMA, root).groupBy("load_id", "source_file").agg(
         F.count_if("aceptada").alias("guardadas"), F.count_if(~F.col("aceptada")).alias("en_cuarentena"))
     # A full join, so that stored rows which no log entry explains would show.
-    log = audit_log(spark, root).join(stored, ["load_id", "source_file"], "full").join(last, "load_id")
+    log = audit_log(spark, root).join(stored, ["load_id", "source_file"], "full")
     count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(f"filas_{name}")
     return log.select("load_id", "source_file", "attempt", "filas_leidas", "filas_aceptadas", "filas_rechazadas", "estado",
                       count("guardadas"), count("en_cuarentena"))
@@ -246,7 +338,8 @@ def visitor_compaction(spark: SparkSession, tables_dir: str, as_of=dt.date(2025,
     first = [min(x for x in runs if x[0] == load_id) for load_id in older]
 
     def run(load_id: int, attempt: int, lines: DataFrame) -> None:
-        store_partials(spark, cleaning.clean_visits(lines, columns=VISITOR_FIELDS), load_id, root)
+        with attempts.logged(spark, load_id, attempt, root):
+            store_partials(spark, cleaning.clean_visits(lines, columns=VISITOR_FIELDS), load_id, attempt, root)
 
     compact_partials(spark, 0, root)
     attempts.replay(deliveries, first, run)

@@ -42,7 +42,8 @@ def write_load(df: DataFrame, path: str, load_id: int) -> None:
 
 
 def read_loads(spark: SparkSession, path: str) -> DataFrame:
-    """All rows that :func:`write_load` stored, with ``load_id``."""
+    """All rows that :func:`write_load` stored, with ``load_id``. No load may be
+    written meanwhile; loads that overlap keep their attempts apart instead."""
     stored = spark.read.parquet(path)
     return stored.select(F.col("load_id").cast("bigint").alias("load_id"), *[c for c in stored.columns if c != "load_id"])
 
@@ -146,14 +147,14 @@ def read_error_log(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_exact(spark, path, "logged_at string, mensaje_error string", header=True)
 
 
-def write_backup(lines: DataFrame, path: str, load_date, load_id: int = 1) -> None:
-    """Gzip-compressed copy of report lines under ``load_date=/load_id=/source_file=``.
+def write_backup(lines: DataFrame, path: str, load_date, load_id: int = 1, attempt: int = 0) -> None:
+    """Gzip-compressed copy of report lines under ``load_date=/load_id=/attempt=/source_file=``.
 
     Each stored line is ``<line_no>\t<original line>``: the number keeps the
     copy restorable whatever the file layout, and the original bytes (carriage
     returns, byte-order marks, quotes, blank lines) follow untouched. Lines are
     range-partitioned by file and number, so a large report file is written by
-    several tasks in order. Writing a load again on the same date replaces its
+    several tasks in order. Writing an attempt again on the same date replaces its
     copy and no other.
     """
     parts = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -166,17 +167,18 @@ def write_backup(lines: DataFrame, path: str, load_date, load_id: int = 1) -> No
         .option("compression", "gzip")
         .option("lineSep", "\n")
         .partitionBy("source_file")
-        .text(f"{path}/load_date={load_date}/load_id={load_id}")
+        .text(f"{path}/load_date={load_date}/load_id={load_id}/attempt={attempt}")
     )
 
 
 def read_backup(spark: SparkSession, path: str) -> DataFrame:
     """Read a backup written by :func:`write_backup`."""
-    raw = spark.read.schema("value string, load_date string, load_id long, source_file string").option("lineSep", "\n").text(path)
+    raw = spark.read.schema("value string, load_date string, load_id long, attempt long, source_file string").option("lineSep", "\n").text(path)
     tab = F.instr(F.col("value"), "\t")
     return raw.select(
         F.col("load_date").cast("date").alias("load_date"),
         "load_id",
+        "attempt",
         F.col("source_file").cast("string").alias("source_file"),
         F.substring(F.col("value"), F.lit(1), tab - 1).cast("bigint").alias("line_no"),
         F.col("value").substr(tab + 1, F.length("value")).alias("value"),
