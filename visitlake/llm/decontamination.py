@@ -35,13 +35,14 @@ def plain(text: str | None) -> str:
     return " ".join(text.lower().split()) if text else ""
 
 
-def edits_within(pattern: str, text: str, most: int) -> int | None:
+def edits_within(pattern: str, text: str, most: int, drift: int | None = None) -> int | None:
     """The least number of edits that turn ``pattern`` into some part of ``text``
-    near its main diagonal, or None if it takes over ``most``. ``text`` starts up to
-    ``2 * most`` characters before the expected place."""
+    near its main diagonal, or None if it takes over ``most``. The part may begin and
+    end up to ``drift`` characters, by default ``4 * most``, after the place where it
+    would at the start of ``text``."""
     if pattern in text:
         return 0
-    width = 4 * most + 1
+    width = (4 * most if drift is None else drift) + 1
     chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     chars = np.concatenate([chars, np.zeros(len(pattern) + width, np.uint32)])
     steps = np.arange(width)
@@ -128,9 +129,11 @@ class PassageIndex:
             for own in {text, int(np.searchsorted(starts, max(start, 0), "right")) - 1}:
                 if own >= len(texts) or (own, self.items[p]) in found:
                     continue
-                begin = max(0, start - int(starts[own]))
-                part = texts[own][begin : begin + len(self.pieces[p]) + 3 * reach]
-                edits = edits_within(self.pieces[p], part, int(self.edits[p]))
+                begin = start - int(starts[own])
+                part = texts[own][max(0, begin) : max(0, begin + len(self.pieces[p]) + 3 * reach)]
+                # A passage at the text's start still needs the whole band.
+                part, begin = "\0" * -begin + part, max(0, begin)
+                edits = edits_within(self.pieces[p], part, int(self.edits[p]), 3 * reach)
                 if edits is not None:
                     found[own, self.items[p]] = (begin, edits)
         return [(text, item, begin, edits) for (text, item), (begin, edits) in sorted(found.items())]

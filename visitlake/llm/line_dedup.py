@@ -34,8 +34,10 @@ def passages(text: Column, min_chars: int = MIN_CHARS) -> Column:
     """The shortest passages that start or end at each line: ``from`` and ``to``,
     the numbers of their first and last lines, and ``digest``."""
     filled = lambda lines: F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: F.get(lines, at).rlike(r"\S"))
+    # A long line stands for itself by its digest, since short lines before it each repeat it.
+    short = lambda line: F.when(F.length(line) > max(min_chars, 256), F.rpad(F.sha2(line, 512), max(min_chars, 128), "-")).otherwise(line)
     found = _with(chunks(text), lambda lines: _with(filled(lines), lambda own: _with(
-        F.array_join(F.transform(own, lambda at: F.get(lines, at)), "\n"), lambda body: _shortest(body, own, min_chars))))
+        F.array_join(F.transform(own, lambda at: short(F.get(lines, at))), "\n"), lambda body: _shortest(body, own, min_chars))))
     return F.when(text.isNotNull(), found)
 
 
@@ -81,11 +83,12 @@ def drop_repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     """The same rows and columns with repeated passages cut out of ``text``, and
     ``removed_chars`` beside them. Every document stays, if need be with an
     empty text; null texts stay null. ``docs`` needs ``doc_id`` and ``text``."""
-    found = repeats(docs, min_chars).groupBy("_doc_id", "_doc_key").agg(F.collect_list(F.struct("from", "to")).alias("_repeats"))
-    # One row per document at most, so the long side of the join isn't widened.
-    key = F.xxhash64("text")
-    joined = docs.withColumn("_key", key).join(
-        found, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_doc_key")), "left")
+    found = repeats(docs.select("doc_id", "text"), min_chars).groupBy("_doc_id", "_doc_key").agg(F.collect_list(F.struct("from", "to")).alias("_repeats"))
+    # Other columns travel as one value, so their names can't clash. One row per
+    # document at most is found, so the long side of the join isn't widened.
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("_row")
+    joined = docs.select("doc_id", "text", rest).join(
+        found, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_doc_key")), "left")
 
     def kept(lines: Column) -> Column:
         """The text without the lines of repeats."""
@@ -94,7 +97,7 @@ def drop_repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
         return F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")
 
     text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(_with(chunks(F.col("text")), kept))
-    return (joined.withColumn("_kept", text)
-            .withColumn("removed_chars", F.coalesce(F.length("text") - F.length("_kept"), F.lit(0)).cast("long"))
-            .withColumn("text", F.col("_kept"))
-            .select(*docs.columns, "removed_chars"))
+    kept_text = joined.select("_row", "text", text.alias("_kept"))
+    removed = F.coalesce(F.length("text") - F.length("_kept"), F.lit(0)).cast("long").alias("removed_chars")
+    own = [F.col("_kept").alias("text") if c == "text" else F.col("_row").getField(c).alias(c) for c in docs.columns if c != "removed_chars"]
+    return kept_text.select(*own, removed)

@@ -11,7 +11,9 @@ of training, since nobody has said what they are.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -150,11 +152,18 @@ class SpanModel:
             return [], []
         base, _ = pattern_spans(text)
         taken = sorted((s, e) for s, _, e in base)
+        starts, ends = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
+
+        def touches(start: int, end: int) -> bool:
+            """Whether a span by pattern touches this one: of those that start
+            before its end, the last to end does."""
+            before = bisect_left(starts, end)
+            return before > 0 and ends[before - 1] > start
+
         more = []
         for run in regions(text):
-            if any(s < run[-1][1] and run[0][0] < e for s, e in taken):
-                run = [p for p in run if not any(s < p[1] and p[0] < e for s, e in taken)]
-            more += [x for x in self.spans(text, run) if not any(s < x[2] and x[0] < e for s, e in taken)]
+            run = [p for p in run if not touches(*p)]
+            more += [x for x in self.spans(text, run) if not touches(x[0], x[2])]
         return base, sorted(base + more)
 
 

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from visitlake.llm.storage import bounded_batches
 
 SPACE = "▁"
-CACHED_WORDS = 200_000
+# Words kept in each of two generations; words not met for a while go first.
+CACHED_WORDS = 400_000
 # A run of letters, or of other characters, with the spaces before it. Line
 # breaks are words of their own. MIXED finds pieces that such a cut would break.
 _DIGITS = r"\d_²³¹¼½¾⁰-₉"
@@ -82,6 +83,10 @@ class PieceCodec:
     def _words(self) -> dict[str, bytes]:
         return {}
 
+    @cached_property
+    def _older(self) -> dict[str, bytes]:
+        return {}
+
     @cached_property
     def _plain(self) -> list[bytes]:
         """What each id stands for in a text."""
@@ -105,7 +110,7 @@ class PieceCodec:
     def _fit(self, left: str, right: str) -> bool:
         known = self._fits.get((left, right))
         if known is None:
-            if len(self._fits) > 2 * CACHED_WORDS:
+            if len(self._fits) > CACHED_WORDS:
                 self._fits.clear()
             known = self._fits[left, right] = self.merge(left + right) == [left, right]
         return known
@@ -150,17 +155,19 @@ class PieceCodec:
         return out
 
     def _encoded(self, word: str) -> bytes:
-        known = self._words.get(word)
+        known = self._older.get(word)
         if known is None:
             ids: list[int] = []
             for piece in self.split(word):
                 own = self._ids.get(piece)
                 ids += [own] if own is not None else [self._bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
+            known = b"".join(i.to_bytes(4, "little") for i in ids)
+        if len(word) < 64:
             if len(self._words) > CACHED_WORDS:
+                self._older.clear()
+                self._older.update(self._words)
                 self._words.clear()
-            known = b"".join(i.to_bytes(4, "little") for i in ids)
-            if len(word) < 64:
-                self._words[word] = known
+            self._words[word] = known
         return known
 
     def encode(self, text: str | None) -> bytes:
@@ -182,9 +189,11 @@ class PieceCodec:
 def encode_and_decode(spark: SparkSession, text: Column, codec: PieceCodec) -> Column:
     """``ids`` (little-endian 32-bit numbers) and ``decoded`` of a text column."""
     bounded_batches(spark)
+    shared = spark.sparkContext.broadcast(codec)  # a worker keeps it, with the words it knows, from task to task
 
     @F.pandas_udf("struct<ids:binary,decoded:string>")
     def both(texts: pd.Series) -> pd.DataFrame:
+        codec = shared.value
         ids = [codec.encode(t) for t in texts]
         return pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]})
 
@@ -195,10 +204,11 @@ def digests(spark: SparkSession, text: Column, codec: PieceCodec) -> Column:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of a text column, made
     where the text is encoded so that the ids needn't leave the task."""
     bounded_batches(spark)
+    shared = spark.sparkContext.broadcast(codec)
 
     @F.pandas_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
     def summed(texts: pd.Series) -> pd.DataFrame:
-        out = []
+        codec, out = shared.value, []
         for t in texts:
             ids = codec.encode(t)
             out.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(codec.decode(ids).encode()).hexdigest()))

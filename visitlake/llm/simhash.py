@@ -159,6 +159,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE, distance: int =
     all stay; rows without an id can't be named and stay too. Rows that share an id
     but not their text are judged each by its own group."""
     groups = _grouped(docs.select("doc_id", "text"), shingle, distance)
-    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"))
-    same = (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key"))
-    return docs.join(extra, same, "left_anti").select(docs.columns)
+    extra = groups.where("doc_id <> component_id").select("doc_id", "text_key")
+    # Both sides go by a name of their own, whatever columns the table has.
+    same = F.expr("own.doc_id = extra.doc_id and xxhash64(own.text) = extra.text_key")
+    return docs.alias("own").join(extra.alias("extra"), same, "left_anti").select(docs.columns)

@@ -8,11 +8,12 @@ ones. A logistic regression over the scaled features gives the score.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,6 +144,19 @@ class ToxicityModel:
         return score(text)
 
 
+@contextmanager
+def separate_unions(spark: SparkSession) -> Iterator[None]:
+    """Within this, each part of a union keeps tasks of its own. Otherwise Spark puts
+    parts of one task each together into a single task."""
+    key = "spark.sql.unionOutputPartitioning"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityModel:
     """Fit on ``labels(doc_id, label 0/1)`` and the texts of ``docs``.
 
@@ -172,7 +186,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Toxicit
     best = (reduce(DataFrame.unionByName, counts)
             .select("feature", F.log(share(1) / share(0)).alias("ratio"),
                     (F.abs(share(1) - share(0)) / F.sqrt(mean * (1 - mean + 1e-9))).alias("weight"))
-            .orderBy(F.desc("weight"), "feature").limit(FEATURES).toPandas())
+            .orderBy(F.desc("weight"), "feature").limit(FEATURES))
+    with separate_unions(spark):
+        best = best.toPandas()
     hashes = best["feature"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     hashes, ratio = hashes[order], best["ratio"].to_numpy()[order]
