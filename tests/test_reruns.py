@@ -2,11 +2,12 @@
 are made up for the tests."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from visitlake.functions.report import REPORT_HEADER
-from visitlake.plans import incremental, medallion, reports
+from visitlake.plans import attempts, incremental, medallion, publishing, reports
 from visitlake.sources import readers, sinks
 from visitlake.streaming import streams
 
@@ -102,3 +103,33 @@ def test_visitor_table_shuffles_no_line_text(spark, data_root):
     plan = reports.visitor_table(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     dealt = [x for x in plan.split("\n") if "Exchange hashpartitioning" in x]
     assert len(dealt) == 2 and not any("value#" in x for x in dealt), dealt
+
+
+def test_a_lake_is_rebuilt_from_its_backup(spark, root):
+    texts = {1: [row("a@x.com") + "\r", "", "broken"], 2: [row("b@x.com", 2)], 3: [row("late@x.com")]}
+    for load, own in texts.items():
+        day = dt.date(2024, 1, load)
+        medallion.run_load(spark, lines(spark, {f"report_2024010{load}_000001.txt": own}), load, day, DAY, root=root)
+    backup = medallion.paths(spark, root)["backup"]
+    bad = f"{backup}/load_date=2024-01-01/load_id=9/attempt=1/source_file=report_20240101_000009.txt"
+    os.makedirs(bad)
+    with open(bad + "/part-0.txt.gz", "wb") as out:
+        out.write(b"not gzip")
+    until = dt.date(2024, 1, 2)
+    for _ in range(2):
+        assert totals(medallion.restore_from_backup(spark, backup, until, root=root + "_new")) == {"b@x.com": 2, "a@x.com": 1}
+    got = lambda at: sorted((r["source_file"], r["line_no"], r["value"]) for r in medallion.bronze_lines(spark, at).where("load_id < 3").collect())
+    assert got(root + "_new") == got(root) and medallion.bronze_lines(spark, root + "_new").where("load_id > 2").isEmpty()
+    assert medallion.quarantine(spark, root + "_new").count() == medallion.quarantine(spark, root).count()
+    log = attempts.attempt_log(spark, root + "_new").collect()
+    assert {r["load_id"] for r in log if r["estado"] == "ERROR"} == {9}
+
+
+def test_an_emptied_load_leaves_no_promoted_rows(spark, tmp_path):
+    database = f"promoted_{tmp_path.name.replace('-', '_')}"
+    count = lambda load: publishing.stage_and_promote(spark, str(tmp_path / "in"), load, database=database, location_root=str(tmp_path / "db")).count()
+    land(tmp_path / "in", "visitas_1.csv", row("a@x.com"), row("b@x.com"))
+    assert (count(1), count(2), count(1)) == (2, 4, 4)
+    (tmp_path / "in" / "visitas_1.csv").write_text(HEADER + "\n")
+    spark.catalog.clearCache()
+    assert count(1) == 2

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitlake.functions.report import utc_wall_clock
+
 CAMPAIGN_FIELDS = ["fecha_envio", "fecha_open", "fecha_click", "jk", "baja"]
 
 
@@ -32,11 +34,11 @@ def campaign_performance(visits: DataFrame) -> DataFrame:
 
 def visitor_cohorts(visits: DataFrame) -> DataFrame:
     """Per month of first visit and months since: how many of those visitors came
-    that month, and their share. An address is reduced to one row per month before
+    that month, and their share. Months are those of UTC. An address is reduced to one row per month before
     its first month is looked up."""
     months = (
         visits.where(F.col("email").isNotNull() & F.col("fecha_open").isNotNull())
-        .select("email", F.trunc("fecha_open", "month").alias("mes")).distinct()
+        .select("email", F.trunc(utc_wall_clock("fecha_open"), "month").alias("mes")).distinct()
     )
     dated = months.withColumn("cohorte", F.min("mes").over(Window.partitionBy("email")))
     meses = (F.year("mes") - F.year("cohorte")) * 12 + F.month("mes") - F.month("cohorte")

@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -280,6 +281,36 @@ def layer_rows(spark: SparkSession, root: str | None = None) -> DataFrame:
             .select("load_id", "capa", "attempt", F.coalesce("filas", F.lit(0)).alias("filas")))
 
 
+def restore_from_backup(spark: SparkSession, backup: str, until, layout_columns: DataFrame | list[str] | None = None,
+                        root: str | None = None) -> DataFrame:
+    """Run every load of a backup again that is dated ``until`` or earlier, into the
+    lake at ``root``, and return the visitor table as of that date. Nothing but the
+    backup is read, and it stays as it is.
+
+    Of each load the last attempt backed up counts. A load whose copy can't be read
+    is logged as an error and left out, and the others go on. Restoring again replaces
+    what was restored."""
+    names = validation.expected_header(layout_columns)
+    day = visitors.as_date(until)
+    lines = sinks.read_backup(spark, backup)
+    # The folder names tell the loads, so the files themselves aren't read here.
+    files = spark.read.format("binaryFile").load(backup).where(F.col("load_date").cast("date") <= F.lit(day))
+    loads = files.groupBy("load_id").agg(F.max(F.struct("attempt", F.col("load_date").cast("date").alias("load_date"))).alias("last")).collect()
+
+    def run(row) -> None:
+        attempt, load_date = row["last"]
+        own = lines.where((F.col("load_id") == row["load_id"]) & (F.col("attempt") == attempt) & (F.col("load_date") == F.lit(load_date)))
+        try:
+            run_load(spark, own.select("source_file", "line_no", "value"), row["load_id"], load_date, day, names, root)
+        except Exception:
+            # Logged with its message, which names the file.
+            return
+
+    with ThreadPoolExecutor(attempts.LOADS_AT_ONCE) as pool:
+        list(pool.map(run, loads))
+    return visitor_table(spark, root)
+
+
 def medallion_load(
     spark: SparkSession,
     tables_dir: str,

@@ -73,22 +73,17 @@ def stage_and_promote(spark: SparkSession, csv_path: str, load_id: int, database
                       location_root: str | None = None) -> DataFrame:
     """Land headerless CSV files in ``staging``, name the columns by position,
     drop header rows by content and put the rows in ``target`` as load
-    ``load_id``. Promoting the same load again replaces its rows."""
+    ``load_id``. Promoting the same load again replaces its rows, also by none."""
     catalog.ensure_database(spark, database, location_root)
     landed = read_report_csv_headerless(spark, csv_path)
     staged_name = f"{database}.{staging}"
     catalog.publish(landed, database, staging)
     named = spark.table(staged_name).toDF(*REPORT_COLUMNS)
-    rows = named.where(~_is_header()).withColumn("load_id", F.lit(load_id).cast("bigint"))
+    rows = named.where(~_is_header())
     target_name = f"{database}.{target}"
     if not spark.catalog.tableExists(target_name):
-        rows.limit(0).write.format("parquet").partitionBy("load_id").saveAsTable(target_name)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.insertInto(target_name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        rows.limit(0).withColumn("load_id", F.lit(load_id).cast("bigint")).write.format("parquet").partitionBy("load_id").saveAsTable(target_name)
+    spark.sql(f"INSERT OVERWRITE TABLE {target_name} PARTITION (load_id = {int(load_id)}) SELECT * FROM {{rows}}", rows=rows)
     return spark.table(target_name)
 
 
