@@ -4,57 +4,3 @@ Everything here builds a :class:`pyspark.sql.Column` from built-in Spark SQL
 functions, so the expressions stay inside whole-stage code generation and
 never call back into Python.
 """
-
-from visitlake.functions.report import (
-    COUNTER_COLUMNS,
-    DATE_COLUMNS,
-    DETAIL_COLUMNS,
-    EMAIL_PATTERN,
-    REPORT_COLUMNS,
-    REPORT_DATE_FORMAT,
-    REPORT_HEADER,
-    STATUS_COLUMNS,
-    click_segment,
-    field,
-    header_token,
-    is_blank,
-    is_header_fields,
-    is_present,
-    is_strict_number,
-    is_valid_email,
-    parse_counter,
-    parse_report_timestamp,
-    parse_utc_timestamp,
-    split_fields,
-    strip_line_end,
-    unquote,
-    utc_text,
-    utc_wall_clock,
-)
-
-__all__ = [
-    "COUNTER_COLUMNS",
-    "DATE_COLUMNS",
-    "DETAIL_COLUMNS",
-    "EMAIL_PATTERN",
-    "REPORT_COLUMNS",
-    "REPORT_DATE_FORMAT",
-    "REPORT_HEADER",
-    "STATUS_COLUMNS",
-    "click_segment",
-    "field",
-    "header_token",
-    "is_blank",
-    "is_header_fields",
-    "is_present",
-    "is_strict_number",
-    "is_valid_email",
-    "parse_counter",
-    "parse_report_timestamp",
-    "parse_utc_timestamp",
-    "split_fields",
-    "strip_line_end",
-    "unquote",
-    "utc_text",
-    "utc_wall_clock",
-]
