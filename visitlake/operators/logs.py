@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,6 +156,45 @@ def table_history(log: DataFrame) -> DataFrame:
     )
 
 
+def table_file_versions(log: DataFrame) -> DataFrame:
+    """When each data file was part of a table: one row per time that it entered,
+    with the version that added it and the one that removed it, NULL if it is still
+    there. The files of version v are those with ``version_desde <= v`` and
+    ``version_hasta`` NULL or above v.
+
+    Within a version, removals come before additions. Adding a file that is there
+    and removing one that isn't change nothing. Lines that are no valid JSON are
+    left out; :func:`unreadable_versions` lists them."""
+    p = parse_commit_lines(log).where(F.col("accion").isin("add", "remove"))
+    added = F.when(F.col("accion") == "add", F.col("rec.add"))
+    events = (
+        p.withColumn("archivo", F.coalesce("rec.add.path", "rec.remove.path")).where("archivo IS NOT NULL")
+        .groupBy("table_path", "archivo", "version")
+        .agg(F.min_by(F.struct(added.getField("size").alias("size"), added.getField("stats").alias("stats")),
+                      F.when(added.isNotNull(), F.col("line_no"))).alias("_add"),
+             F.bool_or(F.col("accion") == "add").alias("_entra"),
+             F.bool_or(F.col("accion") == "remove").alias("_sale"))
+    )
+    file = Window.partitionBy("table_path", "archivo")
+    there = F.coalesce(F.lag("_entra").over(file.orderBy("version")), F.lit(False))
+    later = file.orderBy(F.desc("version")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        events.withColumn("_estaba", there)
+        .withColumn("version_hasta", F.min(F.when(F.col("_sale"), F.col("version"))).over(later))
+        .where(F.col("_entra") & (F.col("_sale") | ~F.col("_estaba")))
+        .select("table_path", "archivo", F.col("version").alias("version_desde"), "version_hasta",
+                F.col("_add.size").alias("tamano"),
+                F.get_json_object("_add.stats", "$.numRecords").try_cast("bigint").alias("filas"))
+    )
+
+
+def unreadable_versions(log: DataFrame) -> DataFrame:
+    """Versions whose log holds lines that are no valid JSON, with their number.
+    The files of such a version, and of later ones, may be incomplete."""
+    bad = parse_commit_lines(log).where(F.col("rec").isNull())
+    return bad.groupBy("table_path", "version").agg(F.count_distinct("log_file", "line_no").alias("lineas_ilegibles"))
+
+
 _ISO_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z\z"
 _PLAIN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake import lake
-from visitlake.operators import campaigns, cleaning, control, logs, quality, stats, validation, visitors
+from visitlake.operators import campaigns, cleaning, contacts, control, logs, quality, stats, validation, visitors
 from visitlake.sources import sinks
 from visitlake.sources.readers import read_report_lines, read_table
 
@@ -26,6 +26,8 @@ DEFAULT_AS_OF = dt.date(2025, 2, 15)
 # Load number and date given to a load run that passes none.
 DEFAULT_LOAD_ID = 1
 DEFAULT_LOAD_DATE = dt.date(2025, 2, 15)
+# First day to forecast when a run passes none.
+DEFAULT_CUTOFF = dt.date(2024, 6, 30)
 # Run time stamped on error-log entries when a run passes none.
 DEFAULT_RUN_AT = dt.datetime(2025, 2, 15, 6, 0, 0)
 
@@ -89,6 +91,30 @@ def visitor_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaigns.visitor_cohorts(visits(spark, tables_dir, VISITOR_FIELDS))
 
 
+def contact_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.contact_profile(visits(spark, tables_dir, contacts.PROFILE_FIELDS))
+
+
+def mailed_after_unsubscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.mailed_after_unsubscribe(visits(spark, tables_dir, contacts.MAILING_FIELDS))
+
+
+def mailing_pressure(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    return contacts.mailing_pressure(visits(spark, tables_dir, contacts.MAILING_FIELDS), days)
+
+
+def open_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.date = DEFAULT_CUTOFF, root: str | None = None) -> DataFrame:
+    """Open forecasts for the mailings from ``cutoff`` on. The mailings are stored in
+    the silver layer first, since the forecast reads them twice."""
+    out = lake.layer(spark, lake.SILVER, "envios", root)
+    sinks.write_path(contacts.mailings(visits(spark, tables_dir, contacts.MAILING_FIELDS)), out, "parquet")
+    return contacts.open_forecast(spark.read.parquet(out), cutoff)
+
+
+def link_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.link_performance(visits(spark, tables_dir, contacts.LINK_FIELDS))
+
+
 def dedupe_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.dedupe_visits(visits(spark, tables_dir))
 
@@ -392,5 +418,13 @@ def table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.table_history(read_table(spark, tables_dir, "commit_log"))
 
 
+def table_file_versions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The data files of every table version. Versions whose log has unreadable
+    lines are reported beside it, in the gold layer."""
+    log = read_table(spark, tables_dir, "commit_log")
+    sinks.write_path(logs.unreadable_versions(log), lake.layer(spark, lake.GOLD, "versiones_ilegibles", root), "parquet")
+    return logs.table_file_versions(log)
+
+
 def error_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.error_log_summary(read_table(spark, tables_dir, "error_log"))
