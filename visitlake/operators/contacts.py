@@ -17,6 +17,8 @@ MAILING_FIELDS = ["email", "fecha_envio", "fecha_open", "baja"]
 PROFILE_FIELDS = [*MAILING_FIELDS, "jk", "plataformas"]
 LINK_FIELDS = ["email", "fecha_click", "links"]
 
+_PERIOD = 30 * 86400
+
 
 def person(email: Column | str = "email") -> Column:
     """The person an address belongs to; NULL if it is NULL or only spaces."""
@@ -47,32 +49,41 @@ def contact_profile(visits: DataFrame) -> DataFrame:
     sent since the last opened one, last open, the platform seen in most mailings
     (the smallest text on a tie), and whether an address bounced or unsubscribed.
 
-    Visits are reduced to one row per person, mailing, spelling and platform first.
-    Only these rows of a person meet in one task, however many visits there are."""
+    Mailings are counted per person and period of 30 days first, so a mailbox with
+    a large share of all visits is spread over tasks. Only its sums per period,
+    spelling and platform meet in one."""
     platform = F.lower("plataformas")
     seen = _sent(visits).groupBy(
-        person().alias("email"), "fecha_envio", F.col("email").alias("escrito"),
-        F.when(platform != "-", platform).alias("plataforma"),
+        person().alias("email"), F.floor(F.unix_seconds("fecha_envio") / _PERIOD).alias("periodo"), "fecha_envio",
+        F.col("email").alias("escrito"), F.when(platform != "-", platform).alias("plataforma"),
     ).agg(F.max("fecha_open").alias("abierto"), F.bool_or(F.coalesce(F.col("jk") == "HARD", F.lit(False))).alias("rebote"),
           F.bool_or(_unsubscribed()).alias("baja"))
-    once = F.row_number().over(Window.partitionBy("email", "plataforma", "fecha_envio").orderBy("escrito")) == 1
-    dated = (
-        seen.withColumn("_una", once.cast("int"))
-        .withColumn("_veces", F.sum("_una").over(Window.partitionBy("email", "plataforma")))
-        .withColumn("_ultimo", F.max(F.when(F.col("abierto").isNotNull(), F.col("fecha_envio"))).over(_of_person()))
+    # A mailing has a row per spelling and platform; one of them counts for it.
+    mailing = Window.partitionBy("email", "periodo", "fecha_envio")
+    per_platform = Window.partitionBy("email", "periodo", "fecha_envio", "plataforma")
+    opened = F.when(F.col("abierto").isNotNull(), F.col("fecha_envio"))
+    marked = (
+        seen.withColumn("_ultimo", F.max(opened).over(Window.partitionBy("email", "periodo")))
+        .withColumn("_abierto", F.max(opened).over(mailing).isNotNull())
+        .withColumn("_una", F.row_number().over(mailing.orderBy("escrito")) == 1)
+        .withColumn("_vista", F.row_number().over(per_platform.orderBy("escrito")) == 1)
     )
     since = F.col("_ultimo").isNull() | (F.col("fecha_envio") > F.col("_ultimo"))
-    usual = F.min(F.when(F.col("plataforma").isNotNull(), F.struct(-F.col("_veces"), "plataforma")))
-    return dated.groupBy("email").agg(
-        F.count_distinct("escrito").alias("escrituras"),
-        F.count_distinct("fecha_envio").alias("envios"),
-        F.count_distinct(F.when(F.col("abierto").isNotNull(), F.col("fecha_envio"))).alias("abiertos"),
-        F.count_distinct(F.when(since, F.col("fecha_envio"))).alias("sin_abrir"),
-        F.max("abierto").alias("ultima_apertura"),
-        usual.getField("plataforma").alias("plataforma"),
-        F.bool_or("rebote").alias("rebote"),
-        F.bool_or("baja").alias("baja"),
+    periods = marked.groupBy("email", "periodo", "escrito", "plataforma").agg(
+        F.count_if("_una").alias("envios"), F.count_if(F.col("_una") & F.col("_abierto")).alias("abiertos"),
+        F.count_if(F.col("_una") & since).alias("despues"), F.count_if("_vista").alias("vistas"),
+        F.max("_ultimo").alias("ultimo"), F.max("abierto").alias("abierto"), F.bool_or("rebote").alias("rebote"),
+        F.bool_or("baja").alias("baja"))
+    dated = (
+        periods.withColumn("_vistas", F.sum("vistas").over(Window.partitionBy("email", "plataforma")))
+        .withColumn("_periodo", F.max(F.when(F.col("ultimo").isNotNull(), F.col("periodo"))).over(_of_person()))
     )
+    unopened = F.when(F.col("periodo") < F.col("_periodo"), 0).otherwise(F.col("despues"))
+    usual = F.min(F.when(F.col("plataforma").isNotNull(), F.struct(-F.col("_vistas"), "plataforma")))
+    return dated.groupBy("email").agg(
+        F.count_distinct("escrito").alias("escrituras"), F.sum("envios").alias("envios"), F.sum("abiertos").alias("abiertos"),
+        F.sum(unopened).alias("sin_abrir"), F.max("abierto").alias("ultima_apertura"),
+        usual.getField("plataforma").alias("plataforma"), F.bool_or("rebote").alias("rebote"), F.bool_or("baja").alias("baja"))
 
 
 def mailed_after_unsubscribe(visits: DataFrame) -> DataFrame:
