@@ -171,3 +171,37 @@ def test_overlapping_loads_read_each_other_safely(spark, root):
         assert all(r.result() is not None for r in [*runs, *reads])
     table = {r["email"]: r["visitasTotales"] for r in medallion.visitor_table(spark, root).collect()}
     assert table == {"all@x.com": 3, "1@x.com": 1, "2@x.com": 1, "3@x.com": 1}
+
+
+def _deliveries(spark, *runs):
+    """One line of one person, delivered in each run of a load."""
+    lines = [attempts.of_attempt(_lines(spark, f"{load}@x.com"), load, attempt) for load, attempt in runs]
+    every = lines[0]
+    for own in lines[1:]:
+        every = every.unionByName(own)
+    return every
+
+
+def _batches(spark, root):
+    return attempts.read_log(spark, root).select("batch").distinct().count()
+
+
+RUNS = [(1, 1), (1, 4), (2, 1), (3, 2), (4, 1), (4, 2)]
+
+
+def test_loads_run_together_through_all_layers(spark, root):
+    deliveries = _deliveries(spark, *RUNS)
+
+    def stop_last_runs(layer, batch):
+        if layer == "visitors":
+            batch.stop({own: "stopped" for own in batch.running if own in ((1, 4), (3, 2))})
+
+    attempts.replay(deliveries, RUNS, lambda batch, lines: medallion.store_all_layers(
+        batch, lines, DEFAULT_AS_OF, DEFAULT_AS_OF, root=root, written=stop_last_runs), root)
+    assert _batches(spark, root) == 2
+    rows = {(r["load_id"], r["capa"]): (r["attempt"], r["filas"]) for r in medallion.layer_rows(spark, root).collect()}
+    for load, attempt in {1: 1, 2: 1, 3: None, 4: 2}.items():
+        assert [rows[load, layer] for layer in ("bronce", "plata", "cuarentena", "respaldo")] == [
+            (attempt, n if attempt else 0) for n in (2, 1, 0, 2)]
+    table = {r["email"]: r["visitasTotales"] for r in medallion.visitor_table(spark, root).collect()}
+    assert table == {"1@x.com": 1, "2@x.com": 1, "4@x.com": 1}
