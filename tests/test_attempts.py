@@ -205,3 +205,16 @@ def test_loads_run_together_through_all_layers(spark, root):
             (attempt, n if attempt else 0) for n in (2, 1, 0, 2)]
     table = {r["email"]: r["visitasTotales"] for r in medallion.visitor_table(spark, root).collect()}
     assert table == {"1@x.com": 1, "2@x.com": 1, "4@x.com": 1}
+
+
+def test_visits_of_many_loads_are_stored_together(spark, root):
+    def run(batch, lines):
+        assert attempts.store_visits(batch, lines, root=root).count() == len(batch.running)
+        batch.stop({own: "refused" for own in batch.running if own in ((1, 4), (3, 2))})
+
+    attempts.replay(_deliveries(spark, *RUNS), RUNS, run, root)
+    assert _batches(spark, root) == 2
+    assert sorted(map(tuple, attempts.visits_in_force(spark, root).select("load_id", "attempt").collect())) == [(1, 1), (2, 1), (4, 2)]
+    ends = {(r["load_id"], r["attempt"]): r["mensaje"] for r in attempts.attempt_log(spark, root).collect()}
+    assert ends == {own: "refused" if own in ((1, 4), (3, 2)) else None for own in RUNS}
+    assert [r["mensaje_error"] for r in attempts.load_errors(spark, root).collect()] == ["refused"] * 2
