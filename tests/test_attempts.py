@@ -218,3 +218,12 @@ def test_visits_of_many_loads_are_stored_together(spark, root):
     ends = {(r["load_id"], r["attempt"]): r["mensaje"] for r in attempts.attempt_log(spark, root).collect()}
     assert ends == {own: "refused" if own in ((1, 4), (3, 2)) else None for own in RUNS}
     assert [r["mensaje_error"] for r in attempts.load_errors(spark, root).collect()] == ["refused"] * 2
+
+
+def _most_attempts(data_dir):
+    return duckdb.sql(f"SELECT max(n) FROM (SELECT count(DISTINCT attempt) n FROM '{data_dir}/load_deliveries.parquet' GROUP BY load_id)").fetchone()[0]
+
+
+def test_reruns_take_no_batch_for_each_load(spark, deliveries_dir, root):
+    medallion.load_reruns(spark, deliveries_dir, root=root)
+    assert _batches(spark, root) == _most_attempts(deliveries_dir)
