@@ -227,3 +227,14 @@ def _most_attempts(data_dir):
 def test_reruns_take_no_batch_for_each_load(spark, deliveries_dir, root):
     medallion.load_reruns(spark, deliveries_dir, root=root)
     assert _batches(spark, root) == _most_attempts(deliveries_dir)
+
+
+def test_all_loads_of_a_backup_are_restored_together(spark, root):
+    deliveries = _deliveries(spark, (1, 1), (2, 1), (3, 1))
+    dates = {load: dt.date(2024, 1, load) for load in (1, 2, 3)}
+    attempts.replay(deliveries, [(load, 1) for load in dates], lambda batch, lines: medallion.store_all_layers(
+        batch, lines, dates, DEFAULT_AS_OF, root=root), root)
+    backup = medallion.paths(spark, root)["backup"]
+    table = medallion.restore_from_backup(spark, backup, dt.date(2024, 1, 2), root=root + "_new")
+    assert sorted(r["email"] for r in table.collect()) == ["1@x.com", "2@x.com"] and _batches(spark, root + "_new") == 1
+    assert {r["load_id"]: r["load_date"] for r in medallion.audit_log(spark, root + "_new").collect()} == {k: dates[k] for k in (1, 2)}
