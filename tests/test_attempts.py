@@ -238,3 +238,9 @@ def test_all_loads_of_a_backup_are_restored_together(spark, root):
     table = medallion.restore_from_backup(spark, backup, dt.date(2024, 1, 2), root=root + "_new")
     assert sorted(r["email"] for r in table.collect()) == ["1@x.com", "2@x.com"] and _batches(spark, root + "_new") == 1
     assert {r["load_id"]: r["load_date"] for r in medallion.audit_log(spark, root + "_new").collect()} == {k: dates[k] for k in (1, 2)}
+
+
+def test_compaction_takes_no_batch_for_each_load(spark, deliveries_dir, root):
+    medallion.visitor_compaction(spark, deliveries_dir, root=root)
+    # The first attempts of the older loads run before the others.
+    assert _batches(spark, root) <= 1 + _most_attempts(deliveries_dir)
