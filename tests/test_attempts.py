@@ -221,7 +221,7 @@ def test_visits_of_many_loads_are_stored_together(spark, root):
 
 
 def _most_attempts(data_dir):
-    return duckdb.sql(f"SELECT max(n) FROM (SELECT count(DISTINCT attempt) n FROM '{data_dir}/load_deliveries.parquet' GROUP BY load_id)").fetchone()[0]
+    return duckdb.sql(f"SELECT max(n) FROM (SELECT count(DISTINCT attempt) n FROM '{data_dir}/load_deliveries.parquet' GROUP BY load_id)").fetchall()[0][0]
 
 
 def test_reruns_take_no_batch_for_each_load(spark, deliveries_dir, root):

@@ -133,3 +133,11 @@ def test_an_emptied_load_leaves_no_promoted_rows(spark, tmp_path):
     (tmp_path / "in" / "visitas_1.csv").write_text(HEADER + "\n")
     spark.catalog.clearCache()
     assert count(1) == 2
+
+
+def test_filters_on_visits_split_no_line_again(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    for job in (reports.mailing_pressure, reports.mailed_after_unsubscribe, reports.contact_profile, reports.late_rows, reports.opens_before_send):
+        plan = job(spark, d)._jdf.queryExecution().optimizedPlan().toString()
+        # Once for the fields and once to tell a header.
+        assert 1 <= plan.count("regexp_extract_all(") <= 2, job.__name__
