@@ -112,14 +112,14 @@ def publish_presentation(spark: SparkSession, tables_dir: str, as_of=reports.DEF
                          root: str | None = None, database: str = PRESENTATION) -> DataFrame:
     """Create the presentation database if missing and replace its tables
     ``visitante``, ``errores`` and ``estadistica``. Returns per table the row
-    count read back by unqualified name inside the database."""
+    count read back from the database, also if a session view has the table's name."""
     catalog.ensure_database(spark, database, lake.lake_root(spark, root) + "/databases")
     rows = reports.visit_rows(spark, tables_dir)
     catalog.publish(reports.visitor_table(spark, tables_dir, as_of), database, "visitante")
     catalog.publish(quality.error_table(rows), database, "errores")
     catalog.publish(statistics_frame(rows), database, "estadistica")
     counts = " UNION ALL ".join(
-        f"SELECT '{database}' AS database, '{t}' AS table_name, count(*) AS filas FROM {t}"
+        f"SELECT '{database}' AS database, '{t}' AS table_name, count(*) AS filas FROM `{database}`.{t}"
         for t in ("visitante", "errores", "estadistica")
     )
     return catalog.in_database(spark, database, counts)
