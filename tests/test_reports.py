@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import rules
-from visitlake.operators import cleaning, validation, visitors
+from visitlake.operators import cleaning, quality, validation, visitors
 from visitlake.plans import reports
 
 AS_OF = dt.date(2025, 2, 15)
@@ -142,6 +142,15 @@ def test_compat_cleaning_matches_rules(spark, data_root):
             assert (_utc(v) if c in rules.DATES else v) == w[c], (r.source_file, r.line_no, c)
 
 
+def test_late_and_early_rows_of_copied_lines_count_once(spark):
+    sent, opened = dt.datetime(2024, 1, 5, 8), dt.datetime(2024, 1, 5, 7)
+    rows = [("a", 1, "ana@example.com", sent, opened)] * 2 + [("a", 2, "ana@example.com", sent, opened), ("a", 3, None, None, None)]
+    visits = spark.createDataFrame(rows, "source_file string, line_no long, email string, fecha_envio timestamp, fecha_open timestamp")
+    late = quality.late_rows(visits, F.lit(dt.date(2024, 3, 1))).collect()
+    assert [tuple(r) for r in late] == [("a", 2, 2)]
+    assert sorted((r.line_no, r.minutos_antes) for r in quality.opens_before_send(visits).collect()) == [(1, 60), (2, 60)]
+
+
 def test_quotes_are_removed_once_for_a_line(spark):
     lines = spark.createDataFrame([("a", 1, '"x ""y""",ok,"a,b",,'), ("a", 2, "x,ok,,")], "source_file string, line_no long, value string")
     fields = cleaning.with_field_strings(cleaning.data_lines(lines))

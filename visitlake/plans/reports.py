@@ -220,7 +220,8 @@ def visitor_batch_rows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows sent one or more calendar months before their file's delivery
     month, per file and months of delay."""
-    return quality.late_rows(visits(spark, tables_dir, ["fecha_envio"]), delivery_date())
+    lines = report_lines(spark, tables_dir)
+    return quality.late_rows(cleaning.clean_visits(lines, dedupe=False, columns=["fecha_envio"]), delivery_date())
 
 
 def opens_before_send(spark: SparkSession, tables_dir: str) -> DataFrame:
