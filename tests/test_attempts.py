@@ -114,6 +114,19 @@ def test_rows_are_appended_without_headers(spark, tmp_path):
     assert sorted(got, key=str) == sorted([("a@x.com", "", 1), (None, "", 3), ("a@x.com", "", 3)], key=str)
 
 
+def test_an_append_has_a_folder_of_its_own(spark, tmp_path):
+    # Made-up report rows; the last day isn't known.
+    out, days = str(tmp_path / "table"), [dt.date(2024, 1, 1), dt.date(2024, 1, 2), None]
+    for n, day in enumerate(days, 1):
+        rows = spark.createDataFrame([("a@x.com", *[None] * 14)] * n, ", ".join(f"{c} string" for c in rules.COLUMNS))
+        publishing.append_report_rows(rows, out, day)
+    assert sorted(p.name for p in (tmp_path / "table").iterdir()) == [
+        "fecha_carga=2024-01-01", "fecha_carga=2024-01-02", "fecha_carga=__HIVE_DEFAULT_PARTITION__"]
+    got = publishing.read_report_rows(spark, out)
+    assert got.columns == [*rules.COLUMNS, "fecha_carga"]
+    assert collections.Counter(r["fecha_carga"] for r in got.collect()) == dict(zip(days, [1, 2, 3]))
+
+
 def test_batch_rows_hold_all_values_as_text(spark, data_root):
     data_dir = f"{data_root}/odd"
     table = {r["email"]: r for r in reports.visitor_table(spark, data_dir).collect()}

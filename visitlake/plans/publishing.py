@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from visitlake import lake
 from visitlake.functions.report import REPORT_COLUMNS, REPORT_HEADER
 from visitlake.operators import quality
+from visitlake.operators.visitors import as_date
 from visitlake.sources import catalog, sinks
 from visitlake.sources.readers import read_csv, read_report_csv_headerless
 from visitlake.plans import reports
 
 PRESENTATION = "presentation"
+# What a folder name has in place of a missing value.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def sanitize_names(names: list[str]) -> list[str]:
@@ -89,9 +92,15 @@ def stage_and_promote(spark: SparkSession, csv_path: str, load_id: int, database
 
 def append_report_rows(rows: DataFrame, path: str, load_date) -> None:
     """Append the rows of one day's reports, without header rows, to the table at
-    ``path``. Files of earlier days are not touched."""
-    sinks.write_path(rows.where(~_is_header()).select(*REPORT_COLUMNS, F.lit(load_date).cast("date").alias("fecha_carga")),
-                     path, mode="append")
+    ``path``, which :func:`read_report_rows` reads. Each day has a folder of its own,
+    so files of earlier days are neither touched nor listed."""
+    day = NO_DATE if load_date is None else as_date(load_date)
+    sinks.write_path(rows.where(~_is_header()).select(*REPORT_COLUMNS), f"{path}/fecha_carga={day}", mode="append")
+
+
+def read_report_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all days that :func:`append_report_rows` stored, with ``fecha_carga``."""
+    return spark.read.schema(", ".join(f"{c} string" for c in REPORT_COLUMNS) + ", fecha_carga date").parquet(path)
 
 
 def convert(spark: SparkSession, src: str, src_format: str, dst: str, dst_format: str, schema=None) -> DataFrame:
