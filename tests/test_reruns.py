@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from visitlake.functions.report import REPORT_HEADER
+from visitlake.operators import validation
 from visitlake.plans import attempts, incremental, medallion, publishing, reports
 from visitlake.sources import readers, sinks
 from visitlake.streaming import streams
@@ -141,3 +142,11 @@ def test_filters_on_visits_split_no_line_again(spark, data_root):
         plan = job(spark, d)._jdf.queryExecution().optimizedPlan().toString()
         # Once for the fields and once to tell a header.
         assert 1 <= plan.count("regexp_extract_all(") <= 2, job.__name__
+
+
+def test_filters_on_validated_lines_judge_no_line_again(spark, data_root):
+    lines = reports.report_lines(spark, f"{data_root}/sf0.001")
+    accepted = validation.validated_lines(lines).where("aceptada").select("source_file", "line_no")
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    # The address rule stands once: no filter repeats it.
+    assert plan.count("@[A-Za-z0-9.-]+") == 1
