@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from visitlake.functions.report import REPORT_HEADER
-from visitlake.operators import validation
+from visitlake.operators import validation, visitors
 from visitlake.plans import attempts, incremental, medallion, publishing, reports
 from visitlake.sources import readers, sinks
 from visitlake.streaming import streams
@@ -150,3 +150,21 @@ def test_filters_on_validated_lines_judge_no_line_again(spark, data_root):
     plan = accepted._jdf.queryExecution().optimizedPlan().toString()
     # The address rule stands once: no filter repeats it.
     assert plan.count("@[A-Za-z0-9.-]+") == 1
+
+
+def test_partials_of_a_date_are_written_together(spark, root):
+    day = lambda n: dt.date(2024, 1, 1 + n)
+    rows = [(f"p{i}@example.com", dt.datetime(2024, 1, 1, 10), 1, day(i % 5)) for i in range(500)]
+    visits = spark.createDataFrame(rows, "email string, fecha_open timestamp, opens int, fecha_carga date").repartition(8)
+    incremental.store_load_partials(spark, visits, root)
+    stored = spark.read.parquet(incremental.partials_path(spark, root))
+    assert stored.count() == 500 and len(stored.inputFiles()) == 5
+
+
+def test_more_partials_are_dealt_to_more_tasks(spark):
+    days = [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    rows = [(f"p{i}@example.com", 2024, 1, dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 10), 1, 1, days[0]) for i in range(60)]
+    partials = spark.createDataFrame(rows, f"{visitors.PARTIAL_SCHEMA}, fecha_carga date")
+    few, many = (visitors.table_changes(partials, days, per_task=n) for n in (1000, 5))
+    assert many.rdd.getNumPartitions() == 12 > few.rdd.getNumPartitions()
+    assert sorted(few.collect()) == sorted(many.collect()) and few.count() == 120

@@ -105,9 +105,10 @@ def partials_path(spark: SparkSession, root: str | None = None) -> str:
 
 def store_load_partials(spark: SparkSession, visits: DataFrame, root: str | None = None) -> None:
     """Store partials of visits that carry their load's ``fecha_carga``, in place of
-    all that was stored before."""
+    all that was stored before. Each date is written by as few tasks as its size
+    needs: otherwise every task writes a file for every date."""
     per = visitors.monthly_partials(visits, "fecha_carga")
-    sinks.write_path(per, partials_path(spark, root), partition_by="fecha_carga")
+    sinks.write_path(per.hint("rebalance", "fecha_carga"), partials_path(spark, root), partition_by="fecha_carga")
 
 
 def refresh_visitors(spark: SparkSession, as_of, root: str | None = None, up_to=None) -> DataFrame:
